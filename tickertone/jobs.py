@@ -72,10 +72,8 @@ def analyze_watchlist(
 ) -> DataFrame:
     """Rank a watchlist by news tone; save results (JSON) and summary (CSV) under the run id."""
     run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
-    out_dir = out_dir or job_dir(spark, "watchlist_runs")
-    sinks.write_results_json(run.results, out_dir, p.run_id)
-    sinks.write_summary_csv(run.ranked, out_dir, p.run_id)
-    return run.ranked
+    out_dir = out_dir or job_dir(spark, "watchlist_runs", base_dir)
+    return sinks.save_run(run.results, out_dir, p.run_id)
 
 
 def analyze_ticker(
@@ -94,7 +92,7 @@ def analyze_ticker(
         tables.model_replies(spark, base_dir),
         ticker,
         p,
-        out_dir=out_dir or job_dir(spark, "ticker_runs"),
+        out_dir=out_dir or job_dir(spark, "ticker_runs", base_dir),
     )
 
 
@@ -105,7 +103,7 @@ def run_requested_analyses(spark: SparkSession, base_dir: str, out_dir: str | No
         tables.model_replies(spark, base_dir),
         tables.analysis_runs(spark, base_dir),
         tables.watch_entries(spark, base_dir),
-        out_dir=out_dir or job_dir(spark, "requested_runs"),
+        out_dir=out_dir or job_dir(spark, "requested_runs", base_dir),
     )
 
 
@@ -157,7 +155,7 @@ def watchlist_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_feed_articles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Current-articles table keyed by article id (latest delivery wins), written and read back."""
-    path = out_dir or job_dir(spark, "current_articles")
+    path = out_dir or job_dir(spark, "current_articles", base_dir)
     feed_ops.merge_feed_articles(tables.feed_articles(spark, base_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -166,7 +164,7 @@ def validate_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None
     """Defect report per delivery; unusable deliveries go to a quarantine table."""
     import os
 
-    out_dir = out_dir or job_dir(spark, "feed_validation")
+    out_dir = out_dir or job_dir(spark, "feed_validation", base_dir)
     report = feed_ops.validate_feed(tables.feed_articles(spark, base_dir))
     report.write.mode("overwrite").partitionBy("usable").parquet(os.path.join(out_dir, "deliveries"))
     stored = spark.read.parquet(os.path.join(out_dir, "deliveries"))
@@ -444,7 +442,7 @@ def write_results_json(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_
                        lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None) -> DataFrame:
     """Save every ticker result as JSON under the run id; returns the records read back."""
     run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
-    out_dir = out_dir or job_dir(spark, "watchlist_runs")
+    out_dir = out_dir or job_dir(spark, "watchlist_runs", base_dir)
     sinks.write_results_json(run.results, out_dir, p.run_id)
     return sinks.read_results_json(spark, out_dir, p.run_id)
 
@@ -453,7 +451,7 @@ def write_summary_csv(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_O
                       lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None) -> DataFrame:
     """Save the ranked summary as CSV under the run id; returns the file read back."""
     run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
-    out_dir = out_dir or job_dir(spark, "watchlist_runs")
+    out_dir = out_dir or job_dir(spark, "watchlist_runs", base_dir)
     sinks.write_summary_csv(run.ranked, out_dir, p.run_id)
     return sinks.read_summary_csv(spark, out_dir, p.run_id)
 
@@ -462,7 +460,7 @@ def write_ticker_json(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_O
                       lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None) -> DataFrame:
     """Save each ticker's result as its own JSON record; returns the records read back."""
     run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
-    out_dir = out_dir or job_dir(spark, "ticker_runs")
+    out_dir = out_dir or job_dir(spark, "ticker_runs", base_dir)
     sinks.write_ticker_json(run.results, out_dir, p.run_id)
     return sinks.read_ticker_json(spark, out_dir, p.run_id)
 
@@ -470,7 +468,7 @@ def write_ticker_json(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_O
 def saved_result_articles(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
                           lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None) -> DataFrame:
     """Saved ticker results read back with the declared schema, one row per scored article."""
-    out_dir = out_dir or job_dir(spark, "watchlist_runs")
+    out_dir = out_dir or job_dir(spark, "watchlist_runs", base_dir)
     saved = write_results_json(spark, base_dir, list_name, as_of, lookback_days, news_limit, out_dir)
     return sinks.saved_result_articles(saved)
 
@@ -503,7 +501,7 @@ def ingest_news_pages(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Normalized article rows of every readable page; unreadable pages are quarantined."""
     import os
 
-    out_dir = out_dir or job_dir(spark, "page_ingest")
+    out_dir = out_dir or job_dir(spark, "page_ingest", base_dir)
     pages_ops.write_ingested_pages(tables.news_pages(spark, base_dir), out_dir)
     return spark.read.parquet(os.path.join(out_dir, "page_articles"))
 

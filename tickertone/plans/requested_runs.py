@@ -162,10 +162,15 @@ def run_requested_analyses(
     restart skips runs already recorded as written.
     """
     results = run_results(feed, replies, runs, entries)
-    ranked = ranked_summaries(results)
-    if out_dir is not None:
-        save_runs(results, ranked, rejected_runs(runs), out_dir)
-    return ranked
+    if out_dir is None:
+        return ranked_summaries(results)
+    save_runs(results, rejected_runs(runs), out_dir)
+    from tickertone.sinks.results import read_summary_csv
+
+    saved = read_summary_csv(results.sparkSession, out_dir)
+    accepted = accepted_runs(runs).select(F.col("run_id").cast("string").alias("run_id"))
+    summary = saved.join(accepted, "run_id", "left_semi").withColumn("run_id", F.col("run_id").cast("long"))
+    return with_rank(summary, keys=("run_id",)).select("run_id", "rank", *SUMMARY_COLUMNS)
 
 
 COMPLETED = "completed_runs"
@@ -179,26 +184,23 @@ def completed_run_ids(spark, out_dir: str) -> DataFrame | None:
         return None
 
 
-def save_runs(results: DataFrame, ranked: DataFrame, rejected: DataFrame, out_dir: str) -> None:
+def save_runs(results: DataFrame, rejected: DataFrame, out_dir: str) -> None:
     """Write pending runs' results and summaries, then record them as completed.
 
-    Runs are written with dynamic partition overwrite, so a run rewritten
-    after a stop between the two steps is replaced, never duplicated.
+    Runs already recorded are skipped.  Runs are written with dynamic
+    partition overwrite, so a run rewritten after a stop between the steps is
+    replaced, never duplicated.
     """
-    from tickertone.sinks.results import write_results_json, write_summary_csv
+    from tickertone.sinks.results import save_run
 
     spark = results.sparkSession
     rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_runs"))
     results = results.withColumn("run_id", F.col("run_id").cast("string"))
-    ranked = ranked.withColumn("run_id", F.col("run_id").cast("string"))
     done = completed_run_ids(spark, out_dir)
     if done is not None:
         results = results.join(done, "run_id", "left_anti")
-        ranked = ranked.join(done, "run_id", "left_anti")
-    write_results_json(results, out_dir)
-    write_summary_csv(ranked, out_dir)
-    pending = ranked.select("run_id").distinct()
-    pending.write.mode("append").parquet(os.path.join(out_dir, COMPLETED))
+    saved = save_run(results, out_dir)
+    saved.select("run_id").distinct().write.mode("append").parquet(os.path.join(out_dir, COMPLETED))
 
 
 def compare_runs(ranked: DataFrame, run_a: int, run_b: int) -> DataFrame:

@@ -46,8 +46,16 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)")
 
 
-def job_dir(spark: SparkSession, name: str) -> str:
-    """A folder for one job's written tables under the shared folder."""
+def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A folder for one job's written tables under the shared folder.
+
+    With ``source`` (the folder of the input tables) each input gets its own
+    sub-folder, so runs over different table sets never mix.
+    """
+    import hashlib
     import os
 
-    return os.path.join(shared_dir(spark), "tickertone", name)
+    parts = [shared_dir(spark), "tickertone", name]
+    if source is not None:
+        parts.append(hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12])
+    return os.path.join(*parts)

@@ -111,3 +111,25 @@ def saved_result_articles(saved: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("number"),
         *[F.col(f"d.{c}").alias(c) for c in ("sentiment", "score", "confidence", "reason", "title", "source", "published_utc")],
     )
+
+
+def save_run(results: DataFrame, out_dir: str, run_id: str | None = None) -> DataFrame:
+    """Save a run's results (JSON) and its ranked summary (CSV) under the run id.
+
+    The pipeline runs once: the summary is ranked from the saved records,
+    and the returned summary is read back from the saved CSV.  ``results``
+    carries a run_id column when ``run_id`` is None (several runs at once).
+    Columns: [run_id], rank, ticker, score, sentiment, news_count,
+    avg_confidence, bullish, bearish, neutral.
+    """
+    from tickertone.operators.reports import summary_table, with_rank
+
+    spark = results.sparkSession
+    write_results_json(results, out_dir, run_id)
+    saved = read_results_json(spark, out_dir, run_id)
+    ranked = with_rank(summary_table(saved, keys=("run_id",)), keys=("run_id",))
+    write_summary_csv(ranked, out_dir)
+    summary = read_summary_csv(spark, out_dir, run_id)
+    reranked = with_rank(summary, keys=("run_id",))
+    columns = ["rank", *SUMMARY_FIELDS]
+    return reranked.select(*columns) if run_id is not None else reranked.select("run_id", *columns)

@@ -26,11 +26,12 @@ Transport = Callable[[dict], tuple[int | None, str | None, str | None]]
 def news_requests(tickers: DataFrame, params: RunParams) -> DataFrame:
     """One request per watchlist ticker: date bounds, limit and newest-first order.
 
-    Columns: ticker, gte, lte, req_limit, sort_by, direction.
+    Columns: the watchlist's own columns (ticker, ...), gte, lte, req_limit,
+    sort_by, direction.
     """
     day = params.as_of.date()
     return tickers.select(
-        "ticker",
+        "*",
         F.lit(day - dt.timedelta(days=params.lookback_days)).alias("gte"),
         F.lit(day).alias("lte"),
         F.lit(params.news_limit).cast("int").alias("req_limit"),
