@@ -168,7 +168,7 @@ def validate_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None
     report = feed_ops.validate_feed(tables.feed_articles(spark, base_dir))
     report.write.mode("overwrite").partitionBy("usable").parquet(os.path.join(out_dir, "deliveries"))
     stored = spark.read.parquet(os.path.join(out_dir, "deliveries"))
-    return stored.select("article_id", "received_ts", "repeats", "problems", "usable")
+    return stored.select("article_id", "received_ts", "repeats", "problems", F.col("usable").cast("boolean"))
 
 
 def redelivery_changes(spark: SparkSession, base_dir: str) -> DataFrame:
