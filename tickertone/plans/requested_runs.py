@@ -20,6 +20,7 @@ from tickertone.operators.articles import ARTICLE_FIELDS, drop_incomplete, menti
 from tickertone.operators.feed import current_articles
 from tickertone.operators.replies import attach_article, chosen_verdicts
 from tickertone.operators.reports import summary_table, with_rank
+from tickertone.session import materialize
 from tickertone.params import DEFAULT_LIST, DEFAULT_LOOKBACK_DAYS, DEFAULT_NEWS_LIMIT
 
 SUMMARY_COLUMNS = ("ticker", "score", "sentiment", "news_count", "avg_confidence", "bullish", "bearish", "neutral")
@@ -134,7 +135,8 @@ def run_results(feed: DataFrame, replies: DataFrame, runs: DataFrame, entries: D
     """Ticker results of every accepted run (run_id plus the ticker-result columns)."""
     accepted = accepted_runs(runs)
     watch = run_watchlists(accepted, entries)
-    selected = select_run_news(feed, watch, max_news_limit(accepted))
+    # Read by two branches below: written once to the shared folder.
+    selected = materialize(select_run_news(feed, watch, max_news_limit(accepted)))
     keys = selected.select("ticker", "article_id").distinct()
     verdicts = chosen_verdicts(replies.join(keys, ["ticker", "article_id"], "left_semi"))
     attached = attach_article(selected, verdicts, keys=("run_id", "ticker"))

@@ -26,6 +26,7 @@ from tickertone.operators.replies import attach_article, chosen_verdicts
 from tickertone.operators.reports import summary_table, with_rank
 from tickertone.operators.sizing import broadcast_if_bounded, checked_broadcast
 from tickertone.params import RunParams
+from tickertone.session import materialize
 from tickertone.sources.watchlists import watchlist
 
 SUMMARY_COLUMNS = ("ticker", "score", "sentiment", "news_count", "avg_confidence", "bullish", "bearish", "neutral")
@@ -62,7 +63,8 @@ def run_watchlist(feed: DataFrame, replies: DataFrame, tickers: DataFrame, param
     """Build every stage of a run for the given watchlist tickers (column ``ticker``)."""
     small, rows = checked_broadcast(tickers.select("ticker"))
     current = current_articles(feed, ARTICLE_FIELDS)
-    selected = select_news(current, small, params, tickers_rows=rows)
+    # At most news_limit rows per watchlist ticker; read by two branches below.
+    selected = materialize(select_news(current, small, params, tickers_rows=rows))
     verdicts = verdicts_for(selected, replies, rows * params.news_limit)
     attached = attach_article(selected, verdicts)
     aggregates = sentiment_aggregates(attached)

@@ -59,3 +59,13 @@ def job_dir(spark: SparkSession, name: str, source: str | None = None) -> str:
     if source is not None:
         parts.append(hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12])
     return os.path.join(*parts)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results read by several branches of a plan,
+    so the work behind them runs once and survives lost executors.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
