@@ -34,17 +34,18 @@ ABSENT_DEFAULT = 50.0
 REPLY_COLUMNS = ("reply_id", "model", "requested_ts", "attempt", "http_status", "response", "error", "latency_ms")
 
 
-def resolve_replies(replies: DataFrame) -> DataFrame:
+def resolve_replies(replies: DataFrame, columns: tuple[str, ...] = REPLY_COLUMNS) -> DataFrame:
     """The one reply that counts per (ticker, article_id): latest call, then largest reply_id.
 
     calls counts the pair's rows.  Partial aggregation keeps a pair with very
-    many calls from landing whole in one task.
+    many calls from landing whole in one task; only ``columns`` are carried.
+    Columns: ticker, article_id, *columns, calls.
     """
     chosen = replies.groupBy("ticker", "article_id").agg(
-        F.max_by(F.struct(*REPLY_COLUMNS), F.struct("requested_ts", "reply_id")).alias("_r"),
+        F.max_by(F.struct(*columns), F.struct("requested_ts", "reply_id")).alias("_r"),
         F.count(F.lit(1)).alias("calls"),
     )
-    return chosen.select("ticker", "article_id", *[F.col(f"_r.{c}").alias(c) for c in REPLY_COLUMNS], "calls")
+    return chosen.select("ticker", "article_id", *[F.col(f"_r.{c}").alias(c) for c in columns], "calls")
 
 
 def envelope(response: Column, error: Column) -> Column:
@@ -199,7 +200,7 @@ def chosen_verdicts(replies: DataFrame) -> DataFrame:
     Only chosen replies are parsed.  Columns: ticker, article_id, reply_id,
     status, sentiment, score, confidence, reason.
     """
-    chosen = resolve_replies(replies).select("ticker", "article_id", "reply_id", "response", "error")
+    chosen = resolve_replies(replies, ("reply_id", "response", "error"))
     return with_verdict(chosen).select("ticker", "article_id", "reply_id", *VERDICT_FIELDS)
 
 
