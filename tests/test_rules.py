@@ -133,7 +133,7 @@ def test_strict_json_objects(spark):
     assert [r[0] for r in got] == [True, False]
 
 
-# Verdicts of a saved reference run: (label, score, confidence), newest first.
+# Verdicts of one saved 20-article run: (label, score, confidence), newest first.
 GOLDEN = [
     ("neutral", 50, 60), ("neutral", 50, 70), ("neutral", 55, 70), ("bullish", 65, 70), ("bearish", 35, 75),
     ("bullish", 85, 60), ("neutral", 50, 60), ("bullish", 65, 75), ("bearish", 35, 75), ("neutral", 50, 40),
