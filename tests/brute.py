@@ -190,3 +190,82 @@ def analyze_watchlist(feed, replies, entries, as_of, lookback=7, limit=20, name=
     for i, r in enumerate(rows, 1):
         r["rank"] = i
     return rows
+
+
+def analyze_tickers(feed, replies, tickers, as_of, lookback=7, limit=20, with_empty=True):
+    sel = select_news(feed, set(tickers), as_of, lookback, limit)
+    ch = chosen(replies)
+    rows = []
+    for t in sorted(tickers):
+        mine = [a for a in sel if a["ticker"] == t]
+        if not mine:
+            if with_empty:
+                rows.append(dict(ticker=t, score=50.0, sentiment="neutral", news_count=0, avg_confidence=0.0,
+                                 bullish=0, bearish=0, neutral=0))
+            continue
+        vs = [ch.get((t, a["article_id"]), ("call_failed",) + FALLBACK) for a in mine]
+        raw, lab, conf = aggregate([(v[0], v[1], v[2], v[3]) for v in vs])
+        labels = [v[1] for v in vs]
+        rows.append(dict(ticker=t, score=py_round(raw, 2), sentiment=lab, news_count=len(mine),
+                         avg_confidence=py_round(conf, 2), bullish=labels.count("bullish"),
+                         bearish=labels.count("bearish"), neutral=labels.count("neutral")))
+    return rows
+
+
+def requested_runs(feed, replies, runs, entries):
+    out = []
+    for run in runs.itertuples():
+        lookback = 7 if pd.isna(run.lookback_days) or run.lookback_days == 0 else int(run.lookback_days)
+        limit = 20 if pd.isna(run.news_limit) or run.news_limit == 0 else int(run.news_limit)
+        if lookback < 0 or limit < 0:
+            continue
+        raw = run.tickers
+        if raw is not None and len(raw) > 0:
+            tickers = clean_list(list(raw))
+        else:
+            name = run.list_name if run.list_name is not None else "default"
+            tickers = watchlist(entries, name)
+        as_of = run.as_of.to_pydatetime()
+        rows = analyze_tickers(feed, replies, tickers, as_of, lookback, limit)
+        rows.sort(key=lambda r: (-r["score"], r["ticker"]))
+        for i, r in enumerate(rows, 1):
+            r["rank"] = i
+            r["run_id"] = run.run_id
+        out.extend(rows)
+    return out
+
+
+def feed_tickers(feed):
+    return sorted({t for arr in current(feed).tickers for t in clean_list(arr)})
+
+
+def daily_scores(feed, replies, first, last, lookback=7, limit=20):
+    tickers = feed_tickers(feed)
+    out = []
+    day = first
+    while day <= last:
+        as_of = dt.datetime.combine(day, dt.time(12), dt.timezone.utc)
+        for r in analyze_tickers(feed, replies, tickers, as_of, lookback, limit, with_empty=False):
+            out.append((r["ticker"], day, r["score"], r["sentiment"], r["news_count"], r["avg_confidence"]))
+        day += dt.timedelta(days=1)
+    return out
+
+
+def page_outcome(http_status, body):
+    if http_status is None or pd.isna(http_status):
+        return "timeout", None
+    if http_status != 200:
+        return "http_error", None
+    try:
+        page = strict_loads(body) if body is not None else None
+    except ValueError:
+        page = None
+    if not isinstance(page, dict):
+        return "bad_body", None
+    results = page.get("results")
+    n = len(results) if isinstance(results, list) else 0
+    if n == 0:
+        return "no_results", n
+    if page.get("status") != "OK":
+        return "error_status", n
+    return "ok", n
