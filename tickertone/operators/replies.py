@@ -22,6 +22,7 @@ from tickertone.functions.jsontext import (
     strip_fences as strip_fences_expr,
 )
 from tickertone.functions.text import strip_ws
+from tickertone.operators.sizing import spread_for_cpu
 
 # The neutral verdict used for failed calls and unreadable replies.
 FALLBACK_SENTIMENT = "neutral"
@@ -148,7 +149,7 @@ def unwrap_replies(replies: DataFrame) -> DataFrame:
 
     Columns: reply_id, call_ok, reply_text, failure.
     """
-    return replies.select("reply_id", envelope(F.col("response"), F.col("error")).alias("_e")).select(
+    return spread_for_cpu(replies).select("reply_id", envelope(F.col("response"), F.col("error")).alias("_e")).select(
         "reply_id", "_e.call_ok", "_e.reply_text", "_e.failure"
     )
 
@@ -189,7 +190,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     Columns: reply_id, ticker, article_id, status, sentiment, score, confidence, reason.
     """
-    return with_verdict(replies.select("reply_id", "ticker", "article_id", "response", "error")).select(
+    return with_verdict(spread_for_cpu(replies.select("reply_id", "ticker", "article_id", "response", "error"))).select(
         "reply_id", "ticker", "article_id", *VERDICT_FIELDS
     )
 

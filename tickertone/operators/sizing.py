@@ -22,3 +22,17 @@ def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tupl
 def broadcast_if_bounded(df: DataFrame, bound_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` when an upper bound on its rows, known from parameters, is small."""
     return F.broadcast(df) if bound_rows <= max_rows else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-row work (JSON parsing) over every core.
+
+    When the input arrives in fewer partitions than the cluster has cores (a
+    small table in one Parquet row group, say), rows are dealt round-robin
+    into ``defaultParallelism`` partitions first; inputs that are already
+    split widely are left as they are.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

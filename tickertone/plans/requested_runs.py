@@ -201,8 +201,7 @@ def save_runs(results: DataFrame, rejected: DataFrame, out_dir: str) -> None:
     done = completed_run_ids(spark, out_dir)
     if done is not None:
         results = results.join(done, "run_id", "left_anti")
-    saved = save_run(results, out_dir)
-    saved.select("run_id").distinct().write.mode("append").parquet(os.path.join(out_dir, COMPLETED))
+    save_run(results, out_dir, completed_path=os.path.join(out_dir, COMPLETED))
 
 
 def compare_runs(ranked: DataFrame, run_a: int, run_b: int) -> DataFrame:

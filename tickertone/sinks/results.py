@@ -113,22 +113,31 @@ def saved_result_articles(saved: DataFrame) -> DataFrame:
     )
 
 
-def save_run(results: DataFrame, out_dir: str, run_id: str | None = None) -> DataFrame:
-    """Save a run's results (JSON) and its ranked summary (CSV) under the run id.
-
-    The pipeline runs once: the summary is ranked from the saved records,
-    and the returned summary is read back from the saved CSV.  ``results``
-    carries a run_id column when ``run_id`` is None (several runs at once).
-    Columns: [run_id], rank, ticker, score, sentiment, news_count,
-    avg_confidence, bullish, bearish, neutral.
+def save_run(results: DataFrame, out_dir: str, run_id: str | None = None, completed_path: str | None = None) -> DataFrame:
+    """Save runs' results (JSON) and ranked summaries (CSV) under their run ids.
+
+    The results are computed once and kept (memory, then disk) while both
+    files are written; with ``completed_path`` the saved run ids are then
+    appended there.  Returns the saved summaries read back: with ``run_id``
+    that run's rows (rank and the eight summary columns), else every saved
+    run's rows with run_id first.
     """
+    from pyspark import StorageLevel
+
     from tickertone.operators.reports import summary_table, with_rank
 
     spark = results.sparkSession
-    write_results_json(results, out_dir, run_id)
-    saved = read_results_json(spark, out_dir, run_id)
-    ranked = with_rank(summary_table(saved, keys=("run_id",)), keys=("run_id",))
-    write_summary_csv(ranked, out_dir)
+    if run_id is not None:
+        results = results.withColumn("run_id", F.lit(str(run_id)))
+    results = results.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_results_json(results, out_dir)
+        ranked = with_rank(summary_table(results, keys=("run_id",)), keys=("run_id",))
+        write_summary_csv(ranked, out_dir)
+        if completed_path is not None:
+            results.select("run_id").distinct().write.mode("append").parquet(completed_path)
+    finally:
+        results.unpersist()
     summary = read_summary_csv(spark, out_dir, run_id)
     reranked = with_rank(summary, keys=("run_id",))
     columns = ["rank", *SUMMARY_FIELDS]

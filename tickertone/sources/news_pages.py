@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.jsontext import is_json_object, strict_json
+from tickertone.operators.sizing import spread_for_cpu
 from tickertone.schemas import NEWS_BODY
 
 UNKNOWN = "Unknown"
@@ -19,7 +20,7 @@ UNKNOWN = "Unknown"
 
 def with_body(pages: DataFrame) -> DataFrame:
     """Add _readable (body is one JSON object) and _page (body read with the page schema)."""
-    staged = pages.withColumn("_parsed", strict_json(F.col("body")))
+    staged = spread_for_cpu(pages).withColumn("_parsed", strict_json(F.col("body")))
     staged = staged.withColumn(
         "_readable", F.coalesce(is_json_object(F.col("body"), F.col("_parsed")), F.lit(False))
     )
@@ -52,19 +53,20 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     return staged.select("page_id", "ticker", "outcome", F.when(fetched, n).cast("int").alias("n_results"))
 
 
-def _elements(pages: DataFrame) -> DataFrame:
-    staged = with_body(pages).where(F.col("_readable") & F.col("_page.results").isNotNull())
+def _elements(pages: DataFrame, parsed: bool = False) -> DataFrame:
+    staged = pages if parsed else with_body(pages)
+    staged = staged.where(F.col("_readable") & F.col("_page.results").isNotNull())
     return staged.select("page_id", "ticker", F.posexplode("_page.results").alias("_pos", "e"))
 
 
-def unwrap_news(pages: DataFrame) -> DataFrame:
+def unwrap_news(pages: DataFrame, parsed: bool = False) -> DataFrame:
     """Raw article elements of every readable page holding a results array.
 
     No defaults, no cleaning; repeated elements stay.  Columns: page_id,
     ticker, position, article_id, title, description, author, published_utc,
     article_url, publisher_name.
     """
-    return _elements(pages).select(
+    return _elements(pages, parsed).select(
         "page_id",
         "ticker",
         (F.col("_pos") + 1).cast("int").alias("position"),
@@ -78,7 +80,7 @@ def unwrap_news(pages: DataFrame) -> DataFrame:
     )
 
 
-def ingest_news_pages(pages: DataFrame) -> DataFrame:
+def ingest_news_pages(pages: DataFrame, parsed: bool = False) -> DataFrame:
     """Normalized article rows per requested ticker from readable pages.
 
     Missing text fields become '', missing author and publisher name
@@ -86,7 +88,7 @@ def ingest_news_pages(pages: DataFrame) -> DataFrame:
     position, article_id, title, description, author, published_utc,
     article_url, source.
     """
-    raw = unwrap_news(pages)
+    raw = unwrap_news(pages, parsed)
     return raw.select(
         "page_id",
         "ticker",
@@ -101,22 +103,32 @@ def ingest_news_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_quarantine(pages: DataFrame) -> DataFrame:
+def page_quarantine(pages: DataFrame, parsed: bool = False) -> DataFrame:
     """Pages whose body cannot be read, with the reason.
 
     Columns: page_id, ticker, reason ('null_body' or 'unreadable_body').
+    ``parsed`` says the pages already went through ``with_body``.
     """
-    staged = with_body(pages).where(~F.col("_readable"))
+    staged = (pages if parsed else with_body(pages)).where(~F.col("_readable"))
     reason = F.when(F.col("body").isNull(), F.lit("null_body")).otherwise(F.lit("unreadable_body"))
     return staged.select("page_id", "ticker", reason.alias("reason"))
 
 
 def write_ingested_pages(pages: DataFrame, out_dir: str) -> None:
-    """Write the article rows and the quarantine of a batch of pages as tables."""
+    """Write the article rows and the quarantine of a batch of pages as tables.
+
+    Bodies are parsed once and kept while both tables are written.
+    """
     import os
 
-    ingest_news_pages(pages).write.mode("overwrite").parquet(os.path.join(out_dir, "page_articles"))
-    page_quarantine(pages).write.mode("overwrite").parquet(os.path.join(out_dir, "page_quarantine"))
+    from pyspark import StorageLevel
+
+    parsed = with_body(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ingest_news_pages(parsed, parsed=True).write.mode("overwrite").parquet(os.path.join(out_dir, "page_articles"))
+        page_quarantine(parsed, parsed=True).write.mode("overwrite").parquet(os.path.join(out_dir, "page_quarantine"))
+    finally:
+        parsed.unpersist()
 
 
 def resolve_pages(pages: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tickertone.operators.feed import FEED_COLUMNS
 from tickertone.operators.replies import VERDICT_FIELDS, with_verdict
 from tickertone.functions.numbers import round2
 from tickertone.schemas import FEED_ARTICLES
-from tickertone.sources.news_pages import ingest_news_pages, page_quarantine
+from tickertone.sources.news_pages import ingest_news_pages, page_quarantine, with_body
 from tickertone.streaming.tables import read_append_table, read_upsert_table, write_batch
 
 CURRENT_ARTICLES = T.StructType(
@@ -185,10 +185,12 @@ def start_page_ingest(pages: DataFrame, out_dir: str, checkpoint: str, available
     articles_dir, quarantine_dir = os.path.join(out_dir, "articles"), os.path.join(out_dir, "quarantine")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        write_batch(ingest_news_pages(batch), batch_id, articles_dir)
-        write_batch(page_quarantine(batch), batch_id, quarantine_dir)
-        batch.unpersist()
+        parsed = with_body(batch).persist()
+        try:
+            write_batch(ingest_news_pages(parsed, parsed=True), batch_id, articles_dir)
+            write_batch(page_quarantine(parsed, parsed=True), batch_id, quarantine_dir)
+        finally:
+            parsed.unpersist()
 
     return _start(pages, "page_ingest", checkpoint, on_batch, "append", available_now)
 
