@@ -84,7 +84,8 @@ def select_news(feed, tickers, as_of, lookback=7, limit=20):
                 source = pub.get("name") if isinstance(pub, dict) else None
                 out.append(
                     dict(ticker=t, article_id=a.article_id, position=pos, published_utc=a.published_utc,
-                         title=a.title, source=source if source is not None else "Unknown")
+                         title=a.title, description=a.description,
+                         source=source if source is not None else "Unknown")
                 )
     return out
 
@@ -269,3 +270,19 @@ def page_outcome(http_status, body):
     if page.get("status") != "OK":
         return "error_status", n
     return "ok", n
+
+
+DEFAULT_TEMPLATE = (
+    "Ticker: {ticker}\nTitle: {title}\nSummary: {description}\nPublished: {published_date}\n"
+    "Reply with one JSON object: sentiment (bullish, neutral or bearish), score 0-100, confidence 0-100, "
+    "reason under 30 words."
+)
+
+
+def prompt_length(ticker, title, description, published_utc):
+    text = DEFAULT_TEMPLATE
+    for key, value in (("{ticker}", ticker or "Unknown"), ("{title}", title or ""),
+                       ("{description}", description or ""), ("{published_date}", published_utc or "")):
+        text = text.replace(key, "\x00" + key[1:-1] + "\x00")
+        text = text.replace("\x00" + key[1:-1] + "\x00", value)
+    return len(text)

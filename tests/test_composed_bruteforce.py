@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 import brute
@@ -76,3 +77,78 @@ def test_failure_report_totals(spark, folder):
     assert sum(r.calls for r in rows) == len(replies)
     for s in ("ok", "call_failed", "bad_json", "bad_field"):
         assert sum(r[s] for r in rows) == statuses.count(s)
+
+
+AS_OF = dt.datetime(2026, 3, 29, 12, tzinfo=dt.timezone.utc)
+
+
+def test_resume_scoring(spark, folder):
+    feed, replies, entries = (_pd(spark, folder, n) for n in ("feed_articles", "model_replies", "watch_entries"))
+    ch = brute.chosen(replies)
+    want = set()
+    for a in brute.select_news(feed, set(brute.watchlist(entries)), AS_OF):
+        v = ch.get((a["ticker"], a["article_id"]))
+        if v is None:
+            want.add((a["ticker"], a["article_id"], "missing"))
+        elif v[0] == "call_failed":
+            want.add((a["ticker"], a["article_id"], "call_failed"))
+    assert {tuple(r) for r in jobs.resume_scoring(spark, folder).collect()} == want
+
+
+def test_scoring_cost_estimate(spark, small_dir):
+    feed, replies, runs, entries = (
+        _pd(spark, small_dir, n) for n in ("feed_articles", "model_replies", "analysis_runs", "watch_entries")
+    )
+    ch = brute.chosen(replies)
+    got = {r.run_id: tuple(r) for r in jobs.scoring_cost_estimate(spark, small_dir).collect()}
+    for run in runs.itertuples():
+        lookback = 7 if pd.isna(run.lookback_days) or run.lookback_days == 0 else int(run.lookback_days)
+        limit = 20 if pd.isna(run.news_limit) or run.news_limit == 0 else int(run.news_limit)
+        if lookback < 0 or limit < 0:
+            assert run.run_id not in got
+            continue
+        if run.tickers is not None and len(run.tickers) > 0:
+            tickers = brute.clean_list(list(run.tickers))
+        else:
+            tickers = brute.watchlist(entries, run.list_name if run.list_name is not None else "default")
+        sel = brute.select_news(feed, set(tickers), run.as_of.to_pydatetime(), lookback, limit)
+        chars = sum(brute.prompt_length(a["ticker"], a["title"], a["description"], a["published_utc"]) for a in sel)
+        stored = sum(1 for a in sel if (a["ticker"], a["article_id"]) in ch and ch[(a["ticker"], a["article_id"])][0] != "call_failed")
+        assert got[run.run_id] == (run.run_id, len(sel), chars, stored, len(sel) - stored)
+
+
+def _rank_ok(values, estimate, q):
+    """True when ``estimate`` is a member whose rank is within 0.01 n + 1 of ceil(q n)."""
+    import math
+
+    values = sorted(values)
+    n = len(values)
+    target = math.ceil(q * n)
+    ranks = [i + 1 for i, v in enumerate(values) if v == estimate]
+    return any(abs(r - target) <= 0.01 * n + 1 for r in ranks)
+
+
+def test_sketch_bounds(spark, mid_dir):
+    feed = _pd(spark, mid_dir, "feed_articles")
+    named = {}
+    for row in feed.itertuples():
+        for t in brute.clean_list(row.tickers):
+            named.setdefault(t, set()).add(row.article_id)
+    for r in jobs.approx_distinct_articles(spark, mid_dir).collect():
+        true = len(named[r.ticker])
+        assert abs(r.est_articles - true) <= 0.05 * true + 2
+    replies = _pd(spark, mid_dir, "model_replies")
+    replies["day"] = replies.requested_ts.dt.tz_convert("UTC").dt.date if replies.requested_ts.dt.tz is not None else replies.requested_ts.dt.date
+    for r in jobs.reply_latency_percentiles(spark, mid_dir).collect():
+        grp = replies[(replies.model == r.model) & (replies.day == r.day)].latency_ms.tolist()
+        assert r.calls == len(grp)
+        for q, est in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            assert _rank_ok(grp, est, q)
+    ch = brute.chosen(replies)
+    scores = {}
+    for (t, _a), v in ch.items():
+        if v[0] == "ok":
+            scores.setdefault(t, []).append(v[2])
+    for r in jobs.score_quantiles(spark, mid_dir).collect():
+        assert r.n == len(scores[r.ticker])
+        assert _rank_ok(scores[r.ticker], r.p50, 0.5) and _rank_ok(scores[r.ticker], r.p90, 0.9)
