@@ -74,19 +74,26 @@ def test_reply_parse_keeps_latest_reply(spark, odd_dir):
     assert _rows(got, ["ticker", "article_id"]) == _rows(want.select(*got.columns), ["ticker", "article_id"])
 
 
-def test_ticker_sentiment_counts_replaced_verdicts_once(spark, odd_dir):
+import pytest
+
+
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_ticker_sentiment_counts_replaced_verdicts_once(spark, odd_dir, newest_first):
     from tickertone.streaming.queries import ticker_sentiment
 
     work = tempfile.mkdtemp(prefix="stream-tickers-")
     replies = tables.model_replies(spark, odd_dir)
-    parts = _land_in_parts(replies, "reply_id", 3, os.path.join(work, "parts"))
+    # Newest first: later batches bring older calls that must not count.  Oldest
+    # first: later batches replace verdicts, which must be retracted.
+    order = F.col("requested_ts").desc() if newest_first else F.col("requested_ts").asc()
+    parts = _land_in_parts(replies, order, 3, os.path.join(work, "parts"))
     landing = os.path.join(work, "landing")
     _move_into(parts, landing)
     q = queries.start_ticker_sentiment(
         stream_source(spark, landing, MODEL_REPLIES, max_files_per_trigger=1),
-        os.path.join(work, "verdicts"), os.path.join(work, "tickers"), os.path.join(work, "ckpt"),
+        os.path.join(work, "verdicts"), os.path.join(work, "sums"), os.path.join(work, "ckpt"),
     )
     q.awaitTermination()
-    got = queries.read_ticker_sentiment(spark, os.path.join(work, "tickers"))
+    got = queries.read_ticker_sentiment(spark, os.path.join(work, "sums"))
     want = ticker_sentiment(chosen_verdicts(replies))
     assert _rows(got, ["ticker"]) == _rows(want.select(*got.columns), ["ticker"])

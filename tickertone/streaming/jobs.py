@@ -52,10 +52,10 @@ def stream_ticker_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     replies = stream_source(spark, table_path(base_dir, "model_replies"), MODEL_REPLIES)
     _await(
         queries.start_ticker_sentiment(
-            replies, os.path.join(folder, "verdicts"), os.path.join(folder, "tickers"), os.path.join(folder, "checkpoint")
+            replies, os.path.join(folder, "verdicts"), os.path.join(folder, "sums"), os.path.join(folder, "checkpoint")
         )
     )
-    return queries.read_ticker_sentiment(spark, os.path.join(folder, "tickers"))
+    return queries.read_ticker_sentiment(spark, os.path.join(folder, "sums"))
 
 
 def stream_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

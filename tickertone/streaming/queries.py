@@ -23,7 +23,7 @@ from tickertone.operators.replies import VERDICT_FIELDS, with_verdict
 from tickertone.functions.numbers import round2
 from tickertone.schemas import FEED_ARTICLES
 from tickertone.sources.news_pages import ingest_news_pages, page_quarantine, with_body
-from tickertone.streaming.tables import read_append_table, read_upsert_table, write_batch
+from tickertone.streaming.tables import BATCH, read_append_table, read_upsert_table, write_batch
 
 CURRENT_ARTICLES = T.StructType(
     [
@@ -142,39 +142,90 @@ def read_current_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- ticker sentiment
 
+_SUMS = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("sum_sw", T.DecimalType(38, 8)),
+        T.StructField("sum_w", T.DecimalType(38, 8)),
+        T.StructField("sum_sw_approx", T.DoubleType()),
+        T.StructField("sum_w_approx", T.DoubleType()),
+        T.StructField("inexact", T.LongType()),
+        T.StructField("articles", T.LongType()),
+        T.StructField("failed", T.LongType()),
+    ]
+)
 
-def ticker_sentiment(verdicts: DataFrame) -> DataFrame:
-    """Weighted sentiment per ticker over current verdicts."""
-    grouped = verdicts.groupBy("ticker").agg(
-        weighted_mean(F.col("score"), F.col("confidence")).alias("_raw"),
-        F.count(F.lit(1)).alias("articles"),
-        F.count_if(F.col("status") != "ok").alias("failed"),
+
+def ticker_sums(changes: DataFrame) -> DataFrame:
+    """Signed per-ticker sums of verdict changes (exact decimals, double fallback)."""
+    w = F.when(F.col("confidence") > 0, F.col("confidence")).otherwise(F.lit(50.0))
+    s_dec, w_dec = F.col("score").try_cast("decimal(18,4)"), w.try_cast("decimal(18,4)")
+    sign = F.col("sign")
+    return changes.groupBy("ticker").agg(
+        F.sum(s_dec * w_dec * sign).cast("decimal(38,8)").alias("sum_sw"),
+        F.sum(w_dec * sign).cast("decimal(38,8)").alias("sum_w"),
+        F.sum(F.col("score") * w * sign).alias("sum_sw_approx"),
+        F.sum(w * sign).alias("sum_w_approx"),
+        F.sum(F.when(s_dec.isNull() | w_dec.isNull(), sign).otherwise(0)).cast("long").alias("inexact"),
+        F.sum(sign).cast("long").alias("articles"),
+        F.sum(F.when(F.col("status") != "ok", sign).otherwise(0)).cast("long").alias("failed"),
     )
-    return grouped.select("ticker", round2(F.col("_raw")).alias("score"), label(F.col("_raw")).alias("sentiment"), "articles", "failed")
 
 
 def start_ticker_sentiment(
-    replies: DataFrame, verdict_dir: str, sentiment_dir: str, checkpoint: str, available_now: bool = True
+    replies: DataFrame, verdict_dir: str, sums_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Maintain per-ticker sentiment over the current verdicts.
-
-    Each micro-batch stores the changed pair verdicts, then recomputes only
-    the tickers those pairs belong to from the verdict table, so a replaced
-    verdict stops counting.
+    """Maintain per-ticker sums of the current verdicts at ``sums_dir``.
+
+    The pair-level streaming aggregate yields, per micro-batch, the chosen
+    verdict of every pair the batch touched.  Their previous verdicts are
+    looked up in the verdict table as of earlier batches; the signed
+    differences are added to the touched tickers' sums as of earlier
+    batches.  A replayed batch ignores its own partitions and rewrites the
+    same rows, so restarts never double count.
     """
     spark = replies.sparkSession
+    values = [f.name for f in _SUMS.fields if f.name != "ticker"]
+    pair = ["ticker", "article_id"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, verdict_dir)
-        touched = batch.select("ticker").distinct()
-        current = read_current_verdicts(spark, verdict_dir).join(touched, "ticker", "left_semi")
-        write_batch(ticker_sentiment(current), batch_id, sentiment_dir)
+        current = spark.read.parquet(verdict_dir).where(F.col(BATCH) == F.lit(batch_id)).select(
+            *[f.name for f in CURRENT_VERDICTS.fields]
+        )
+        previous = read_upsert_table(spark, verdict_dir, pair, CURRENT_VERDICTS, before_batch=batch_id)
+        old = previous.join(current.select(*pair), pair, "left_semi")
+        changes = current.select(*pair, F.lit(1).alias("sign"), "status", "score", "confidence").unionByName(
+            old.select(*pair, F.lit(-1).alias("sign"), "status", "score", "confidence")
+        )
+        delta = ticker_sums(changes)
+        sums = read_upsert_table(spark, sums_dir, ["ticker"], _SUMS, before_batch=batch_id)
+        both = sums.join(delta.select("ticker"), "ticker", "left_semi").unionByName(delta)
+        summed = both.groupBy("ticker").agg(*[F.sum(c).alias(c) for c in values])
+        write_batch(summed.select(*[F.col(f.name).cast(f.dataType) for f in _SUMS.fields]), batch_id, sums_dir)
 
     return _start(current_verdicts_stream(replies), "ticker_sentiment", checkpoint, on_batch, "update", available_now)
 
 
-def read_ticker_sentiment(spark: SparkSession, sentiment_dir: str) -> DataFrame:
-    return read_upsert_table(spark, sentiment_dir, ["ticker"], TICKER_SENTIMENT)
+def read_ticker_sentiment(spark: SparkSession, sums_dir: str) -> DataFrame:
+    """Per-ticker sentiment from the maintained sums (tickers left with no pairs drop out)."""
+    sums = read_upsert_table(spark, sums_dir, ["ticker"], _SUMS).where(F.col("articles") > 0)
+    raw = F.when(
+        F.col("inexact") == 0, F.col("sum_sw").cast("double") / F.col("sum_w").cast("double")
+    ).otherwise(F.col("sum_sw_approx") / F.col("sum_w_approx"))
+    return sums.select(
+        "ticker", round2(raw).alias("score"), label(raw).alias("sentiment"), "articles", "failed"
+    )
+
+
+def ticker_sentiment(verdicts: DataFrame) -> DataFrame:
+    """Weighted sentiment per ticker over a table of current verdicts (batch form)."""
+    grouped = verdicts.groupBy("ticker").agg(
+        weighted_mean(F.col("score"), F.col("confidence")).alias("_raw"),
+        F.count(F.lit(1)).alias("articles"),
+        F.count_if(F.col("status") != "ok").alias("failed"),
+    )
+    return grouped.select("ticker", round2(F.col("_raw")).alias("score"), label(F.col("_raw")).alias("sentiment"), "articles", "failed")
 
 
 # --------------------------------------------------------------- page ingest

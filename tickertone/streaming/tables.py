@@ -54,11 +54,18 @@ def table_exists(spark: SparkSession, table_dir: str) -> bool:
         return False
 
 
-def read_upsert_table(spark: SparkSession, table_dir: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """Current row per key of a merge-on-read table (empty when nothing was written yet)."""
+def read_upsert_table(
+    spark: SparkSession, table_dir: str, keys: Sequence[str], schema: T.StructType, before_batch: int | None = None
+) -> DataFrame:
+    """Current row per key of a merge-on-read table (empty when nothing was written yet).
+
+    With ``before_batch`` only earlier batches count (partition pruning on the batch column).
+    """
     if not table_exists(spark, table_dir):
         return spark.createDataFrame([], schema)
     rows = spark.read.parquet(table_dir)
+    if before_batch is not None:
+        rows = rows.where(F.col(BATCH) < F.lit(before_batch))
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*[f.name for f in schema.fields])
