@@ -76,3 +76,19 @@ def read_append_table(spark: SparkSession, table_dir: str, schema: T.StructType)
     if not table_exists(spark, table_dir):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(table_dir).select(*[f.name for f in schema.fields])
+
+
+def compact_upsert_table(
+    spark: SparkSession, table_dir: str, keys: Sequence[str], schema: T.StructType, up_to_batch: int
+) -> None:
+    """Fold every batch partition up to ``up_to_batch`` into that one partition.
+
+    Readers see the same current rows before and after (the folded rows keep
+    the highest batch id), but scan one partition instead of many.  Run it
+    between micro-batches; the older partitions are then removed by the
+    table's owner, since the latest partition already holds their rows.
+    """
+    current = read_upsert_table(spark, table_dir, keys, schema, before_batch=up_to_batch + 1)
+    staged = os.path.join(table_dir, f"_compacted_{up_to_batch}")
+    current.write.mode("overwrite").parquet(staged)
+    write_batch(spark.read.parquet(staged), up_to_batch, table_dir)
