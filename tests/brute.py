@@ -280,9 +280,7 @@ DEFAULT_TEMPLATE = (
 
 
 def prompt_length(ticker, title, description, published_utc):
-    text = DEFAULT_TEMPLATE
-    for key, value in (("{ticker}", ticker or "Unknown"), ("{title}", title or ""),
-                       ("{description}", description or ""), ("{published_date}", published_utc or "")):
-        text = text.replace(key, "\x00" + key[1:-1] + "\x00")
-        text = text.replace("\x00" + key[1:-1] + "\x00", value)
-    return len(text)
+    values = {"ticker": ticker or "Unknown", "title": title or "", "description": description or "",
+              "published_date": published_utc or ""}
+    parts = re.split(r"(\{ticker\}|\{title\}|\{description\}|\{published_date\})", DEFAULT_TEMPLATE)
+    return sum(len(values[p[1:-1]]) if p[1:-1] in values and p.startswith("{") else len(p) for p in parts)

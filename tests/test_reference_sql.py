@@ -54,7 +54,7 @@ def _duck(folder, sql):
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir", "mid_dir"])
 def test_job_equals_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     columns, want = _duck(folder, SQL[name])
