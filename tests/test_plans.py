@@ -43,3 +43,19 @@ def test_replies_are_filtered_map_side_to_selected_pairs(spark, small_dir):
     scan = next(line for line in plan.split("\n") if "FileScan parquet" in line)
     read = scan.split("FileScan parquet [", 1)[1].split("]", 1)[0]
     assert "latency_ms" not in read and "model" not in read
+
+
+def test_current_table_is_read_by_lookback_partitions(spark, small_dir):
+    import os
+    import tempfile
+
+    from tickertone import jobs
+    from tickertone.operators.feed import read_current_window
+
+    path = os.path.join(tempfile.mkdtemp(prefix="current-"), "table")
+    jobs.merge_feed_articles(spark, small_dir, out_dir=path)
+    plan = _plan(read_current_window(spark, path, dt.date(2026, 3, 22), dt.date(2026, 3, 29)))
+    assert "PartitionFilters: [isnotnull(published_day" in plan
+    from_table = jobs.analyze_watchlist(spark, small_dir, current_dir=path).collect()
+    from_raw = jobs.analyze_watchlist(spark, small_dir).collect()
+    assert from_table == from_raw

@@ -39,13 +39,18 @@ def _params(as_of, lookback_days, news_limit, list_name=DEFAULT_LIST) -> RunPara
     return RunParams(as_of=as_of, lookback_days=lookback_days, news_limit=news_limit, list_name=list_name)
 
 
-def _run(spark, base_dir, as_of, lookback_days, news_limit, list_name):
+def _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir=None):
     p = _params(as_of, lookback_days, news_limit, list_name)
+    current = None
+    if current_dir is not None:
+        start, end = p.window
+        current = feed_ops.read_current_window(spark, current_dir, start.date(), (end - dt.timedelta(days=1)).date())
     run = run_named_watchlist(
         tables.feed_articles(spark, base_dir),
         tables.model_replies(spark, base_dir),
         tables.watch_entries(spark, base_dir),
         p,
+        current,
     )
     return run, p
 
@@ -69,9 +74,15 @@ def analyze_watchlist(
     lookback_days: int | None = DEFAULT_LOOKBACK_DAYS,
     news_limit: int | None = DEFAULT_NEWS_LIMIT,
     out_dir: str | None = None,
+    current_dir: str | None = None,
 ) -> DataFrame:
-    """Rank a watchlist by news tone; save results (JSON) and summary (CSV) under the run id."""
-    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
+    """Rank a watchlist by news tone; save results (JSON) and summary (CSV) under the run id.
+
+    ``current_dir``, when given, is a current-articles table written by
+    ``merge_feed_articles``; only its partitions for the lookback window are
+    read, instead of deduplicating every raw delivery.
+    """
+    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)
     out_dir = out_dir or job_dir(spark, "watchlist_runs", base_dir)
     return sinks.save_run(run.results, out_dir, p.run_id)
 
@@ -154,10 +165,15 @@ def watchlist_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_feed_articles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Current-articles table keyed by article id (latest delivery wins), written and read back."""
+    """Current-articles table keyed by article id (latest delivery wins), written partitioned
+    by publication day and read back."""
     path = out_dir or job_dir(spark, "current_articles", base_dir)
-    feed_ops.merge_feed_articles(tables.feed_articles(spark, base_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    feed_ops.write_current_articles(feed_ops.merge_feed_articles(tables.feed_articles(spark, base_dir)), path)
+    columns = [f.name for f in tables.TABLES["feed_articles"].fields]
+    return spark.read.parquet(path).select(
+        "article_id", *[c for c in columns if c not in ("article_id", "received_ts")], "received_ts",
+        "first_received_ts", "delivery_count",
+    )
 
 
 def validate_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -152,3 +152,25 @@ def late_arrivals(feed: DataFrame, max_delay_hours: float = 24) -> DataFrame:
     return timed.select("article_id", "published_ts", "first_received_ts", delay.alias("delay_hours")).where(
         F.col("delay_hours") > F.lit(float(max_delay_hours))
     )
+
+
+PUBLISHED_DAY = "published_day"
+
+
+def write_current_articles(merged: DataFrame, path: str) -> None:
+    """Write the current-articles table partitioned by UTC publication day.
+
+    Articles without a readable publication time land in the null partition.
+    Later runs read only the days of their lookback window.
+    """
+    from tickertone.functions.timeparse import utc_date
+
+    day = utc_date(parse_published(F.col("published_utc")))
+    merged.withColumn(PUBLISHED_DAY, day).write.mode("overwrite").partitionBy(PUBLISHED_DAY).parquet(path)
+
+
+def read_current_window(spark, path: str, first_day, last_day) -> DataFrame:
+    """Current articles published from ``first_day`` through ``last_day`` (partition-pruned read)."""
+    table = spark.read.parquet(path)
+    in_days = (F.col(PUBLISHED_DAY) >= F.lit(first_day)) & (F.col(PUBLISHED_DAY) <= F.lit(last_day))
+    return table.where(in_days).drop(PUBLISHED_DAY)

@@ -59,10 +59,18 @@ def verdicts_for(selected: DataFrame, replies: DataFrame, bound_rows: int | None
     return chosen_verdicts(replies.join(keys, ["ticker", "article_id"], "left_semi"))
 
 
-def run_watchlist(feed: DataFrame, replies: DataFrame, tickers: DataFrame, params: RunParams) -> WatchlistRun:
-    """Build every stage of a run for the given watchlist tickers (column ``ticker``)."""
+def run_watchlist(
+    feed: DataFrame, replies: DataFrame, tickers: DataFrame, params: RunParams, current: DataFrame | None = None
+) -> WatchlistRun:
+    """Build every stage of a run for the given watchlist tickers (column ``ticker``).
+
+    ``current`` may hold the current-articles table (one row per article,
+    e.g. read with ``read_current_window``); otherwise it is derived from
+    the raw ``feed`` deliveries.
+    """
     small, rows = checked_broadcast(tickers.select("ticker"))
-    current = current_articles(feed, ARTICLE_FIELDS)
+    if current is None:
+        current = current_articles(feed, ARTICLE_FIELDS)
     # At most news_limit rows per watchlist ticker; read by two branches below.
     selected = materialize(select_news(current, small, params, tickers_rows=rows))
     verdicts = verdicts_for(selected, replies, rows * params.news_limit)
@@ -73,10 +81,10 @@ def run_watchlist(feed: DataFrame, replies: DataFrame, tickers: DataFrame, param
 
 
 def run_named_watchlist(
-    feed: DataFrame, replies: DataFrame, entries: DataFrame, params: RunParams
+    feed: DataFrame, replies: DataFrame, entries: DataFrame, params: RunParams, current: DataFrame | None = None
 ) -> WatchlistRun:
     """``run_watchlist`` for the list named by ``params.list_name``."""
-    return run_watchlist(feed, replies, watchlist(entries, params.list_name), params)
+    return run_watchlist(feed, replies, watchlist(entries, params.list_name), params, current)
 
 
 def analyze_watchlist(
