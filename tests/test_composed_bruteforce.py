@@ -152,3 +152,22 @@ def test_sketch_bounds(spark, mid_dir):
     for r in jobs.score_quantiles(spark, mid_dir).collect():
         assert r.n == len(scores[r.ticker])
         assert _rank_ok(scores[r.ticker], r.p50, 0.5) and _rank_ok(scores[r.ticker], r.p90, 0.9)
+
+
+def test_freshness_and_momentum(spark, folder):
+    feed, replies, entries = (_pd(spark, folder, n) for n in ("feed_articles", "model_replies", "watch_entries"))
+    tickers = brute.watchlist(entries)
+    sel = brute.select_news(feed, set(tickers), AS_OF)
+    got = {r.ticker: r for r in jobs.ticker_news_freshness(spark, folder).collect()}
+    assert set(got) == set(tickers)
+    for t in tickers:
+        mine = [brute.parse_pub(a["published_utc"]) for a in sel if a["ticker"] == t]
+        assert got[t].articles == len(mine)
+        if mine:
+            assert got[t].hours_since_newest == pytest.approx((AS_OF - max(mine)).total_seconds() / 3600)
+    now = {r["ticker"]: r for r in brute.analyze_tickers(feed, replies, tickers, AS_OF)}
+    before = {r["ticker"]: r for r in brute.analyze_tickers(feed, replies, tickers, AS_OF - dt.timedelta(days=7))}
+    for r in jobs.sentiment_momentum(spark, folder).collect():
+        assert r.score == pytest.approx(now[r.ticker]["score"])
+        assert r.prior_score == pytest.approx(before[r.ticker]["score"])
+        assert r.score_change == pytest.approx(now[r.ticker]["score"] - before[r.ticker]["score"])

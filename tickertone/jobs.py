@@ -553,3 +553,24 @@ def daily_ticker_scores(spark: SparkSession, base_dir: str, first_day=HISTORY_FI
 def label_transitions(spark: SparkSession, base_dir: str, first_day=HISTORY_FIRST_DAY, last_day=HISTORY_LAST_DAY) -> DataFrame:
     """Days on which a ticker's daily label changed."""
     return history.label_transitions(daily_ticker_scores(spark, base_dir, first_day, last_day))
+
+
+# ------------------------------------------------------------ trends
+
+
+def ticker_news_freshness(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
+                          lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+    """Age of each watchlist ticker's newest selected article at the run time, so scores
+    resting on stale news stand out."""
+    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
+    return reports.news_freshness(run.tickers, run.selected, p.as_of)
+
+
+def sentiment_momentum(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
+                       lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+    """Each watchlist ticker's score now against the run one lookback period earlier."""
+    now = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)[0]
+    p = _params(as_of, lookback_days, news_limit, list_name)
+    earlier = p.as_of - dt.timedelta(days=p.lookback_days)
+    before = _run(spark, base_dir, earlier, lookback_days, news_limit, list_name)[0]
+    return reports.momentum(now.summary, before.summary)

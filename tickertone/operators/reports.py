@@ -153,3 +153,40 @@ def score_band(raw_score: F.Column) -> F.Column:
         .when(raw_score > 30, F.lit("Slightly Bearish"))
         .otherwise(F.lit("BEARISH"))
     )
+
+
+def news_freshness(tickers: DataFrame, selected: DataFrame, as_of) -> DataFrame:
+    """How recent each watchlist ticker's selected news is at the run time.
+
+    Columns: ticker, articles, newest_published_ts, oldest_published_ts,
+    hours_since_newest (null without articles).
+    """
+    from tickertone.functions.timeparse import hours_between
+
+    spans = selected.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.max("published_ts").alias("newest_published_ts"),
+        F.min("published_ts").alias("oldest_published_ts"),
+    )
+    joined = tickers.select("ticker").join(spans, "ticker", "left")
+    return joined.select(
+        "ticker",
+        F.coalesce("articles", F.lit(0)).cast("long").alias("articles"),
+        "newest_published_ts",
+        "oldest_published_ts",
+        hours_between(F.lit(as_of), F.col("newest_published_ts")).alias("hours_since_newest"),
+    )
+
+
+def momentum(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Each ticker's score now against an earlier run of the same watchlist.
+
+    Both inputs are summaries (ticker, score, sentiment, news_count).
+    Columns: ticker, score, sentiment, prior_score, prior_sentiment, score_change.
+    """
+    prior = before.select(
+        "ticker", F.col("score").alias("prior_score"), F.col("sentiment").alias("prior_sentiment")
+    )
+    return now.select("ticker", "score", "sentiment").join(prior, "ticker", "left").withColumn(
+        "score_change", F.col("score") - F.col("prior_score")
+    )
