@@ -171,3 +171,58 @@ def test_freshness_and_momentum(spark, folder):
         assert r.score == pytest.approx(now[r.ticker]["score"])
         assert r.prior_score == pytest.approx(before[r.ticker]["score"])
         assert r.score_change == pytest.approx(now[r.ticker]["score"] - before[r.ticker]["score"])
+
+
+def _label(raw):
+    return "bullish" if raw >= 60 else "bearish" if raw <= 40 else "neutral"
+
+
+def test_reply_side_reports(spark, folder):
+    feed, replies = _pd(spark, folder, "feed_articles"), _pd(spark, folder, "model_replies")
+    ch = brute.chosen(replies)
+
+    # classify_score: weighted label per ticker over every chosen verdict
+    per_ticker = {}
+    for (t, _a), v in ch.items():
+        per_ticker.setdefault(t, []).append(v)
+    got = {r.ticker: r for r in jobs.classify_score(spark, folder).collect()}
+    assert set(got) == set(per_ticker)
+    for t, vs in per_ticker.items():
+        raw, lab, _ = brute.aggregate([(v[0], v[1], v[2], v[3]) for v in vs])
+        assert got[t].raw_score == pytest.approx(raw) and got[t].sentiment == lab
+
+    # publisher_sentiment: chosen verdicts of pairs whose article is in the feed, by latest publisher
+    cur = brute.current(feed)
+    by_source = {}
+    for (t, a), v in ch.items():
+        if a not in cur.index:
+            continue
+        pub = cur.loc[a].publisher
+        pub = pub.asDict() if pub is not None and hasattr(pub, "asDict") else pub
+        name = pub.get("name") if isinstance(pub, dict) else None
+        by_source.setdefault(name if name is not None else "Unknown", []).append(v)
+    got = {r.source: r for r in jobs.publisher_sentiment(spark, folder).collect()}
+    assert set(got) == set(by_source)
+    for s, vs in by_source.items():
+        raw, _, _ = brute.aggregate([(v[0], v[1], v[2], v[3]) for v in vs])
+        assert got[s].pairs == len(vs) and got[s].raw_score == pytest.approx(raw)
+        assert got[s].failed == sum(1 for v in vs if v[0] != "ok")
+
+    # label_score_conflicts and reply_disagreement over readable replies
+    ok = []
+    for r in replies.itertuples():
+        v = brute.verdict(r.response, r.error)
+        if v[0] == "ok":
+            ok.append((r.reply_id, r.ticker, r.article_id, v[1], v[2]))
+    want = {(rid, t, a, s, sc, _label(sc)) for rid, t, a, s, sc in ok if s != _label(sc)}
+    assert {tuple(r) for r in jobs.label_score_conflicts(spark, folder).collect()} == want
+    groups = {}
+    for rid, t, a, s, sc in ok:
+        groups.setdefault((t, a), []).append((s, sc))
+    want = {}
+    for key, vs in groups.items():
+        if len(vs) >= 2 and len({s for s, _ in vs}) > 1:
+            want[key] = (len(vs), sorted({s for s, _ in vs if s is not None}), min(x for _, x in vs), max(x for _, x in vs))
+    got = {(r.ticker, r.article_id): (r.ok_replies, list(r.labels), r.min_score, r.max_score)
+           for r in jobs.reply_disagreement(spark, folder).collect()}
+    assert got == want

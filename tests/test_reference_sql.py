@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from tickertone import jobs
+from tickertone.streaming import jobs as stream_jobs
 from tickertone.operators.sql import reference_sql
 
 TABLES = ("feed_articles", "news_pages", "model_replies", "analysis_runs", "watch_entries")
@@ -58,7 +59,8 @@ def _duck(folder, sql):
 def test_job_equals_reference_sql(spark, request, name, which):
     folder = request.getfixturevalue(which)
     columns, want = _duck(folder, SQL[name])
-    df = getattr(jobs, name)(spark, folder)
+    df = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    df = df(spark, folder)
     assert df.columns == list(columns)
     got = _rows(df.collect())
     want = _rows(want)

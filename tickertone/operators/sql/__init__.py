@@ -11,10 +11,10 @@ from importlib import resources
 
 
 def reference_sql() -> dict[str, str]:
-    """Job name -> SQL text of every bundled reference query."""
-    folder = resources.files(__name__)
-    return {
-        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
-        for entry in folder.iterdir()
-        if entry.name.endswith(".sql")
-    }
+    """Job name -> SQL text of every bundled reference query (batch and streaming jobs)."""
+    found = {}
+    for package in (__name__, "tickertone.streaming"):
+        for entry in resources.files(package).iterdir():
+            if entry.name.endswith(".sql"):
+                found[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return found
