@@ -97,3 +97,21 @@ def test_ticker_sentiment_counts_replaced_verdicts_once(spark, odd_dir, newest_f
     got = queries.read_ticker_sentiment(spark, os.path.join(work, "sums"))
     want = ticker_sentiment(chosen_verdicts(replies))
     assert _rows(got, ["ticker"]) == _rows(want.select(*got.columns), ["ticker"])
+
+
+def test_page_ingest_survives_restart(spark, odd_dir):
+    from tickertone.schemas import NEWS_PAGES
+    from tickertone.sources.news_pages import ingest_news_pages, page_quarantine
+
+    work = tempfile.mkdtemp(prefix="stream-pages-")
+    pages = tables.news_pages(spark, odd_dir)
+    parts = _land_in_parts(pages, "fetched_ts", 3, os.path.join(work, "parts"))
+    landing, out, ckpt = (os.path.join(work, x) for x in ("landing", "out", "ckpt"))
+    _move_into(parts[:1], landing)
+    queries.start_page_ingest(stream_source(spark, landing, NEWS_PAGES), out, ckpt).awaitTermination()
+    _move_into(parts[1:], landing)
+    queries.start_page_ingest(stream_source(spark, landing, NEWS_PAGES, max_files_per_trigger=1), out, ckpt).awaitTermination()
+    got = queries.read_page_articles(spark, out)
+    assert _rows(got, ["page_id", "position"]) == _rows(ingest_news_pages(pages).select(*got.columns), ["page_id", "position"])
+    quarantined = queries.read_page_quarantine(spark, out)
+    assert _rows(quarantined, ["page_id"]) == _rows(page_quarantine(pages), ["page_id"])
