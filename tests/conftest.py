@@ -45,4 +45,4 @@ def mid_dir(data_root):
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
-    return os.path.join(os.path.dirname(os.path.abspath(os.path.join(data_root, "sf0.001"))), "odd")
+    return os.path.join(data_root, "odd")

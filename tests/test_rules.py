@@ -17,6 +17,7 @@ def _envelope(text, code=200):
     return json.dumps({"code": code, "message": "success", "data": {"outputs": [text]}})
 
 
+# Model reply texts made up for the test, many deliberately malformed: (text, status, score, confidence).
 REPLY_CASES = [
     ('{"sentiment": "bullish", "score": 80, "confidence": 70, "reason": "r"}', "ok", 80.0, 70.0),
     ('```json\n{"sentiment": "neutral", "score": 55, "confidence": 70}\n```', "ok", 55.0, 70.0),
