@@ -59,8 +59,12 @@ def strict_json(text: Column) -> Column:
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when strictly parsed text is a JSON object (its first character is '{')."""
-    return parsed.isNotNull() & F.ltrim(strip_ws(text)).startswith("{")
+    """True when strictly parsed text is a JSON object.
+
+    A strict parse skips only JSON white space, so the first other character
+    tells the value's type: '{' for an object.
+    """
+    return parsed.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
 
 
 def json_type(parsed: Column, path: str) -> Column:

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 # Characters that count as white space when trimming text: the Unicode
 # White_Space set plus the ASCII information separators 0x1C-0x1F, which is
 # what a Python ``str.strip()`` removes.
-WHITESPACE_CLASS = (
-    "[\\s\\x1c-\\x1f\\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029"
-    "\\u202f\\u205f\\u3000]"
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_TRIM_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space of any kind (not only spaces)."""
-    return F.regexp_replace(col, _TRIM_PATTERN, "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def clean_symbol(col: Column) -> Column:
