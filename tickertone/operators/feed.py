@@ -161,12 +161,16 @@ def write_current_articles(merged: DataFrame, path: str) -> None:
     """Write the current-articles table partitioned by UTC publication day.
 
     Articles without a readable publication time land in the null partition.
-    Later runs read only the days of their lookback window.
+    Later runs read only the days of their lookback window.  Rows are range
+    partitioned on (day, article id) first, so each task writes few day
+    folders and a day holding a large share of the news is still split over
+    several tasks.
     """
     from tickertone.functions.timeparse import utc_date
 
     day = utc_date(parse_published(F.col("published_utc")))
-    merged.withColumn(PUBLISHED_DAY, day).write.mode("overwrite").partitionBy(PUBLISHED_DAY).parquet(path)
+    laid_out = merged.withColumn(PUBLISHED_DAY, day).repartitionByRange(PUBLISHED_DAY, "article_id")
+    laid_out.write.mode("overwrite").partitionBy(PUBLISHED_DAY).parquet(path)
 
 
 def read_current_window(spark, path: str, first_day, last_day) -> DataFrame:
