@@ -30,7 +30,7 @@ selected AS (
 ),
 counts AS (SELECT ticker, count(*) AS n FROM selected GROUP BY ticker)
 SELECT w.ticker, coalesce(c.n, 0) AS news_count,
-       CASE WHEN c.n IS NULL THEN 50.0 END AS final_score,
+       CASE WHEN c.n IS NULL THEN CAST(50.0 AS DOUBLE) END AS final_score,
        CASE WHEN c.n IS NULL THEN 'neutral' END AS sentiment,
        CASE WHEN c.n IS NULL THEN 'No news found' END AS message
 FROM watch w LEFT JOIN counts c USING (ticker)
