@@ -59,3 +59,20 @@ def test_current_table_is_read_by_lookback_partitions(spark, small_dir):
     from_table = jobs.analyze_watchlist(spark, small_dir, current_dir=path).collect()
     from_raw = jobs.analyze_watchlist(spark, small_dir).collect()
     assert from_table == from_raw
+
+
+def test_runs_and_history_read_the_current_table_alike(spark, small_dir):
+    import os
+    import tempfile
+
+    from tickertone import jobs
+
+    root = tempfile.mkdtemp(prefix="current-runs-")
+    path = os.path.join(root, "table")
+    jobs.merge_feed_articles(spark, small_dir, out_dir=path)
+    with_table = jobs.run_requested_analyses(spark, small_dir, out_dir=os.path.join(root, "a"), current_dir=path)
+    raw = jobs.run_requested_analyses(spark, small_dir, out_dir=os.path.join(root, "b"))
+    assert sorted(map(tuple, with_table.collect())) == sorted(map(tuple, raw.collect()))
+    daily_table = jobs.daily_ticker_scores(spark, small_dir, "2026-03-01", "2026-03-29", current_dir=path)
+    daily_raw = jobs.daily_ticker_scores(spark, small_dir, "2026-03-01", "2026-03-29")
+    assert sorted(map(tuple, daily_table.collect())) == sorted(map(tuple, daily_raw.collect()))

@@ -107,14 +107,27 @@ def analyze_ticker(
     )
 
 
-def run_requested_analyses(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every requested run with its own parameters and watchlist; saved per run id."""
+def run_requested_analyses(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, current_dir: str | None = None
+) -> DataFrame:
+    """Every requested run with its own parameters and watchlist; saved per run id.
+
+    With ``current_dir`` (a table written by ``merge_feed_articles``) only the
+    publication days some run covers are read.
+    """
+    runs = tables.analysis_runs(spark, base_dir)
+    current = None
+    if current_dir is not None:
+        first, last = requested_runs.run_day_span(requested_runs.accepted_runs(runs))
+        if first is not None:
+            current = feed_ops.read_current_window(spark, current_dir, first, last)
     return requested_runs.run_requested_analyses(
         tables.feed_articles(spark, base_dir),
         tables.model_replies(spark, base_dir),
-        tables.analysis_runs(spark, base_dir),
+        runs,
         tables.watch_entries(spark, base_dir),
         out_dir=out_dir or job_dir(spark, "requested_runs", base_dir),
+        current=current,
     )
 
 
@@ -543,10 +556,19 @@ def resolve_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_ticker_scores(spark: SparkSession, base_dir: str, first_day=HISTORY_FIRST_DAY, last_day=HISTORY_LAST_DAY,
-                        lookback_days: int = DEFAULT_LOOKBACK_DAYS, news_limit: int = DEFAULT_NEWS_LIMIT) -> DataFrame:
-    """Every ticker's daily news score over the span, on days it had news."""
+                        lookback_days: int = DEFAULT_LOOKBACK_DAYS, news_limit: int = DEFAULT_NEWS_LIMIT,
+                        current_dir: str | None = None) -> DataFrame:
+    """Every ticker's daily news score over the span, on days it had news.
+
+    With ``current_dir`` only the publication days the span's windows cover are read.
+    """
+    current = None
+    if current_dir is not None:
+        first = dt.date.fromisoformat(str(first_day)) - dt.timedelta(days=lookback_days)
+        current = feed_ops.read_current_window(spark, current_dir, first, dt.date.fromisoformat(str(last_day)))
     return history.daily_ticker_scores(
-        tables.feed_articles(spark, base_dir), _chosen(spark, base_dir), first_day, last_day, lookback_days, news_limit
+        tables.feed_articles(spark, base_dir), _chosen(spark, base_dir), first_day, last_day, lookback_days,
+        news_limit, current,
     )
 
 

@@ -39,14 +39,17 @@ def daily_ticker_scores(
     last_day: dt.date | str,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     news_limit: int = DEFAULT_NEWS_LIMIT,
+    current: DataFrame | None = None,
 ) -> DataFrame:
     """Each ticker's score as of every day of the span on which it had news.
 
-    ``verdicts`` are chosen verdicts per (ticker, article_id).  Columns:
-    ticker, day, score, sentiment, news_count, avg_confidence.
+    ``verdicts`` are chosen verdicts per (ticker, article_id); ``current``
+    may hold the current-articles table (else derived from ``feed``).
+    Columns: ticker, day, score, sentiment, news_count, avg_confidence.
     """
     first, last = _as_date(first_day), _as_date(last_day)
-    current = current_articles(feed, ("published_utc", "title", "description", "author", "publisher", "tickers"))
+    if current is None:
+        current = current_articles(feed, ("published_utc", "title", "description", "author", "publisher", "tickers"))
     timed = current.select(
         "article_id",
         "tickers",

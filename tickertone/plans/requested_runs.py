@@ -79,15 +79,18 @@ def run_watchlists(accepted: DataFrame, entries: DataFrame) -> DataFrame:
     return explicit.unionByName(from_lists).join(params, "run_id")
 
 
-def select_run_news(feed: DataFrame, watch: DataFrame, max_limit: int) -> DataFrame:
+def select_run_news(feed: DataFrame, watch: DataFrame, max_limit: int, current: DataFrame | None = None) -> DataFrame:
     """select_news for every run at once.
 
     ``max_limit`` (the largest news_limit of the runs) gives Spark a literal
-    per-group limit to apply before the shuffle.  Columns: run_id, ticker,
-    article_id, position, published_ts, published_utc, title, description,
-    author, source, article_url.
+    per-group limit to apply before the shuffle.  ``current`` may hold the
+    current-articles table; otherwise it is derived from raw ``feed``
+    deliveries.  Columns: run_id, ticker, article_id, position,
+    published_ts, published_utc, title, description, author, source,
+    article_url.
     """
-    current = current_articles(feed, ARTICLE_FIELDS)
+    if current is None:
+        current = current_articles(feed, ARTICLE_FIELDS)
     flat = current.select(
         "article_id",
         "published_utc",
@@ -131,12 +134,21 @@ def max_news_limit(accepted: DataFrame) -> int:
     return int(row[0]) if row and row[0] is not None else DEFAULT_NEWS_LIMIT
 
 
-def run_results(feed: DataFrame, replies: DataFrame, runs: DataFrame, entries: DataFrame) -> DataFrame:
+def run_day_span(accepted: DataFrame):
+    """First and last publication day any accepted run reads (two values from the runs table)."""
+    run_day = utc_date(F.col("as_of"))
+    row = accepted.agg(F.min(F.date_sub(run_day, F.col("lookback"))), F.max(run_day)).first()
+    return (row[0], row[1]) if row else (None, None)
+
+
+def run_results(
+    feed: DataFrame, replies: DataFrame, runs: DataFrame, entries: DataFrame, current: DataFrame | None = None
+) -> DataFrame:
     """Ticker results of every accepted run (run_id plus the ticker-result columns)."""
     accepted = accepted_runs(runs)
     watch = run_watchlists(accepted, entries)
     # Read by two branches below: written once to the shared folder.
-    selected = materialize(select_run_news(feed, watch, max_news_limit(accepted)))
+    selected = materialize(select_run_news(feed, watch, max_news_limit(accepted), current))
     keys = selected.select("ticker", "article_id").distinct()
     verdicts = chosen_verdicts(replies.join(keys, ["ticker", "article_id"], "left_semi"))
     attached = attach_article(selected, verdicts, keys=("run_id", "ticker"))
@@ -156,6 +168,7 @@ def run_requested_analyses(
     runs: DataFrame,
     entries: DataFrame,
     out_dir: str | None = None,
+    current: DataFrame | None = None,
 ) -> DataFrame:
     """Ranked summary of every accepted run; rank restarts at 1 in each run.
 
@@ -163,7 +176,7 @@ def run_requested_analyses(
     run's results (JSON) and summary (CSV) are written under its run_id; a
     restart skips runs already recorded as written.
     """
-    results = run_results(feed, replies, runs, entries)
+    results = run_results(feed, replies, runs, entries, current)
     if out_dir is None:
         return ranked_summaries(results)
     save_runs(results, rejected_runs(runs), out_dir)
