@@ -95,15 +95,21 @@ def analyze_ticker(
     lookback_days: int | None = DEFAULT_LOOKBACK_DAYS,
     news_limit: int | None = DEFAULT_NEWS_LIMIT,
     out_dir: str | None = None,
+    current_dir: str | None = None,
 ) -> DataFrame:
     """One ticker's result row with article details; saved as JSON under ticker and run id."""
     p = _params(as_of, lookback_days, news_limit)
+    current = None
+    if current_dir is not None:
+        start, end = p.window
+        current = feed_ops.read_current_window(spark, current_dir, start.date(), (end - dt.timedelta(days=1)).date())
     return analyze_one(
         tables.feed_articles(spark, base_dir),
         tables.model_replies(spark, base_dir),
         ticker,
         p,
         out_dir=out_dir or job_dir(spark, "ticker_runs", base_dir),
+        current=current,
     )
 
 

@@ -116,6 +116,7 @@ def analyze_ticker(
     ticker: str,
     params: RunParams,
     out_dir: str | None = None,
+    current: DataFrame | None = None,
 ) -> DataFrame:
     """Result row of one ticker (trimmed and upper-cased), with article details.
 
@@ -124,7 +125,7 @@ def analyze_ticker(
     spark = feed.sparkSession
     symbol = ticker.strip().upper()
     tickers = spark.createDataFrame([(symbol,)], "ticker string")
-    results = run_watchlist(feed, replies, tickers, params).results
+    results = run_watchlist(feed, replies, tickers, params, current).results
     if out_dir is not None:
         from tickertone.sinks.results import write_ticker_json
 
