@@ -3,6 +3,9 @@
 import os
 import tempfile
 
+import pytest
+
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tickertone.operators.feed import merge_feed_articles
@@ -15,7 +18,7 @@ from tickertone.streaming.tables import stream_source
 
 def _land_in_parts(df, order_col, parts, folder):
     """Write a table as ``parts`` files in arrival order (one folder per part)."""
-    ranked = df.withColumn("_part", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy(order_col)))
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order_col)))
     paths = []
     for i in range(1, parts + 1):
         path = os.path.join(folder, f"part{i}")
@@ -39,10 +42,13 @@ def _move_into(src_dirs, landing):
                 shutil.copy(os.path.join(d, name), os.path.join(landing, f"{os.path.basename(d)}-{i}-{name}"))
 
 
-def test_feed_ingest_survives_restart(spark, odd_dir):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_feed_ingest_survives_restart(spark, odd_dir, newest_first):
     work = tempfile.mkdtemp(prefix="stream-feed-")
     feed = tables.feed_articles(spark, odd_dir)
-    parts = _land_in_parts(feed, "received_ts", 4, os.path.join(work, "parts"))
+    # Newest first: older deliveries arrive after newer ones and must not overwrite them.
+    order = F.col("received_ts").desc() if newest_first else F.col("received_ts").asc()
+    parts = _land_in_parts(feed, order, 4, os.path.join(work, "parts"))
     landing, table, ckpt = (os.path.join(work, x) for x in ("landing", "table", "ckpt"))
 
     _move_into(parts[:2], landing)
@@ -60,11 +66,14 @@ def test_feed_ingest_survives_restart(spark, odd_dir):
     assert _rows(got, ["article_id"]) == _rows(want.select(*got.columns), ["article_id"])
 
 
-def test_reply_parse_keeps_latest_reply(spark, odd_dir):
+@pytest.mark.parametrize("newest_first", [True, False])
+def test_reply_parse_keeps_latest_reply(spark, odd_dir, newest_first):
     work = tempfile.mkdtemp(prefix="stream-replies-")
     replies = tables.model_replies(spark, odd_dir)
-    # Land newest replies first so later batches carry older calls that must not win.
-    parts = _land_in_parts(replies, F.col("requested_ts").desc(), 3, os.path.join(work, "parts"))
+    # Newest first: later batches carry older calls that must not win.  Oldest
+    # first: later calls replace earlier verdicts.
+    order = F.col("requested_ts").desc() if newest_first else F.col("requested_ts").asc()
+    parts = _land_in_parts(replies, order, 3, os.path.join(work, "parts"))
     landing, table, ckpt = (os.path.join(work, x) for x in ("landing", "table", "ckpt"))
     _move_into(parts, landing)
     q = queries.start_reply_parse(stream_source(spark, landing, MODEL_REPLIES, max_files_per_trigger=1), table, ckpt)
@@ -74,9 +83,6 @@ def test_reply_parse_keeps_latest_reply(spark, odd_dir):
     assert _rows(got, ["ticker", "article_id"]) == _rows(want.select(*got.columns), ["ticker", "article_id"])
 
 
-import pytest
-
-
 @pytest.mark.parametrize("newest_first", [True, False])
 def test_ticker_sentiment_counts_replaced_verdicts_once(spark, odd_dir, newest_first):
     from tickertone.streaming.queries import ticker_sentiment
