@@ -32,7 +32,9 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     into ``defaultParallelism`` partitions first; inputs that are already
     split widely are left as they are.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input's layout
+        return df
+    return df.repartition(target) if current < target else df

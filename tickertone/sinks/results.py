@@ -29,6 +29,8 @@ def _write(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("ignoreNullFields", True)
+        .option("encoding", "UTF-8")
         .partitionBy(*partition_cols)
         .json(path)
     )
