@@ -19,7 +19,7 @@ from tickertone.operators import aggregate, articles, feed as feed_ops, monitori
 from tickertone.operators import history, reports, scoring, sketches
 from tickertone.params import DEFAULT_LIST, DEFAULT_LOOKBACK_DAYS, DEFAULT_NEWS_LIMIT, RunParams
 from tickertone.plans import requested_runs
-from tickertone.plans.watchlist_run import analyze_ticker as analyze_one, run_named_watchlist, verdicts_for
+from tickertone.plans.watchlist_run import analyze_ticker as analyze_one, run_named_watchlist
 from tickertone.session import job_dir
 from tickertone.sinks import results as sinks
 from tickertone.sources import news_pages as pages_ops, news_service, tables, watchlists
