@@ -34,7 +34,7 @@ def _selected(spark):
 def test_one_stored_reply_per_prompt(spark):
     prompts = render_prompts(_selected(spark))
     store = os.path.join(tempfile.mkdtemp(prefix="replies-"), "store")
-    store_replies(score_articles(prompts, make_scorer(), "m", concurrency=2), store)
+    store_replies(score_articles(prompts, make_scorer(), "m", concurrency=2, calls_per_task=3), store)
     stored = spark.read.schema(MODEL_REPLIES).parquet(store)
     first = sorted(r.response or "" for r in stored.collect())
     # Reading the store again never calls the model again: the replies are fixed.

@@ -64,24 +64,28 @@ def render_prompts(selected: DataFrame, template: str = DEFAULT_TEMPLATE, keys:
     return selected.select(*keys, "ticker", "article_id", render_prompt(template, values).alias("prompt"))
 
 
-def _call_partition(scorer: Scorer, model: str, attempt: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _call_partition(
+    scorer: Scorer, model: str, attempt: int, calls_per_task: int
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     columns = ["ticker", "article_id", "model", "requested_ts", "attempt", "http_status", "response", "error", "latency_ms"]
 
+    def call(row: dict) -> list:
+        started = time.monotonic()
+        requested = pd.Timestamp.now(tz="UTC")
+        try:
+            status, response, error = scorer(row)
+        except Exception as exc:  # a failed call stays in its row
+            status, response, error = None, None, type(exc).__name__
+        return [row["ticker"], row["article_id"], model, requested, attempt, status, response, error,
+                int((time.monotonic() - started) * 1000)]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for row in batch.to_dict("records"):
-                started = time.monotonic()
-                requested = pd.Timestamp.now(tz="UTC")
-                try:
-                    status, response, error = scorer(row)
-                except Exception as exc:  # a failed call stays in its row
-                    status, response, error = None, None, type(exc).__name__
-                out.append(
-                    [row["ticker"], row["article_id"], model, requested, attempt, status, response, error,
-                     int((time.monotonic() - started) * 1000)]
-                )
-            yield pd.DataFrame(out, columns=columns)
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, calls_per_task)) as pool:
+            for batch in batches:
+                out = list(pool.map(call, batch.to_dict("records")))
+                yield pd.DataFrame(out, columns=columns)
 
     return run
 
@@ -92,9 +96,12 @@ def score_articles(
     model: str,
     concurrency: int = DEFAULT_CONCURRENCY,
     attempt: int = 1,
+    calls_per_task: int = 1,
 ) -> DataFrame:
     """Call the model once per prompt row; one reply row per prompt.
 
+    At most ``concurrency`` tasks run, each with up to ``calls_per_task``
+    calls in flight, so concurrent calls never exceed their product.
     Columns follow the reply store: reply_id, ticker, article_id, model,
     requested_ts, attempt, http_status, response, error, latency_ms.  The
     result is lazy: write it with ``store_replies`` before using it.
@@ -103,7 +110,7 @@ def score_articles(
         "ticker string, article_id string, model string, requested_ts timestamp, attempt int, "
         "http_status int, response string, error string, latency_ms int"
     )
-    called = prompts.repartition(concurrency).mapInPandas(_call_partition(scorer, model, attempt), schema)
+    called = prompts.repartition(concurrency).mapInPandas(_call_partition(scorer, model, attempt, calls_per_task), schema)
     reply_id = F.xxhash64("ticker", "article_id", "model", "attempt", "requested_ts")
     return called.select(reply_id.alias("reply_id"), *[f.name for f in MODEL_REPLIES.fields if f.name != "reply_id"])
 
@@ -139,6 +146,7 @@ def retry_failed_calls(
     model: str,
     max_attempts: int = 3,
     concurrency: int = DEFAULT_CONCURRENCY,
+    calls_per_task: int = 1,
 ) -> DataFrame:
     """Call again, in rounds, for selected articles whose chosen reply failed or is missing.
 
@@ -152,5 +160,5 @@ def retry_failed_calls(
         todo = prompts.join(pending.select("ticker", "article_id"), ["ticker", "article_id"], "left_semi")
         if todo.isEmpty():
             break
-        store_replies(score_articles(todo, scorer, model, concurrency, attempt=attempt), store_path)
+        store_replies(score_articles(todo, scorer, model, concurrency, attempt, calls_per_task), store_path)
     return resume_scoring(selected, spark.read.schema(MODEL_REPLIES).parquet(store_path))

@@ -44,9 +44,13 @@ def analyze_watchlist_live(
     model: str,
     store_dir: str,
     concurrency: int = DEFAULT_CONCURRENCY,
+    calls_per_task: int = 1,
 ) -> DataFrame:
     """Rank the watchlist ``tickers`` from freshly fetched and scored news.
 
+    Model calls run in at most ``concurrency`` tasks with ``calls_per_task``
+    calls in flight each.
+
     Returns the ranked summary (rank and the eight summary columns); results
     and summary are also saved under the run id in ``store_dir``.
     """
@@ -58,7 +62,9 @@ def analyze_watchlist_live(
     articles = drop_incomplete(ingest_news_pages(pages))
     replies_path = os.path.join(run_dir, "replies")
     prompts = render_prompts(articles.dropDuplicates(["ticker", "article_id"]))
-    score_articles(prompts, scorer, model, concurrency).write.mode("overwrite").parquet(replies_path)
+    score_articles(prompts, scorer, model, concurrency, calls_per_task=calls_per_task).write.mode(
+        "overwrite"
+    ).parquet(replies_path)
     verdicts = chosen_verdicts(spark.read.schema(MODEL_REPLIES).parquet(replies_path))
     attached = attach_article(articles, verdicts)
     results = ticker_results(
