@@ -121,3 +121,22 @@ def test_page_ingest_survives_restart(spark, odd_dir):
     assert _rows(got, ["page_id", "position"]) == _rows(ingest_news_pages(pages).select(*got.columns), ["page_id", "position"])
     quarantined = queries.read_page_quarantine(spark, out)
     assert _rows(quarantined, ["page_id"]) == _rows(page_quarantine(pages), ["page_id"])
+
+
+def test_news_volume_across_batches_and_restart(spark, odd_dir):
+    from test_reference_sql import SQL, _duck, _rows as sql_rows
+
+    work = tempfile.mkdtemp(prefix="stream-volume-")
+    feed = tables.feed_articles(spark, odd_dir)
+    parts = _land_in_parts(feed, "received_ts", 3, os.path.join(work, "parts"))
+    landing, out, ckpt = (os.path.join(work, x) for x in ("landing", "out", "ckpt"))
+    _move_into(parts[:2], landing)
+    for q in queries.start_news_volume(stream_source(spark, landing, FEED_ARTICLES, max_files_per_trigger=1), out, ckpt):
+        q.awaitTermination()
+    _move_into(parts[2:], landing)
+    for q in queries.start_news_volume(stream_source(spark, landing, FEED_ARTICLES), out, ckpt):
+        q.awaitTermination()
+    got = queries.read_news_volume(spark, out)
+    columns, want = _duck(odd_dir, SQL["stream_news_volume"])
+    assert got.columns == list(columns)
+    assert sql_rows(got.collect()) == sql_rows(want)
