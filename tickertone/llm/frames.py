@@ -38,7 +38,7 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -52,6 +52,13 @@ def same(left: DataFrame, right: DataFrame, pairs: dict[str, str]) -> Column:
     return reduce(lambda a, b: a & b, [left[a].eqNullSafe(right[b]) for a, b in pairs.items()])
 
 
+def without(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose id is in the column ``id`` of ``dropped``; texts stay where they are."""
+    dropped = small(stored(dropped.select(F.col("id").alias("dropped_id")).distinct()))
+    rows = packed(docs, id=F.col(id_col))
+    return unpacked(rows.join(dropped, same(rows, dropped, {"id": "dropped_id"}), "left_anti"), docs.columns)
+
+
 def words_in(text: Column) -> Column:
     """Number of words; null counts 0."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

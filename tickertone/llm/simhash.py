@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.components import connected_components
-from tickertone.llm.frames import packed, small, stored, unpacked
+from tickertone.llm.frames import stored, without
 
 BITS = 64
 SHINGLE_WORDS = 3
@@ -137,6 +137,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows that repeat the smallest id of their group all stay.
     """
     found = near_duplicates(docs, id_col, text_col, **options)
-    dropped = small(stored(found.where("id <> component_id").select("id").distinct()))
-    rows = packed(docs, id=F.col(id_col))
-    return unpacked(rows.join(dropped, "id", "left_anti"), docs.columns)
+    return without(docs, id_col, found.where("id <> component_id"))
