@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.llm import exact_dedup, language, mixing, packing, sharding, simhash, toxicity, vector_dedup
+from tickertone.llm import backoff_lm, exact_dedup, language, mixing, packing, sharding, simhash, toxicity, vector_dedup
 from tickertone.sources.tables import table_path
 
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
@@ -91,3 +91,9 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every document piece in the packed sequences, with a checksum of its tokens."""
     docs = read(spark, base_dir, "documents")
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.tiktoken"), ids_crc32=F.crc32("ids"))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every document under a language model; a seventh of the documents is held out."""
+    scored = backoff_lm.score_texts(read(spark, base_dir, "documents"), fold("doc_id", 7) != 2)
+    return scored.select(F.col("id").alias("doc_id"), (fold("id", 7) == 2).alias("held_out"), *scored.columns[1:])

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 6 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows whose texts stay within ``SLICE_BYTES``; null texts become empty."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of rows whose texts stay within ``size`` bytes; null texts become empty."""
     for batch in batches:
         place = batch.schema.get_field_index(column)
         texts = pc.fill_null(batch.column(place), "")
@@ -22,7 +22,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         start = 0
         while start < len(reached):
             before = reached[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(reached, before + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(reached, before + size, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 
