@@ -156,7 +156,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     case) and one end.  All pairs of neighbouring tokens, counted or to be
     scored, are dealt by their first word into parts, so that a part holds all
     that follows a word; there they are counted, Good-Turing discounted, given
-    exactly normalised backoff weights, and scored.  Texts add up their parts.
+    exactly normalised backoff weights, and scored.  Texts add up their parts, a
+    slice of many texts at a time.
 
     Returns ``id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (add-one smoothed single tokens) and
@@ -186,36 +187,48 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             part = ((spread ^ (spread >> np.uint64(29))) % np.uint64(parts)).astype(np.int32)
             order = np.lexsort((context, part))
             bounds = np.searchsorted(part[order], np.arange(parts + 1))
-            ids = compress(texts["id"].fill_null(0).to_numpy().tobytes()), compress(texts["train"].to_numpy(zero_copy_only=False).astype(np.int8).tobytes())
+            train = compress(texts["train"].to_numpy(zero_copy_only=False).astype(np.int8).tobytes())
             found = []
             for p in np.flatnonzero(np.diff(bounds)).tolist():
                 mine = order[bounds[p] : bounds[p + 1]]
-                found.append((p, row, *ids, *(compress(column[mine].tobytes()) for column in (doc, context, token))))
+                ids = b"" if found else texts["id"].fill_null(0).to_numpy().tobytes()  # once per slice
+                found.append((p, row, compress(ids), train, *(compress(column[mine].tobytes()) for column in (doc, context, token))))
             row += len(texts)
             kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
             yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*found), kinds)], ["part", "row", "ids", "train", "doc", "context", "token"])
 
     def score(group: pd.DataFrame) -> pd.DataFrame:
-        from zstandard import decompress
+        from zstandard import compress, decompress
 
         def column(name: str, kind: type) -> list[np.ndarray]:
             return [np.frombuffer(decompress(data), kind) for data in group[name]]
 
-        docs, ids, train = column("doc", np.int32), column("ids", np.int64), column("train", np.int8)
-        first = np.cumsum([0, *map(len, ids)])
+        docs, train = column("doc", np.int32), column("train", np.int8)
+        first = np.cumsum([0, *map(len, train)])
         doc = np.concatenate([d + at for d, at in zip(docs, first)])
-        ids, times = np.concatenate(ids), np.concatenate(train)[doc]
-        rows = np.concatenate([np.arange(b - a) + row for a, b, row in zip(first, first[1:], group["row"])])
         context, token = np.concatenate(column("context", np.int64)), np.concatenate(column("token", np.int64))
-        logs, counts = score_successors(context, token, times, Unigrams(*shared.value))
+        logs, counts = score_successors(context, token, np.concatenate(train)[doc], Unigrams(*shared.value))
         word = context != START
-        sums = [np.bincount(doc, x, len(ids)) for x in (np.ones(len(doc)), word & (counts > 0), np.where(word, np.log10(counts + 1.0), 0.0), logs)]
-        present = np.flatnonzero(sums[0])
-        return pd.DataFrame({"row": rows[present], "id": ids[present], **{k: s[present] for k, s in zip(("n", "known", "base", "score"), sums)}})
+        values = np.ones(len(doc)), word & (counts > 0), np.where(word, np.log10(counts + 1.0), 0.0), logs
+        sums = np.stack([np.bincount(doc, x, first[-1]) for x in values], axis=1)
+        packed = []
+        for a, b in zip(first, first[1:]):
+            present = np.flatnonzero(sums[a:b, 0]).astype(np.int32)
+            packed.append((compress(present.tobytes()), compress(sums[a:b][present].tobytes())))
+        return pd.DataFrame({"row": group["row"], "ids": group["ids"], "doc": [p[0] for p in packed], "sums": [p[1] for p in packed]})
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        from zstandard import decompress
+
+        ids = np.frombuffer(b"".join(map(decompress, group["ids"])), np.int64)
+        total = np.zeros((len(ids), 4))
+        for doc, sums in zip(group["doc"], group["sums"]):
+            total[np.frombuffer(decompress(doc), np.int32)] += np.frombuffer(decompress(sums)).reshape(-1, 4)
+        return pd.DataFrame({"id": ids, **dict(zip(("n", "known", "base", "score"), total.T))})
 
     dealt = rows.mapInArrow(deal, "part int, row long, ids binary, train binary, doc binary, context binary, token binary")
-    scored = dealt.groupBy("part").applyInPandas(score, "row long, id long, n double, known double, base double, score double")
-    sums = scored.groupBy("row", "id").agg(*[F.sum(name).alias(name) for name in ("n", "known", "base", "score")])
+    scored = dealt.groupBy("part").applyInPandas(score, "row long, ids binary, doc binary, sums binary")
+    sums = scored.groupBy("row").applyInPandas(add, "id long, n double, known double, base double, score double")
     end_known, end_base = int(known.texts > 0), float(np.log10(known.texts + 1))
     return sums.select(
         "id", F.col("n").cast("long").alias("n_tokens"), (F.col("known") + end_known).cast("long").alias("n_known"),
