@@ -91,7 +91,8 @@ def count_words(training: DataFrame) -> Unigrams:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, size=LM_SLICE):
             words, codes, _ = hashed_words(part["text"])
-            found = [np.append(words, END), np.append(np.bincount(codes, minlength=len(words)), len(part))]
+            counts = np.bincount(codes, minlength=len(words))
+            found = [np.append(words[counts > 0], END), np.append(counts[counts > 0], len(part))]
             yield pa.record_batch([pa.array(column) for column in found], ["word", "n"])
 
     table = stored(training.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
