@@ -108,7 +108,7 @@ def count_words(training: DataFrame) -> Unigrams:
     other = (1 - chances.sum()) / (types - len(words) + BLOCKS)
     sizes = {row["block"]: row["types"] for row in table.groupBy(F.col("word").bitwiseAND(F.lit(BLOCKS - 1)).alias("block")).agg(F.count("*").alias("types")).collect()}
     own = np.bincount(block_of(words), minlength=BLOCKS)
-    blocks = np.bincount(block_of(words), chances, BLOCKS)
+    blocks = np.bincount(block_of(words), chances, BLOCKS).astype(float)  # integers when nothing was counted
     blocks += other * (np.array([sizes.get(b, 0) for b in range(BLOCKS)]) - own + 1)
     texts = int(top["n"][top["word"] == END].sum()) if len(top) else 0
     return Unigrams(tokens, types, texts, words, counts, chances, other, blocks)
