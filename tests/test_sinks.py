@@ -25,3 +25,17 @@ def test_requested_runs_restart_skips_written_runs(spark, small_dir):
     assert first == again
     # The second start found every run written and recorded nothing new.
     assert spark.read.parquet(os.path.join(out, "completed_runs")).count() == completed
+
+
+def test_an_empty_run_replaces_the_saved_one(spark, small_dir):
+    out = os.path.join(tempfile.mkdtemp(prefix="empty-"), "runs")
+    assert jobs.analyze_watchlist(spark, small_dir, out_dir=out).count() > 0
+    assert jobs.analyze_watchlist(spark, small_dir, list_name="no_such_list", out_dir=out).count() == 0
+    assert read_results_json(spark, out).count() == 0
+
+
+def test_lists_and_single_tickers_are_saved_apart(spark, small_dir):
+    size = jobs.analyze_watchlist(spark, small_dir).count()
+    assert jobs.analyze_watchlist(spark, small_dir, list_name="no_such_list").count() == 0
+    jobs.analyze_ticker(spark, small_dir, ticker="ZZZZ").collect()
+    assert jobs.write_ticker_json(spark, small_dir).count() == size

@@ -11,6 +11,7 @@ parameters default to the standard daily report.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,11 @@ def _chosen(spark, base_dir) -> DataFrame:
     return reply_ops.chosen_verdicts(tables.model_replies(spark, base_dir))
 
 
+def _list_dir(spark, name, list_name, base_dir) -> str:
+    """A folder for one watchlist's saved runs, so lists analyzed at the same time stay apart."""
+    return job_dir(spark, f"{name}/{quote(str(list_name), safe='')}", base_dir)
+
+
 # ---------------------------------------------------------------- whole runs
 
 
@@ -83,7 +89,7 @@ def analyze_watchlist(
     read, instead of deduplicating every raw delivery.
     """
     run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)
-    out_dir = out_dir or job_dir(spark, "watchlist_runs", base_dir)
+    out_dir = out_dir or _list_dir(spark, "watchlist_runs", list_name, base_dir)
     return sinks.save_run(run.results, out_dir, p.run_id)
 
 
@@ -108,7 +114,7 @@ def analyze_ticker(
         tables.model_replies(spark, base_dir),
         ticker,
         p,
-        out_dir=out_dir or job_dir(spark, "ticker_runs", base_dir),
+        out_dir=out_dir or job_dir(spark, "single_ticker_runs", base_dir),
         current=current,
     )
 
@@ -489,7 +495,7 @@ def write_results_json(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_
                        lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None) -> DataFrame:
     """Save every ticker result as JSON under the run id; returns the records read back."""
     run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
-    out_dir = out_dir or job_dir(spark, "watchlist_runs", base_dir)
+    out_dir = out_dir or _list_dir(spark, "watchlist_runs", list_name, base_dir)
     sinks.write_results_json(run.results, out_dir, p.run_id)
     return sinks.read_results_json(spark, out_dir, p.run_id)
 
@@ -498,7 +504,7 @@ def write_summary_csv(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_O
                       lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None) -> DataFrame:
     """Save the ranked summary as CSV under the run id; returns the file read back."""
     run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
-    out_dir = out_dir or job_dir(spark, "watchlist_runs", base_dir)
+    out_dir = out_dir or _list_dir(spark, "watchlist_runs", list_name, base_dir)
     sinks.write_summary_csv(run.ranked, out_dir, p.run_id)
     return sinks.read_summary_csv(spark, out_dir, p.run_id)
 
@@ -507,7 +513,7 @@ def write_ticker_json(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_O
                       lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None) -> DataFrame:
     """Save each ticker's result as its own JSON record; returns the records read back."""
     run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
-    out_dir = out_dir or job_dir(spark, "ticker_runs", base_dir)
+    out_dir = out_dir or _list_dir(spark, "ticker_runs", list_name, base_dir)
     sinks.write_ticker_json(run.results, out_dir, p.run_id)
     return sinks.read_ticker_json(spark, out_dir, p.run_id)
 
@@ -515,7 +521,7 @@ def write_ticker_json(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_O
 def saved_result_articles(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
                           lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None) -> DataFrame:
     """Saved ticker results read back with the declared schema, one row per scored article."""
-    out_dir = out_dir or job_dir(spark, "watchlist_runs", base_dir)
+    out_dir = out_dir or _list_dir(spark, "watchlist_runs", list_name, base_dir)
     saved = write_results_json(spark, base_dir, list_name, as_of, lookback_days, news_limit, out_dir)
     return sinks.saved_result_articles(saved)
 

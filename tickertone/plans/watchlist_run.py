@@ -129,5 +129,6 @@ def analyze_ticker(
     if out_dir is not None:
         from tickertone.sinks.results import write_ticker_json
 
-        write_ticker_json(results, out_dir, params.run_id)
+        # Saved as one of many: other tickers of the same run id stay.
+        write_ticker_json(results.withColumn("run_id", F.lit(str(params.run_id))), out_dir)
     return results

@@ -6,8 +6,9 @@ Layout under an output directory:
     summary/run_id=<id>/part-*.csv             ranked summary with a header
     tickers/run_id=<id>/symbol=<T>/part-*.json one ticker's result
 
-Each run id is its own partition directory, written with dynamic partition
-overwrite, so saving a run again replaces that run and nothing else.  Null
+Each run id is its own partition directory.  Saving one run replaces its whole
+directory, also when the run has no rows; saving a batch of runs replaces the
+directories of the runs in it, and nothing else.  Null
 fields are left out of JSON records and non-ASCII text is written as is.
 """
 
@@ -25,15 +26,16 @@ RESULT_FIELDS = [f.name for f in TICKER_RESULT.fields]
 SUMMARY_FIELDS = [f.name for f in SUMMARY.fields]
 
 
-def _write(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", True)
-        .option("encoding", "UTF-8")
-        .partitionBy(*partition_cols)
-        .json(path)
-    )
+def _write(df: DataFrame, out_dir: str, kind: str, run_id: str | None, partition_cols: tuple[str, ...] = ()) -> None:
+    """Write JSON records of one run (``run_id`` given) or of those in the ``run_id`` column."""
+    path = os.path.join(out_dir, kind)
+    if run_id is not None:
+        df, path, mode = df.drop("run_id"), os.path.join(path, f"run_id={run_id}"), "static"
+    else:
+        partition_cols, mode = ("run_id", *partition_cols), "dynamic"
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer = writer.option("ignoreNullFields", True).option("encoding", "UTF-8")
+    (writer.partitionBy(*partition_cols) if partition_cols else writer).json(path)
 
 
 def write_results_json(results: DataFrame, out_dir: str, run_id: str | None = None) -> None:
@@ -43,7 +45,7 @@ def write_results_json(results: DataFrame, out_dir: str, run_id: str | None = No
     """
     if run_id is not None:
         results = results.withColumn("run_id", F.lit(str(run_id)))
-    _write(results.select(*RESULT_FIELDS, "run_id"), os.path.join(out_dir, "results"), ["run_id"])
+    _write(results.select(*RESULT_FIELDS, "run_id"), out_dir, "results", run_id)
 
 
 def write_ticker_json(results: DataFrame, out_dir: str, run_id: str | None = None) -> None:
@@ -51,23 +53,19 @@ def write_ticker_json(results: DataFrame, out_dir: str, run_id: str | None = Non
     if run_id is not None:
         results = results.withColumn("run_id", F.lit(str(run_id)))
     keyed = results.select(*RESULT_FIELDS, "run_id", F.coalesce("ticker", F.lit("UNKNOWN")).alias("symbol"))
-    _write(keyed, os.path.join(out_dir, "tickers"), ["run_id", "symbol"])
+    _write(keyed, out_dir, "tickers", run_id, ("symbol",))
 
 
 def write_summary_csv(ranked: DataFrame, out_dir: str, run_id: str | None = None) -> None:
     """Write ranked summaries as CSV with a header, rows in rank order, under their run id."""
+    path = os.path.join(out_dir, "summary")
     if run_id is not None:
-        ranked = ranked.withColumn("run_id", F.lit(str(run_id)))
-    (
-        ranked.repartition("run_id")
-        .sortWithinPartitions("run_id", "rank")
-        .select(*SUMMARY_FIELDS, "run_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .partitionBy("run_id")
-        .csv(os.path.join(out_dir, "summary"))
-    )
+        one = ranked.repartition(1).sortWithinPartitions("rank").select(*SUMMARY_FIELDS)
+        one.write.mode("overwrite").option("header", True).csv(os.path.join(path, f"run_id={run_id}"))
+        return
+    by_run = ranked.repartition("run_id").sortWithinPartitions("run_id", "rank").select(*SUMMARY_FIELDS, "run_id")
+    writer = by_run.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
+    writer.partitionBy("run_id").csv(path)
 
 
 _RUN_ID = T.StructField("run_id", T.StringType())
@@ -133,9 +131,9 @@ def save_run(results: DataFrame, out_dir: str, run_id: str | None = None, comple
         results = results.withColumn("run_id", F.lit(str(run_id)))
     results = results.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_results_json(results, out_dir)
+        write_results_json(results, out_dir, run_id)
         ranked = with_rank(summary_table(results, keys=("run_id",)), keys=("run_id",))
-        write_summary_csv(ranked, out_dir)
+        write_summary_csv(ranked, out_dir, run_id)
         if completed_path is not None:
             results.select("run_id").distinct().write.mode("append").parquet(completed_path)
     finally:
