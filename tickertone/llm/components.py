@@ -27,11 +27,18 @@ def _attach_to_smallest(links: DataFrame, keep_larger_only: bool) -> DataFrame:
     return moved.where("a <> b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node either points at one smaller id or is only pointed at."""
+    ends = F.array(*[F.struct(F.col(end).alias("node"), F.lit(out).alias("out")) for end, out in (("a", 1), ("b", 0))])
+    nodes = edges.select(F.inline(ends)).groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    return nodes.where("out > 1 or (out = 1 and least = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every linked node to the smallest id of its component.
 
     ``links`` has long columns ``a`` and ``b``, in any direction and with any
-    repeats.  Alternates two steps until nothing moves: larger neighbours of
+    repeats.  Alternates two steps until only stars are left: larger neighbours of
     each node are attached to its smallest neighbour, then smaller neighbours
     are.  Every step is a grouped minimum and a join, so hubs are
     pre-aggregated, and the number of rounds grows with the logarithm of the
@@ -39,12 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     itself the smallest of its component; an input without links gives no rows.
     """
     edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state or now[0] == 0:
-            break
-        state = now
+    while not _settled(edges):
         both = edges.union(edges.select("b", "a"))
         stars = _attach_to_smallest(both, keep_larger_only=True)
         ordered = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
