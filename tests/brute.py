@@ -104,20 +104,12 @@ def strict_loads(text):
     return json.loads(text, object_pairs_hook=_no_dupes, parse_constant=_no_constants)
 
 
-def strip_fences(text):
-    if "```json" in text:
-        return text.split("```json", 1)[1].split("```")[0].strip()
-    if "```" in text:
-        return text.split("```")[1].strip()
-    return text
-
-
 def is_number(v):
     return isinstance(v, (int, float)) and not isinstance(v, bool)
 
 
-def verdict(response, error=None):
-    """(status, sentiment, score, confidence, reason) of one stored reply."""
+def verdict(response, text):
+    """(status, sentiment, score, confidence, reason) of one stored reply; ``text`` is its text without fences."""
     try:
         env = strict_loads(response) if response is not None else None
     except ValueError:
@@ -133,11 +125,8 @@ def verdict(response, error=None):
     )
     if not ok:
         return ("call_failed",) + FALLBACK
-    text = env["data"]["outputs"][0]
-    if not isinstance(text, str):
-        text = json.dumps(text)
     try:
-        v = strict_loads(strip_fences(text).strip())
+        v = strict_loads(text.strip())
     except ValueError:
         return ("bad_json",) + FALLBACK
     if not isinstance(v, dict):
@@ -152,7 +141,7 @@ def verdict(response, error=None):
 
 def chosen(replies: pd.DataFrame) -> dict:
     r = replies.sort_values(["requested_ts", "reply_id"]).groupby(["ticker", "article_id"]).tail(1)
-    return {(x.ticker, x.article_id): verdict(x.response, x.error) for x in r.itertuples()}
+    return {(x.ticker, x.article_id): verdict(x.response, x.verdict_text) for x in r.itertuples()}
 
 
 def py_round(x, n):

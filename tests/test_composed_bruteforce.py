@@ -10,7 +10,10 @@ from tickertone import jobs
 
 
 def _pd(spark, folder, name):
-    return spark.read.parquet(f"{folder}/{name}.parquet").toPandas()
+    rows = spark.read.parquet(f"{folder}/{name}.parquet").toPandas()
+    if name == "model_replies":  # the fence rules have their own cases in test_rules.py
+        rows = rows.merge(jobs.strip_fences(spark, folder).toPandas().drop_duplicates("reply_id"), "left", "reply_id")
+    return rows
 
 
 @pytest.fixture(params=["small_dir", "odd_dir"])
@@ -72,7 +75,7 @@ def test_unwrap_news_counts(spark, folder):
 
 def test_failure_report_totals(spark, folder):
     replies = _pd(spark, folder, "model_replies")
-    statuses = [brute.verdict(r.response, r.error)[0] for r in replies.itertuples()]
+    statuses = [brute.verdict(r.response, r.verdict_text)[0] for r in replies.itertuples()]
     rows = jobs.failure_report(spark, folder).collect()
     assert sum(r.calls for r in rows) == len(replies)
     for s in ("ok", "call_failed", "bad_json", "bad_field"):
@@ -211,7 +214,7 @@ def test_reply_side_reports(spark, folder):
     # label_score_conflicts and reply_disagreement over readable replies
     ok = []
     for r in replies.itertuples():
-        v = brute.verdict(r.response, r.error)
+        v = brute.verdict(r.response, r.verdict_text)
         if v[0] == "ok":
             ok.append((r.reply_id, r.ticker, r.article_id, v[1], v[2]))
     want = {(rid, t, a, s, sc, _label(sc)) for rid, t, a, s, sc in ok if s != _label(sc)}

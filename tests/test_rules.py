@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickertone.functions.jsontext import strict_json, strip_fences
-from tickertone.functions.numbers import fixed1, round2
+from tickertone.functions.numbers import fixed1, round2, shortest_number
 from tickertone.functions.text import clean_symbol
 from tickertone.functions.timeparse import parse_published
 from tickertone.operators import aggregate
 from tickertone.operators.replies import parse_replies, parse_verdicts
+from tickertone.sources import news_pages
+from tickertone.streaming.queries import ticker_sums
 
 
 def _envelope(text, code=200):
@@ -87,6 +89,9 @@ def test_verdict_fields_without_defaults(spark):
         ("a ```x``` b ```json {\"s\":1} ``` c", '{"s":1}'),
         ("```json\n{\"s\": 1}", '{"s": 1}'),
         ("only ``` one", "one"),
+        ("````{}````", "`{}"),
+        ("``````", ""),
+        ("```json````{}", ""),
     ],
 )
 def test_strip_fences(spark, text, want):
@@ -113,6 +118,8 @@ def test_rounding_matches_python(spark):
         ("", False),
         (None, False),
         ("2026-01-05 00:17:48", False),
+        ("2026-01-05\n", False),
+        ("2026-01-05T00:17:48Z\n", False),
         ("2026-01-05T00:17:48+01:00", False),
     ],
 )
@@ -121,6 +128,39 @@ def test_published_times(spark, text, ok):
     assert (got is not None) == ok
 
 
+def test_shortest_numbers(spark):
+    cases = {75.0: "75", 72.5: "72.5", 0.0005: "0.0005", 12345678.5: "12345678.5", -0.0: "0", -3.25: "-3.25", 1e20: "1" + "0" * 20}
+    rows = spark.createDataFrame([(v,) for v in cases], "x double").select("x", shortest_number(F.col("x")).alias("s")).collect()
+    assert {r.x: r.s for r in rows} == cases
+
+
+def test_odd_page_elements_cost_no_other_article(spark):
+    # Page bodies made up for the test.
+    bodies = [
+        '{"status": "OK", "results": [1, {"id": "b", "publisher": {"name": "P"}}, null, {"id": "c", "publisher": 5}]}',
+        '{"status": "OK", "results": {"id": "x"}}',
+        '{"results": []}',
+        '{"results": [',
+    ]
+    pages = spark.createDataFrame(
+        [(i, "T", 200, body) for i, body in enumerate(bodies)], "page_id long, ticker string, http_status int, body string"
+    )
+    rows = news_pages.unwrap_news(pages).orderBy("page_id", "position").collect()
+    assert [(r.page_id, r.position, r.article_id, r.publisher_name) for r in rows] == [
+        (0, 1, None, None), (0, 2, "b", "P"), (0, 3, None, None), (0, 4, "c", None),
+    ]
+    outcomes = {r.page_id: (r.outcome, r.n_results) for r in news_pages.page_outcomes(pages).collect()}
+    assert outcomes == {0: ("ok", 4), 1: ("no_results", 0), 2: ("no_results", 0), 3: ("bad_body", None)}
+
+
+def test_running_sums_keep_small_and_large_numbers(spark):
+    rows = [("A", 1, "ok", 59.99996, 50.0), ("B", 1, "ok", 70.0, 0.00001), ("C", 1, "ok", 1e30, 50.0), ("C", -1, "ok", 1e30, 50.0), ("C", 1, "ok", 40.0, 50.0)]
+    sums = {r.ticker: r for r in ticker_sums(spark.createDataFrame(rows, "ticker string, sign int, status string, score double, confidence double")).collect()}
+    assert float(sums["A"].sum_sw) / float(sums["A"].sum_w) == 59.99996
+    assert float(sums["B"].sum_sw) / float(sums["B"].sum_w) == 70.0
+    assert (float(sums["C"].sum_sw), sums["C"].rest, sums["C"].articles) == (2000.0, 0, 1)
+
+
 def test_clean_symbol(spark):
     rows = [(" aapl\n",), ("Brk.b",), ("",), ("  ",), (None,)]
     got = [r[0] for r in spark.createDataFrame(rows, "t string").select(clean_symbol(F.col("t"))).collect()]
@@ -174,6 +214,10 @@ def test_golden_saved_run(spark):
         ([("x", 40, 49)], 40.0, "bearish", 49.0),
         ([("x", 60, 100)] * 3 + [("x", 59, 1)], 60.0, "neutral", 75.25),
         ([("x", 150, 100)], 150.0, "bullish", 100.0),
+        ([("x", 59.99996, 50)], 60.0, "neutral", 50.0),
+        ([("x", 70, 0.00001)], 70.0, "bullish", 0.00001),
+        ([("x", 1e30, 50), ("x", 0, 50)], 5e29, "bullish", 50.0),
+        ([("x", 1e-12, 1e9)], 0.0, "bearish", 1e9),
     ],
 )
 def test_aggregation_edges(spark, rows, score, label, conf):

@@ -102,15 +102,10 @@ def strip_fences(text: Column) -> Column:
 
 
 def _strip_fences(text: Column) -> Column:
-    json_fenced = strip_ws(_after_marker(text, "```json"))
-    plain_fenced = strip_ws(F.substring_index(F.substring_index(text, "```", 2), "```", -1))
+    # Markers are taken from the left and never overlap, so four backticks are one marker and a backtick.
+    after_json = F.get(F.split(text, "```json", 2), F.lit(1))
     return (
-        F.when(text.contains("```json"), json_fenced)
-        .when(text.contains("```"), plain_fenced)
+        F.when(text.contains("```json"), strip_ws(F.get(F.split(after_json, "```", 2), F.lit(0))))
+        .when(text.contains("```"), strip_ws(F.get(F.split(text, "```", 3), F.lit(1))))
         .otherwise(text)
     )
-
-
-def _after_marker(text: Column, marker: str) -> Column:
-    rest = F.substring(text, F.instr(text, marker) + len(marker), 1 << 30)
-    return F.substring_index(rest, "```", 1)

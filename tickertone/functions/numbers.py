@@ -6,6 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_MOST_DECIMALS = 340  # more than the smallest double needs
+
+
 def round2(col: Column) -> Column:
     """Round a double to two decimals, half to even on its exact binary value.
 
@@ -22,6 +25,5 @@ def fixed1(col: Column) -> Column:
 
 
 def shortest_number(col: Column) -> Column:
-    """Shortest decimal text of a number: whole values without a fraction."""
-    whole = (col == F.floor(col)) & (F.abs(col) < F.lit(1e15))
-    return F.when(whole, col.cast("long").cast("string")).otherwise(col.cast("string"))
+    """Shortest decimal text of a number, never with an exponent; whole values without a fraction."""
+    return F.when(col == 0, F.lit("0")).otherwise(F.call_function("format_number", col, F.lit("0." + "#" * _MOST_DECIMALS)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Accepted publication-time layouts: a bare date, or a date and time with an
 # optional fraction of a second, ending in 'Z' or '+00:00'.
-PUBLISHED_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00))?$"
+PUBLISHED_PATTERN = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|\+00:00))?\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000

@@ -2,8 +2,10 @@
 
 Weight w = confidence when positive, else 50 (the same ratios as
 confidence/100 or one half, scaled so the sums stay exact).  The score is
-sum(score*w)/sum(w), summed in decimals so neither row order nor partitioning
-changes the result; values that do not fit the decimal fall back to doubles.
+sum(score*w)/sum(w).  Numbers that a decimal holds exactly are summed as
+decimals, so neither row order nor partitioning changes the result; the rest
+(magnitudes of a million or more, or over eight decimals) are summed as doubles
+beside them, and no digit of any number is cut.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ NO_NEWS_MESSAGE = "No news found"
 BULLISH_AT = 60.0  # an unrounded score at or above this is bullish
 BEARISH_AT = 40.0  # an unrounded score at or below this is bearish
 
-_EXACT = "decimal(18,4)"
+_DECIMAL = "decimal(14,8)"
 DETAIL_FIELDS = ("sentiment", "score", "confidence", "reason", "title", "source", "published_utc")
 
 
@@ -28,21 +30,41 @@ def scaled_weight(confidence: Column) -> Column:
     return F.when(confidence > 0, confidence).otherwise(F.lit(50.0))
 
 
-def weighted_mean(score: Column, confidence: Column) -> Column:
-    """Aggregate: confidence-weighted mean score, exact where the values allow."""
+def as_decimal(value: Column) -> Column:
+    """The number as a decimal, or null when that would change it."""
+    decimal = value.try_cast(_DECIMAL)
+    return F.when(decimal.cast("double") == value, decimal)
+
+
+def weighted_parts(score: Column, confidence: Column) -> dict[str, Column]:
+    """What a verdict adds to the sums of score*w and w: as decimals when both are exact, else as doubles."""
     w = scaled_weight(confidence)
-    s_dec, w_dec = score.try_cast(_EXACT), w.try_cast(_EXACT)
-    inexact = F.count_if(s_dec.isNull() | w_dec.isNull())
-    exact = F.sum(s_dec * w_dec).cast("double") / F.sum(w_dec).cast("double")
-    approx = F.sum(score * w) / F.sum(w)
-    return F.when(inexact == 0, exact).otherwise(approx)
+    s_dec, w_dec = as_decimal(score), as_decimal(w)
+    exact = s_dec.isNotNull() & w_dec.isNotNull()
+    return {
+        "sum_sw": F.when(exact, s_dec * w_dec),
+        "sum_w": F.when(exact, w_dec),
+        "sum_sw_rest": F.when(~exact, score * w),
+        "sum_w_rest": F.when(~exact, w),
+    }
+
+
+def joined_sum(exact: Column, rest: Column) -> Column:
+    """A sum of decimals and a sum of doubles, either of them possibly null, as one double."""
+    return F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))
+
+
+def weighted_mean(score: Column, confidence: Column) -> Column:
+    """Aggregate: confidence-weighted mean score."""
+    sums = {name: F.sum(part) for name, part in weighted_parts(score, confidence).items()}
+    return joined_sum(sums["sum_sw"], sums["sum_sw_rest"]) / joined_sum(sums["sum_w"], sums["sum_w_rest"])
 
 
 def exact_mean(value: Column) -> Column:
-    """Aggregate: plain mean, summed in decimals where the values allow."""
-    v_dec = value.try_cast(_EXACT)
-    inexact = F.count_if(v_dec.isNull() & value.isNotNull())
-    return F.when(inexact == 0, F.sum(v_dec).cast("double") / F.count(value)).otherwise(F.avg(value))
+    """Aggregate: plain mean; null without values."""
+    exact = as_decimal(value)
+    total = joined_sum(F.sum(exact), F.sum(F.when(exact.isNull(), value)))
+    return F.when(F.count(value) > 0, total / F.greatest(F.count(value), F.lit(1)))
 
 
 def label(raw_score: Column) -> Column:

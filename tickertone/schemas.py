@@ -82,24 +82,6 @@ TABLES = {
 }
 
 # Body of a news page as the provider sends it.
-NEWS_ELEMENT = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("author", T.StringType()),
-        T.StructField("published_utc", T.StringType()),
-        T.StructField("article_url", T.StringType()),
-        T.StructField("publisher", T.StructType([T.StructField("name", T.StringType())])),
-    ]
-)
-NEWS_BODY = T.StructType(
-    [
-        T.StructField("status", T.StringType()),
-        T.StructField("results", T.ArrayType(NEWS_ELEMENT)),
-    ]
-)
-
 DETAIL = T.StructType(
     [
         T.StructField("sentiment", T.StringType()),

@@ -1,9 +1,10 @@
 """Raw pages fetched from the news provider: outcomes, articles, quarantine.
 
 A page is one request's raw reply: JSON ``{status, results[], ...}`` or an
-error page, a timeout or a body cut off mid-JSON.  Bodies are validated with
-a strict JSON parse before their results are read with the declared page
-schema, so an unreadable body is quarantined instead of passing as "no news".
+error page, a timeout or a body cut off mid-JSON.  Bodies go through one strict
+JSON parse, so an unreadable body is quarantined instead of passing as "no
+news", and each element of the results is read by itself, so an odd one costs
+its page no other article.
 """
 
 from __future__ import annotations
@@ -13,20 +14,32 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.jsontext import is_json_object, strict_json
 from tickertone.operators.sizing import spread_for_cpu
-from tickertone.schemas import NEWS_BODY
 
 UNKNOWN = "Unknown"
 
+# Path of every article field inside an element, and its column.
+ELEMENT_FIELDS = {
+    "id": "article_id",
+    "title": "title",
+    "description": "description",
+    "author": "author",
+    "published_utc": "published_utc",
+    "article_url": "article_url",
+    "publisher.name": "publisher_name",
+}
+
 
 def with_body(pages: DataFrame) -> DataFrame:
-    """Add _readable (body is one JSON object) and _page (body read with the page schema)."""
+    """Add _readable (body is one JSON object), _status and _results (null unless an array)."""
     staged = spread_for_cpu(pages).withColumn("_parsed", strict_json(F.col("body")))
     staged = staged.withColumn(
         "_readable", F.coalesce(is_json_object(F.col("body"), F.col("_parsed")), F.lit(False))
     )
-    return staged.drop("_parsed").withColumn(
-        "_page", F.when(F.col("_readable"), F.from_json(F.col("body"), NEWS_BODY))
-    )
+    page = F.when(F.col("_readable"), F.col("_parsed"))
+    return staged.withColumns({
+        "_status": F.try_variant_get(page, "$.status", "string"),
+        "_results": F.try_variant_get(page, "$.results", "array<variant>"),
+    }).drop("_parsed")
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
@@ -38,14 +51,13 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     first three.  Columns: page_id, ticker, outcome, n_results.
     """
     staged = with_body(pages)
-    n = F.coalesce(F.size(F.col("_page.results")), F.lit(0))
-    n = F.when(n < 0, F.lit(0)).otherwise(n)
+    n = F.coalesce(F.array_size("_results"), F.lit(0))
     outcome = (
         F.when(F.col("http_status").isNull(), F.lit("timeout"))
         .when(F.col("http_status") != 200, F.lit("http_error"))
         .when(~F.col("_readable"), F.lit("bad_body"))
         .when(n == 0, F.lit("no_results"))
-        .when(~F.coalesce(F.col("_page.status") == "OK", F.lit(False)), F.lit("error_status"))
+        .when(~F.coalesce(F.col("_status") == "OK", F.lit(False)), F.lit("error_status"))
         .otherwise(F.lit("ok"))
     )
     staged = staged.withColumn("outcome", outcome)
@@ -55,14 +67,14 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
 
 def _elements(pages: DataFrame, parsed: bool = False) -> DataFrame:
     staged = pages if parsed else with_body(pages)
-    staged = staged.where(F.col("_readable") & F.col("_page.results").isNotNull())
-    return staged.select("page_id", "ticker", F.posexplode("_page.results").alias("_pos", "e"))
+    return staged.select("page_id", "ticker", F.posexplode("_results").alias("_pos", "e"))
 
 
 def unwrap_news(pages: DataFrame, parsed: bool = False) -> DataFrame:
     """Raw article elements of every readable page holding a results array.
 
-    No defaults, no cleaning; repeated elements stay.  Columns: page_id,
+    No defaults, no cleaning; repeated elements stay, and one that is not an
+    object gives a row of nulls.  Columns: page_id,
     ticker, position, article_id, title, description, author, published_utc,
     article_url, publisher_name.
     """
@@ -70,13 +82,7 @@ def unwrap_news(pages: DataFrame, parsed: bool = False) -> DataFrame:
         "page_id",
         "ticker",
         (F.col("_pos") + 1).cast("int").alias("position"),
-        F.col("e.id").alias("article_id"),
-        F.col("e.title").alias("title"),
-        F.col("e.description").alias("description"),
-        F.col("e.author").alias("author"),
-        F.col("e.published_utc").alias("published_utc"),
-        F.col("e.article_url").alias("article_url"),
-        F.col("e.publisher.name").alias("publisher_name"),
+        *[F.try_variant_get("e", f"$.{path}", "string").alias(name) for path, name in ELEMENT_FIELDS.items()],
     )
 
 

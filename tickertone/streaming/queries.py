@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.text import clean_symbol_array
 from tickertone.functions.timeparse import utc_hour_start
-from tickertone.operators.aggregate import label, weighted_mean
+from tickertone.operators.aggregate import joined_sum, label, weighted_mean, weighted_parts
 from tickertone.operators.feed import FEED_COLUMNS
 from tickertone.operators.replies import VERDICT_FIELDS, with_verdict
 from tickertone.functions.numbers import round2
@@ -145,11 +145,11 @@ def read_current_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
 _SUMS = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
-        T.StructField("sum_sw", T.DecimalType(38, 8)),
+        T.StructField("sum_sw", T.DecimalType(38, 16)),
         T.StructField("sum_w", T.DecimalType(38, 8)),
-        T.StructField("sum_sw_approx", T.DoubleType()),
-        T.StructField("sum_w_approx", T.DoubleType()),
-        T.StructField("inexact", T.LongType()),
+        T.StructField("sum_sw_rest", T.DoubleType()),
+        T.StructField("sum_w_rest", T.DoubleType()),
+        T.StructField("rest", T.LongType()),
         T.StructField("articles", T.LongType()),
         T.StructField("failed", T.LongType()),
     ]
@@ -157,16 +157,12 @@ _SUMS = T.StructType(
 
 
 def ticker_sums(changes: DataFrame) -> DataFrame:
-    """Signed per-ticker sums of verdict changes (exact decimals, double fallback)."""
-    w = F.when(F.col("confidence") > 0, F.col("confidence")).otherwise(F.lit(50.0))
-    s_dec, w_dec = F.col("score").try_cast("decimal(18,4)"), w.try_cast("decimal(18,4)")
+    """Signed per-ticker sums of verdict changes; ``rest`` counts the verdicts summed as doubles."""
     sign = F.col("sign")
+    parts = weighted_parts(F.col("score"), F.col("confidence"))
     return changes.groupBy("ticker").agg(
-        F.sum(s_dec * w_dec * sign).cast("decimal(38,8)").alias("sum_sw"),
-        F.sum(w_dec * sign).cast("decimal(38,8)").alias("sum_w"),
-        F.sum(F.col("score") * w * sign).alias("sum_sw_approx"),
-        F.sum(w * sign).alias("sum_w_approx"),
-        F.sum(F.when(s_dec.isNull() | w_dec.isNull(), sign).otherwise(0)).cast("long").alias("inexact"),
+        *[F.sum(F.when(sign > 0, part).otherwise(-part)).cast(_SUMS[name].dataType).alias(name) for name, part in parts.items()],
+        F.sum(F.when(parts["sum_w_rest"].isNotNull(), sign).otherwise(0)).cast("long").alias("rest"),
         F.sum(sign).cast("long").alias("articles"),
         F.sum(F.when(F.col("status") != "ok", sign).otherwise(0)).cast("long").alias("failed"),
     )
@@ -210,9 +206,11 @@ def start_ticker_sentiment(
 def read_ticker_sentiment(spark: SparkSession, sums_dir: str) -> DataFrame:
     """Per-ticker sentiment from the maintained sums (tickers left with no pairs drop out)."""
     sums = read_upsert_table(spark, sums_dir, ["ticker"], _SUMS).where(F.col("articles") > 0)
-    raw = F.when(
-        F.col("inexact") == 0, F.col("sum_sw").cast("double") / F.col("sum_w").cast("double")
-    ).otherwise(F.col("sum_sw_approx") / F.col("sum_w_approx"))
+    # Doubles that were added and taken back can leave a trace, so they count only while any are in the sum.
+    some = F.col("rest") > 0
+    raw = joined_sum(F.col("sum_sw"), F.when(some, F.col("sum_sw_rest"))) / joined_sum(
+        F.col("sum_w"), F.when(some, F.col("sum_w_rest"))
+    )
     return sums.select(
         "ticker", round2(raw).alias("score"), label(raw).alias("sentiment"), "articles", "failed"
     )
