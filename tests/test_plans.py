@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tickertone.operators.articles import ARTICLE_FIELDS, latest_n, select_news
+from tickertone.operators.articles import CHOICE_FIELDS, latest_n, select_news
 from tickertone.operators.feed import current_articles
 from tickertone.params import RunParams
 from tickertone.plans.watchlist_run import verdicts_for
@@ -30,8 +30,12 @@ def test_select_news_broadcasts_the_checked_watchlist(spark, small_dir):
     feed = tables.feed_articles(spark, small_dir)
     tickers = watchlist(tables.watch_entries(spark, small_dir))
     params = RunParams(as_of=dt.datetime(2026, 3, 29, 12, tzinfo=dt.timezone.utc))
-    plan = _plan(select_news(current_articles(feed, ARTICLE_FIELDS), tickers, params))
+    selected = select_news(current_articles(feed, CHOICE_FIELDS), feed, tickers, params)
+    plan = _plan(selected)
     assert "BroadcastHashJoin" in plan and "WindowGroupLimit" in plan
+    # Everything below the newest-N limit, its shuffles included, works without the articles' text.
+    below_limit = plan[plan.index("WindowGroupLimit"):]
+    assert "Exchange" in below_limit and "title" not in below_limit and "description" not in below_limit
 
 
 def test_replies_are_filtered_map_side_to_selected_pairs(spark, small_dir):

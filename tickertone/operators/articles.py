@@ -7,17 +7,20 @@ articles even when more news exists.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import clean_symbol_array, is_present
 from tickertone.functions.timeparse import parse_published
-from tickertone.operators.feed import current_articles
 from tickertone.operators.sizing import broadcast_if_bounded, checked_broadcast
 from tickertone.params import RunParams
 
 UNKNOWN = "Unknown"
 
+# What choosing articles needs; their text is fetched for the chosen ones only.
+CHOICE_FIELDS = ("received_ts", "published_utc", "tickers")
 ARTICLE_FIELDS = ("published_utc", "title", "description", "author", "article_url", "publisher", "tickers")
 
 
@@ -109,42 +112,50 @@ def latest_n(current: DataFrame, news_limit: int) -> DataFrame:
     return ranked.where(F.col("position") <= news_limit).select("ticker", "position", "article_id", "published_ts")
 
 
-def select_news(
-    current: DataFrame, tickers: DataFrame, params: RunParams, tickers_rows: int | None = None
-) -> DataFrame:
-    """Each watchlist ticker's newest articles in the lookback window.
+def with_text(chosen: DataFrame, texts: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
+    """Fetch the text of chosen articles and drop incomplete ones.
 
-    Window filter, then ticker match, then the newest-N limit per ticker, then
-    the incomplete-article drop (leaving gaps in position).  Columns: ticker,
-    article_id, position, published_ts, published_utc, title, description,
-    author, source, article_url.  ``tickers_rows``, when known, is the
-    watchlist's counted size and saves counting it again.
+    ``chosen`` has article_id, received_ts, position, published_ts and
+    ``keys``; ``texts`` is the feed or a current-articles table.  Columns:
+    *keys, article_id, position, published_ts, published_utc, title,
+    description, author, source, article_url.
     """
-    if tickers_rows is None:
-        small, _ = checked_broadcast(tickers.select("ticker"))
-    else:
-        small = broadcast_if_bounded(tickers.select("ticker"), tickers_rows)
-    windowed = in_window(_flat(current), params)
-    matched = mentions(windowed).join(small, "ticker")
-    ranked = matched.withColumn("position", F.row_number().over(newest_first("ticker")))
-    kept = drop_incomplete(ranked.where(F.col("position") <= params.news_limit))
-    return kept.select(
-        "ticker",
+    found = texts.select(
         "article_id",
-        "position",
-        "published_ts",
+        "received_ts",
         "published_utc",
         "title",
         "description",
         F.coalesce("author", F.lit(UNKNOWN)).alias("author"),
-        F.coalesce("source", F.lit(UNKNOWN)).alias("source"),
+        F.coalesce("publisher.name", F.lit(UNKNOWN)).alias("source"),
         "article_url",
+    ).join(chosen, ["article_id", "received_ts"])
+    # The feed can hold exact copies of a delivery.
+    return drop_incomplete(found.dropDuplicates([*keys, "article_id"])).select(
+        *keys, "article_id", "position", "published_ts", "published_utc", "title", "description", "author", "source", "article_url"
     )
 
 
-def select_news_from_feed(feed: DataFrame, tickers: DataFrame, params: RunParams) -> DataFrame:
-    """``select_news`` over raw feed deliveries (latest delivery per article first)."""
-    return select_news(current_articles(feed, ARTICLE_FIELDS), tickers, params)
+def select_news(
+    current: DataFrame, texts: DataFrame, tickers: DataFrame, params: RunParams, tickers_rows: int | None = None
+) -> DataFrame:
+    """Each watchlist ticker's newest articles in the lookback window.
+
+    Window filter, then ticker match, then the newest-N limit per ticker, then
+    the incomplete-article drop (leaving gaps in position).  ``current`` needs
+    article_id and ``CHOICE_FIELDS`` only; the text comes from ``texts``, as in
+    ``with_text``, whose columns are returned.  ``tickers_rows``, when known,
+    is the watchlist's counted size and saves counting it again.
+    """
+    if tickers_rows is None:
+        small, tickers_rows = checked_broadcast(tickers.select("ticker"))
+    else:
+        small = broadcast_if_bounded(tickers.select("ticker"), tickers_rows)
+    timed = current.select("article_id", "received_ts", "tickers", parse_published(F.col("published_utc")).alias("published_ts"))
+    matched = mentions(in_window(timed, params)).join(small, "ticker")
+    ranked = matched.withColumn("position", F.row_number().over(newest_first("ticker")))
+    chosen = ranked.where(F.col("position") <= params.news_limit)
+    return with_text(broadcast_if_bounded(chosen, tickers_rows * params.news_limit), texts)
 
 
 def news_by_ticker(selected: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import clean_symbol, clean_symbol_array
 from tickertone.functions.timeparse import parse_published, utc_date
 from tickertone.operators.aggregate import sentiment_aggregates, ticker_results
-from tickertone.operators.articles import ARTICLE_FIELDS, drop_incomplete, mentions, newest_first
+from tickertone.operators.articles import CHOICE_FIELDS, mentions, newest_first, with_text
 from tickertone.operators.feed import current_articles
 from tickertone.operators.replies import attach_article, chosen_verdicts
 from tickertone.operators.reports import summary_table, with_rank
@@ -89,18 +89,11 @@ def select_run_news(feed: DataFrame, watch: DataFrame, max_limit: int, current:
     published_ts, published_utc, title, description, author, source,
     article_url.
     """
+    texts = feed if current is None else current
     if current is None:
-        current = current_articles(feed, ARTICLE_FIELDS)
+        current = current_articles(feed, CHOICE_FIELDS)
     flat = current.select(
-        "article_id",
-        "published_utc",
-        "title",
-        "description",
-        "author",
-        "article_url",
-        F.col("publisher.name").alias("source"),
-        "tickers",
-        parse_published(F.col("published_utc")).alias("published_ts"),
+        "article_id", "received_ts", "tickers", parse_published(F.col("published_utc")).alias("published_ts")
     ).where(F.col("published_ts").isNotNull())
     dated = mentions(flat).withColumn("day", utc_date(F.col("published_ts")))
     run_day = utc_date(F.col("as_of"))
@@ -113,19 +106,8 @@ def select_run_news(feed: DataFrame, watch: DataFrame, max_limit: int, current:
     joined = dated.join(run_days, ["ticker", "day"])
     ranked = joined.withColumn("position", F.row_number().over(newest_first("run_id", "ticker")))
     limited = ranked.where(F.col("position") <= F.lit(max_limit)).where(F.col("position") <= F.col("news_limit"))
-    return drop_incomplete(limited).select(
-        "run_id",
-        "ticker",
-        "article_id",
-        "position",
-        "published_ts",
-        "published_utc",
-        "title",
-        "description",
-        F.coalesce("author", F.lit("Unknown")).alias("author"),
-        F.coalesce("source", F.lit("Unknown")).alias("source"),
-        "article_url",
-    )
+    chosen = limited.select("run_id", "ticker", "article_id", "received_ts", "position", "published_ts")
+    return with_text(chosen, texts, keys=("run_id", "ticker"))
 
 
 def max_news_limit(accepted: DataFrame) -> int:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.operators.aggregate import sentiment_aggregates, ticker_results
-from tickertone.operators.articles import ARTICLE_FIELDS, select_news
+from tickertone.operators.articles import CHOICE_FIELDS, select_news
 from tickertone.operators.feed import current_articles
 from tickertone.operators.replies import attach_article, chosen_verdicts
 from tickertone.operators.reports import summary_table, with_rank
@@ -69,10 +69,11 @@ def run_watchlist(
     the raw ``feed`` deliveries.
     """
     small, rows = checked_broadcast(tickers.select("ticker"))
+    texts = feed if current is None else current
     if current is None:
-        current = current_articles(feed, ARTICLE_FIELDS)
+        current = current_articles(feed, CHOICE_FIELDS)
     # At most news_limit rows per watchlist ticker; read by two branches below.
-    selected = materialize(select_news(current, small, params, tickers_rows=rows))
+    selected = materialize(select_news(current, texts, small, params, tickers_rows=rows))
     verdicts = verdicts_for(selected, replies, rows * params.news_limit)
     attached = attach_article(selected, verdicts)
     aggregates = sentiment_aggregates(attached)
@@ -87,29 +88,6 @@ def run_named_watchlist(
     return run_watchlist(feed, replies, watchlist(entries, params.list_name), params, current)
 
 
-def analyze_watchlist(
-    feed: DataFrame,
-    replies: DataFrame,
-    entries: DataFrame,
-    params: RunParams,
-    out_dir: str | None = None,
-) -> DataFrame:
-    """Ranked summary of a watchlist; with ``out_dir``, also save the run.
-
-    Saving writes every ticker result with its details as JSON and the ranked
-    summary as CSV under the run id, replacing an earlier save of that id.
-    Columns: rank, ticker, score, sentiment, news_count, avg_confidence,
-    bullish, bearish, neutral.
-    """
-    run = run_named_watchlist(feed, replies, entries, params)
-    if out_dir is not None:
-        from tickertone.sinks.results import write_results_json, write_summary_csv
-
-        write_results_json(run.results, out_dir, params.run_id)
-        write_summary_csv(run.ranked, out_dir, params.run_id)
-    return run.ranked
-
-
 def analyze_ticker(
     feed: DataFrame,
     replies: DataFrame,
