@@ -56,12 +56,14 @@ def news_volume(feed: DataFrame) -> DataFrame:
     complete counts those with a title and a description.  Columns: ticker,
     day, articles, complete.
     """
-    current = current_articles(feed, ("published_utc", "title", "description", "tickers"))
+    # Only whether the text is there goes through the shuffle, not the text.
+    flagged = feed.withColumn("_complete", is_present(F.col("title")) & is_present(F.col("description")))
+    current = current_articles(flagged, ("published_utc", "_complete", "tickers"))
     dated = current.select(
         "article_id",
         "tickers",
         utc_date(parse_published(F.col("published_utc"))).alias("day"),
-        (is_present(F.col("title")) & is_present(F.col("description"))).alias("_complete"),
+        "_complete",
     ).where(F.col("day").isNotNull())
     return (
         mentions(dated)
