@@ -24,7 +24,8 @@ PAGES = {
 def make_transport():
     pages = dict(PAGES)
 
-    def fetch(request):
+    def fetch(request, timeout):
+        assert timeout == 30
         if request["ticker"] == "SLOW":
             raise TimeoutError("made-up timeout")
         status, body = pages[request["ticker"]]
@@ -35,7 +36,8 @@ def make_transport():
 
 def make_scorer():
     # Made-up model replies: bullish for "Up", a fenced bearish verdict for "Down".
-    def score(row):
+    def score(row, timeout):
+        assert timeout == 60
         if "Title: Up" in row["prompt"]:
             text = '{"sentiment": "bullish", "score": 80, "confidence": 90, "reason": "r"}'
         else:

@@ -54,7 +54,7 @@ def test_current_table_is_read_by_lookback_partitions(spark, small_dir):
     import tempfile
 
     from tickertone import jobs
-    from tickertone.operators.feed import read_current_window
+    from tickertone.sinks.snapshot import read_current_window
 
     path = os.path.join(tempfile.mkdtemp(prefix="current-"), "table")
     jobs.merge_feed_articles(spark, small_dir, out_dir=path)

@@ -14,7 +14,7 @@ def make_scorer():
     # Made-up model for the test: fails for the ticker FAIL, answers everything else.
     import uuid
 
-    def score(row):
+    def score(row, timeout):
         if row["ticker"] == "FAIL":
             raise ConnectionError("made-up outage")
         text = json.dumps({"sentiment": "neutral", "score": 50, "confidence": 50, "reason": str(uuid.uuid4())})

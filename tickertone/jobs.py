@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators import aggregate, articles, feed as feed_ops, monitoring, replies as reply_ops
-from tickertone.operators import history, reports, scoring, sketches
+from tickertone.operators import history, reports, scoring, sketches, verdict_audit
 from tickertone.params import DEFAULT_LIST, DEFAULT_LOOKBACK_DAYS, DEFAULT_NEWS_LIMIT, RunParams
 from tickertone.plans import requested_runs
 from tickertone.plans.watchlist_run import analyze_ticker as analyze_one, run_named_watchlist
+from tickertone.schemas import CURRENT_ARTICLES
 from tickertone.session import job_dir
-from tickertone.sinks import results as sinks
+from tickertone.sinks import results as sinks, snapshot
 from tickertone.sources import news_pages as pages_ops, news_service, tables, watchlists
 
 # Reporting time of the standard daily report (UTC).
@@ -32,6 +33,9 @@ REPORT_TICKER = "QZAX"
 # Span of the daily history backfill.
 HISTORY_FIRST_DAY = "2026-01-12"
 HISTORY_LAST_DAY = "2026-03-29"
+# The model whose verdicts count, and the one on trial.
+SCORING_MODEL = "acme-llm/large-v3"
+TRIAL_MODEL = "fenwick-lm/compact-2"
 # Publication-to-arrival delay above which an article counts as late.
 LATE_AFTER_HOURS = 24
 
@@ -45,7 +49,7 @@ def _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_d
     current = None
     if current_dir is not None:
         start, end = p.window
-        current = feed_ops.read_current_window(spark, current_dir, start.date(), (end - dt.timedelta(days=1)).date())
+        current = snapshot.read_current_window(spark, current_dir, start.date(), (end - dt.timedelta(days=1)).date())
     run = run_named_watchlist(
         tables.feed_articles(spark, base_dir),
         tables.model_replies(spark, base_dir),
@@ -108,7 +112,7 @@ def analyze_ticker(
     current = None
     if current_dir is not None:
         start, end = p.window
-        current = feed_ops.read_current_window(spark, current_dir, start.date(), (end - dt.timedelta(days=1)).date())
+        current = snapshot.read_current_window(spark, current_dir, start.date(), (end - dt.timedelta(days=1)).date())
     return analyze_one(
         tables.feed_articles(spark, base_dir),
         tables.model_replies(spark, base_dir),
@@ -132,7 +136,7 @@ def run_requested_analyses(
     if current_dir is not None:
         first, last = requested_runs.run_day_span(requested_runs.accepted_runs(runs))
         if first is not None:
-            current = feed_ops.read_current_window(spark, current_dir, first, last)
+            current = snapshot.read_current_window(spark, current_dir, first, last)
     return requested_runs.run_requested_analyses(
         tables.feed_articles(spark, base_dir),
         tables.model_replies(spark, base_dir),
@@ -151,8 +155,8 @@ def compare_runs(spark: SparkSession, base_dir: str, run_a: int | None = None, r
         run_a = first if run_a is None else run_a
         run_b = second if run_b is None else run_b
     results = requested_runs.run_results(
-        tables.feed_articles(spark, base_dir), tables.model_replies(spark, base_dir), runs,
-        tables.watch_entries(spark, base_dir),
+        tables.feed_articles(spark, base_dir), tables.model_replies(spark, base_dir),
+        runs.where(F.col("run_id").isin(run_a, run_b)), tables.watch_entries(spark, base_dir),
     )
     return requested_runs.compare_runs(requested_runs.ranked_summaries(results), run_a, run_b)
 
@@ -190,15 +194,10 @@ def watchlist_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_feed_articles(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Current-articles table keyed by article id (latest delivery wins), written partitioned
-    by publication day and read back."""
+    """Merge the feed into the current-articles snapshot (latest delivery wins) and read it back."""
     path = out_dir or job_dir(spark, "current_articles", base_dir)
-    feed_ops.write_current_articles(feed_ops.merge_feed_articles(tables.feed_articles(spark, base_dir)), path)
-    columns = [f.name for f in tables.TABLES["feed_articles"].fields]
-    return spark.read.parquet(path).select(
-        "article_id", *[c for c in columns if c not in ("article_id", "received_ts")], "received_ts",
-        "first_received_ts", "delivery_count",
-    )
+    snapshot.merge_into_snapshot(tables.feed_articles(spark, base_dir), path)
+    return snapshot.read_snapshot(spark, path).select(*CURRENT_ARTICLES.names)
 
 
 def validate_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -364,7 +363,7 @@ def classify_score(spark: SparkSession, base_dir: str) -> DataFrame:
 def failure_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Call outcomes per model and day."""
     replies = tables.model_replies(spark, base_dir)
-    return monitoring.failure_report(reply_ops.parse_replies(replies), replies)
+    return monitoring.failure_report(replies)
 
 
 def publisher_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -382,6 +381,24 @@ def reply_disagreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.reply_disagreement(reply_ops.parse_replies(tables.model_replies(spark, base_dir)))
 
 
+def model_agreement(spark: SparkSession, base_dir: str, model_a: str = SCORING_MODEL, model_b: str = TRIAL_MODEL) -> DataFrame:
+    """How far a model on trial agrees with the scoring model, per day."""
+    in_use = tables.model_replies(spark, base_dir).where(F.col("model") == model_a)
+    on_trial = tables.read_table(spark, base_dir, "trial_replies").where(F.col("model") == model_b)
+    return verdict_audit.model_agreement(in_use, on_trial)
+
+
+def stale_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdicts on articles whose text the feed has corrected since."""
+    return verdict_audit.stale_verdicts(tables.feed_articles(spark, base_dir), tables.model_replies(spark, base_dir))
+
+
+def score_drivers(spark: SparkSession, base_dir: str, list_name: str = DEFAULT_LIST, as_of=REPORT_AS_OF,
+                  lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+    """How far each selected article moves its ticker's score."""
+    return verdict_audit.score_drivers(attach_article(spark, base_dir, list_name, as_of, lookback_days, news_limit))
+
+
 def score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of readable scores per ticker."""
     return sketches.score_quantiles(reply_ops.apply_fallback(tables.model_replies(spark, base_dir)))
@@ -577,7 +594,7 @@ def daily_ticker_scores(spark: SparkSession, base_dir: str, first_day=HISTORY_FI
     current = None
     if current_dir is not None:
         first = dt.date.fromisoformat(str(first_day)) - dt.timedelta(days=lookback_days)
-        current = feed_ops.read_current_window(spark, current_dir, first, dt.date.fromisoformat(str(last_day)))
+        current = snapshot.read_current_window(spark, current_dir, first, dt.date.fromisoformat(str(last_day)))
     return history.daily_ticker_scores(
         tables.feed_articles(spark, base_dir), _chosen(spark, base_dir), first_day, last_day, lookback_days,
         news_limit, current,

@@ -2,9 +2,8 @@
 
 The feed holds one row per delivery.  An article can be delivered again later
 (a larger received_ts) with changed fields, and exact copies of a delivery
-occur.  Every grouping here is a hash aggregate with a map-side partial step,
-so an article delivered millions of times still reaches the shuffle as one row
-per map task.
+occur.  Every grouping here has a map-side partial step, so an article
+delivered millions of times still reaches the shuffle as one row per map task.
 """
 
 from __future__ import annotations
@@ -152,29 +151,3 @@ def late_arrivals(feed: DataFrame, max_delay_hours: float = 24) -> DataFrame:
     return timed.select("article_id", "published_ts", "first_received_ts", delay.alias("delay_hours")).where(
         F.col("delay_hours") > F.lit(float(max_delay_hours))
     )
-
-
-PUBLISHED_DAY = "published_day"
-
-
-def write_current_articles(merged: DataFrame, path: str) -> None:
-    """Write the current-articles table partitioned by UTC publication day.
-
-    Articles without a readable publication time land in the null partition.
-    Later runs read only the days of their lookback window.  Rows are range
-    partitioned on (day, article id) first, so each task writes few day
-    folders and a day holding a large share of the news is still split over
-    several tasks.
-    """
-    from tickertone.functions.timeparse import utc_date
-
-    day = utc_date(parse_published(F.col("published_utc")))
-    laid_out = merged.withColumn(PUBLISHED_DAY, day).repartitionByRange(PUBLISHED_DAY, "article_id")
-    laid_out.write.mode("overwrite").partitionBy(PUBLISHED_DAY).parquet(path)
-
-
-def read_current_window(spark, path: str, first_day, last_day) -> DataFrame:
-    """Current articles published from ``first_day`` through ``last_day`` (partition-pruned read)."""
-    table = spark.read.parquet(path)
-    in_days = (F.col(PUBLISHED_DAY) >= F.lit(first_day)) & (F.col(PUBLISHED_DAY) <= F.lit(last_day))
-    return table.where(in_days).drop(PUBLISHED_DAY)

@@ -10,20 +10,19 @@ from tickertone.functions.timeparse import parse_published, utc_date
 from tickertone.operators.aggregate import label, weighted_mean
 from tickertone.operators.articles import mentions
 from tickertone.operators.feed import current_articles
+from tickertone.operators.replies import with_verdict
+from tickertone.operators.sizing import spread_for_cpu
 
 UNKNOWN = "Unknown"
 
 
-def failure_report(parsed: DataFrame, replies: DataFrame) -> DataFrame:
-    """Call outcomes per model and UTC day of the call.
+def failure_report(replies: DataFrame) -> DataFrame:
+    """Call outcomes per model and UTC day of the call; every reply counts, repeats included.
 
-    ``parsed`` is parse_replies output; every reply counts, repeats included.
     Columns: model, day, calls, ok, call_failed, bad_json, bad_field,
     retries, failure_rate.
     """
-    rows = replies.select("reply_id", "model", "requested_ts", "attempt").join(
-        parsed.select("reply_id", "status"), "reply_id"
-    )
+    rows = with_verdict(spread_for_cpu(replies.select("model", "requested_ts", "attempt", "response", "error")))
     grouped = rows.groupBy("model", utc_date(F.col("requested_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("calls"),
         *[F.count_if(F.col("status") == s).alias(s) for s in ("ok", "call_failed", "bad_json", "bad_field")],
@@ -75,21 +74,13 @@ def news_volume(feed: DataFrame) -> DataFrame:
 def co_mentions(feed: DataFrame) -> DataFrame:
     """How many articles name each unordered pair of distinct tickers.
 
-    Pairs are formed from one article's own (cleaned, distinct, sorted)
-    ticker list with higher-order functions, then counted with a map-side
-    combined aggregate.  Columns: ticker_a, ticker_b, articles.
+    Pairs are formed row by row from one article's own (cleaned, distinct,
+    sorted) ticker list, then counted with a map-side combined aggregate.  Columns: ticker_a, ticker_b, articles.
     """
     current = current_articles(feed, ("tickers",))
     symbols = current.select(F.array_sort(clean_symbol_array(F.col("tickers"))).alias("s")).where(F.size("s") >= 2)
-    pairs = F.flatten(
-        F.transform(
-            F.col("s"),
-            lambda a, i: F.transform(
-                F.slice(F.col("s"), i + 2, F.size(F.col("s"))), lambda b: F.struct(a.alias("ticker_a"), b.alias("ticker_b"))
-            ),
-        )
-    )
-    exploded = symbols.select(F.explode(pairs).alias("p")).select("p.ticker_a", "p.ticker_b")
+    firsts = symbols.select("s", F.posexplode("s").alias("i", "ticker_a"))
+    exploded = firsts.select("ticker_a", F.explode(F.slice("s", F.col("i") + 2, F.size("s"))).alias("ticker_b"))
     return exploded.groupBy("ticker_a", "ticker_b").agg(F.count(F.lit(1)).alias("articles"))
 
 

@@ -2,7 +2,7 @@
 
 Calls run inside ``mapInPandas``: the number of partitions bounds how many
 calls run at once.  The model client is injected as a function of one
-prompt row returning ``(http_status, response, error)``, so credentials stay
+prompt row and a time limit in seconds, returning ``(http_status, response, error)``, so credentials stay
 on the executors and tests use an in-process double.  Every reply is
 written to the reply store before anything reads it, because a lazy plan
 would otherwise call the paid model again on every action or task retry.
@@ -34,7 +34,7 @@ PLACEHOLDERS = ("ticker", "title", "description", "published_date")
 MODEL_TIMEOUT_SECONDS = 60  # per call, no retry inside a call
 DEFAULT_CONCURRENCY = 5  # concurrent model calls
 
-Scorer = Callable[[dict], tuple[int | None, str | None, str | None]]
+Scorer = Callable[[dict, float], tuple[int | None, str | None, str | None]]
 
 
 def render_prompt(template: str, values: dict[str, Column]) -> Column:
@@ -73,7 +73,7 @@ def _call_partition(
         started = time.monotonic()
         requested = pd.Timestamp.now(tz="UTC")
         try:
-            status, response, error = scorer(row)
+            status, response, error = scorer(row, MODEL_TIMEOUT_SECONDS)
         except Exception as exc:  # a failed call stays in its row
             status, response, error = None, None, type(exc).__name__
         return [row["ticker"], row["article_id"], model, requested, attempt, status, response, error,

@@ -3,12 +3,14 @@ model, aggregate, rank and save.
 
 Fetched pages and model replies are written to the store before anything
 reads them, so later steps, task retries and re-runs never call the paid
-services again for the same run.
+services again for the same run.  A restart fetches only pages that are not
+stored, and calls the model only for articles without a usable reply.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,23 +19,44 @@ from tickertone.operators.aggregate import sentiment_aggregates, ticker_results
 from tickertone.operators.articles import drop_incomplete
 from tickertone.operators.replies import attach_article, chosen_verdicts
 from tickertone.operators.reports import summary_table, with_rank
-from tickertone.operators.scoring import DEFAULT_CONCURRENCY, Scorer, render_prompts, score_articles
+from tickertone.operators.scoring import DEFAULT_CONCURRENCY, Scorer, render_prompts, resume_scoring, score_articles, store_replies
 from tickertone.params import RunParams
 from tickertone.schemas import MODEL_REPLIES, NEWS_PAGES
-from tickertone.sources.news_pages import ingest_news_pages
+from tickertone.sources.news_pages import ingest_news_pages, page_outcomes
 from tickertone.sources.news_service import Transport, news_requests, news_scan
 
+CALLS_PER_ROUND = 1_000
 SUMMARY_COLUMNS = ("ticker", "score", "sentiment", "news_count", "avg_confidence", "bullish", "bearish", "neutral")
 
 
 def fetch_and_store_pages(tickers: DataFrame, params: RunParams, transport: Transport, path: str, concurrency: int) -> DataFrame:
-    """Fetch one page per ticker and write it to ``path``; returns the stored pages."""
-    pages = news_scan(news_requests(tickers, params), transport, parallelism=concurrency)
+    """Fetch one page per ticker unless ``path`` holds it, and add it there; returns the stored pages."""
+    spark = tickers.sparkSession
+    spark.createDataFrame([], NEWS_PAGES).write.mode("ignore").parquet(path)
+    stored = spark.read.schema(NEWS_PAGES).parquet(path).select("ticker")
+    missing = tickers.join(stored, "ticker", "left_anti")
+    pages = news_scan(news_requests(missing, params), transport, parallelism=concurrency)
     page_id = F.xxhash64("ticker", "gte", "lte", "req_limit", "fetched_ts")
     pages.select(page_id.alias("page_id"), *[f.name for f in NEWS_PAGES.fields if f.name != "page_id"]).write.mode(
-        "overwrite"
+        "append"
     ).parquet(path)
-    return tickers.sparkSession.read.schema(NEWS_PAGES).parquet(path)
+    return spark.read.schema(NEWS_PAGES).parquet(path).join(tickers.select("ticker"), "ticker", "left_semi").select(*NEWS_PAGES.names)
+
+
+def score_missing(
+    articles: DataFrame, prompts: DataFrame, path: str, scorer: Scorer, model: str, concurrency: int, calls_per_task: int
+) -> DataFrame:
+    """Call the model for articles without a usable reply at ``path`` and store the replies there, in
+    rounds of about ``CALLS_PER_ROUND``, so a stop loses at most one round; returns the stored replies."""
+    spark = articles.sparkSession
+    spark.createDataFrame([], MODEL_REPLIES).write.mode("ignore").parquet(path)
+    todo = resume_scoring(articles, spark.read.schema(MODEL_REPLIES).parquet(path)).select("ticker", "article_id")
+    rounds = -(-todo.count() // CALLS_PER_ROUND)
+    for part in range(rounds):
+        due = todo.where(F.pmod(F.xxhash64("ticker", "article_id"), F.lit(rounds)) == part)
+        called = prompts.join(due, ["ticker", "article_id"], "left_semi")
+        store_replies(score_articles(called, scorer, model, concurrency, calls_per_task=calls_per_task), path)
+    return spark.read.schema(MODEL_REPLIES).parquet(path)
 
 
 def analyze_watchlist_live(
@@ -45,27 +68,27 @@ def analyze_watchlist_live(
     store_dir: str,
     concurrency: int = DEFAULT_CONCURRENCY,
     calls_per_task: int = 1,
+    prompts_of: Callable[[DataFrame], DataFrame] = render_prompts,
 ) -> DataFrame:
     """Rank the watchlist ``tickers`` from freshly fetched and scored news.
 
     Model calls run in at most ``concurrency`` tasks with ``calls_per_task``
-    calls in flight each.
+    calls in flight each.  ``prompts_of`` turns articles into prompt rows, all
+    of whose columns reach the scorer.  The outcome of every fetch is saved too,
+    so a failed one is not taken for a ticker without news.
 
     Returns the ranked summary (rank and the eight summary columns); results
     and summary are also saved under the run id in ``store_dir``.
     """
     from tickertone.sinks.results import write_results_json, write_summary_csv
 
-    spark = tickers.sparkSession
     run_dir = os.path.join(store_dir, f"run_id={params.run_id}")
     pages = fetch_and_store_pages(tickers, params, transport, os.path.join(run_dir, "pages"), concurrency)
     articles = drop_incomplete(ingest_news_pages(pages))
+    page_outcomes(pages).write.mode("overwrite").parquet(os.path.join(run_dir, "page_outcomes"))
+    prompts = prompts_of(articles.dropDuplicates(["ticker", "article_id"]))
     replies_path = os.path.join(run_dir, "replies")
-    prompts = render_prompts(articles.dropDuplicates(["ticker", "article_id"]))
-    score_articles(prompts, scorer, model, concurrency, calls_per_task=calls_per_task).write.mode(
-        "overwrite"
-    ).parquet(replies_path)
-    verdicts = chosen_verdicts(spark.read.schema(MODEL_REPLIES).parquet(replies_path))
+    verdicts = chosen_verdicts(score_missing(articles, prompts, replies_path, scorer, model, concurrency, calls_per_task))
     attached = attach_article(articles, verdicts)
     results = ticker_results(
         tickers.select("ticker"), sentiment_aggregates(attached), F.lit(params.as_of), F.lit(params.lookback_days)

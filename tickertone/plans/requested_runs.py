@@ -23,6 +23,8 @@ from tickertone.operators.reports import summary_table, with_rank
 from tickertone.session import materialize
 from tickertone.params import DEFAULT_LIST, DEFAULT_LOOKBACK_DAYS, DEFAULT_NEWS_LIMIT
 
+COMPLETED = "completed_runs"
+RUNS_PER_GROUP = 1_000  # every group reads the feed once
 SUMMARY_COLUMNS = ("ticker", "score", "sentiment", "news_count", "avg_confidence", "bullish", "bearish", "neutral")
 
 
@@ -155,50 +157,34 @@ def run_requested_analyses(
     """Ranked summary of every accepted run; rank restarts at 1 in each run.
 
     With ``out_dir``: rejected runs are written with their reason; each
-    run's results (JSON) and summary (CSV) are written under its run_id; a
-    restart skips runs already recorded as written.
+    run's results (JSON) and summary (CSV) are written under its run_id.  Runs
+    are worked off in groups, each recorded once it is written, and a restart
+    leaves recorded runs out before it selects any news.
     """
-    results = run_results(feed, replies, runs, entries, current)
     if out_dir is None:
-        return ranked_summaries(results)
-    save_runs(results, rejected_runs(runs), out_dir)
-    from tickertone.sinks.results import read_summary_csv
-
-    saved = read_summary_csv(results.sparkSession, out_dir)
+        return ranked_summaries(run_results(feed, replies, runs, entries, current))
+    from tickertone.sinks.results import read_summary_csv, save_run
+
+    spark = runs.sparkSession
+    rejected_runs(runs).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_runs"))
+    completed = os.path.join(out_dir, COMPLETED)
+    spark.createDataFrame([], "run_id string").write.mode("ignore").parquet(completed)
+    done = spark.read.schema("run_id string").parquet(completed).select(F.col("run_id").cast("long").alias("run_id"))
+    pending = runs.join(done, "run_id", "left_anti")
+    groups = -(-accepted_runs(pending).count() // RUNS_PER_GROUP)
+    for group in range(groups):
+        part = pending.where(F.pmod(F.xxhash64("run_id"), F.lit(groups)) == group)
+        results = run_results(feed, replies, part, entries, current)
+        save_run(results.withColumn("run_id", F.col("run_id").cast("string")), out_dir)
+        written = accepted_runs(part).select(F.col("run_id").cast("string").alias("run_id"))
+        written.write.mode("append").parquet(completed)
+
+    saved = read_summary_csv(spark, out_dir)
     accepted = accepted_runs(runs).select(F.col("run_id").cast("string").alias("run_id"))
     summary = saved.join(accepted, "run_id", "left_semi").withColumn("run_id", F.col("run_id").cast("long"))
     return with_rank(summary, keys=("run_id",)).select("run_id", "rank", *SUMMARY_COLUMNS)
 
 
-COMPLETED = "completed_runs"
-
-
-def completed_run_ids(spark, out_dir: str) -> DataFrame | None:
-    path = os.path.join(out_dir, COMPLETED)
-    try:
-        return spark.read.schema("run_id string").parquet(path)
-    except Exception:
-        return None
-
-
-def save_runs(results: DataFrame, rejected: DataFrame, out_dir: str) -> None:
-    """Write pending runs' results and summaries, then record them as completed.
-
-    Runs already recorded are skipped.  Runs are written with dynamic
-    partition overwrite, so a run rewritten after a stop between the steps is
-    replaced, never duplicated.
-    """
-    from tickertone.sinks.results import save_run
-
-    spark = results.sparkSession
-    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_runs"))
-    results = results.withColumn("run_id", F.col("run_id").cast("string"))
-    done = completed_run_ids(spark, out_dir)
-    if done is not None:
-        results = results.join(done, "run_id", "left_anti")
-    save_run(results, out_dir, completed_path=os.path.join(out_dir, COMPLETED))
-
-
 def compare_runs(ranked: DataFrame, run_a: int, run_b: int) -> DataFrame:
     """Two runs side by side per ticker.
 

@@ -79,6 +79,9 @@ TABLES = {
     "model_replies": MODEL_REPLIES,
     "analysis_runs": ANALYSIS_RUNS,
     "watch_entries": WATCH_ENTRIES,
+    "trial_replies": MODEL_REPLIES,
+    "live_pages": NEWS_PAGES,
+    "live_replies": MODEL_REPLIES,
 }
 
 # Body of a news page as the provider sends it.
@@ -94,6 +97,15 @@ DETAIL = T.StructType(
     ]
 )
 
+# The latest delivery of an article, with its first arrival and number of distinct deliveries.
+CURRENT_ARTICLES = T.StructType(
+    [
+        *FEED_ARTICLES.fields,
+        T.StructField("first_received_ts", T.TimestampType()),
+        T.StructField("delivery_count", T.LongType()),
+    ]
+)
+
 TICKER_RESULT = T.StructType(
     [
         T.StructField("ticker", T.StringType()),

@@ -113,12 +113,11 @@ def saved_result_articles(saved: DataFrame) -> DataFrame:
     )
 
 
-def save_run(results: DataFrame, out_dir: str, run_id: str | None = None, completed_path: str | None = None) -> DataFrame:
+def save_run(results: DataFrame, out_dir: str, run_id: str | None = None) -> DataFrame:
     """Save runs' results (JSON) and ranked summaries (CSV) under their run ids.
 
     The results are computed once and kept (memory, then disk) while both
-    files are written; with ``completed_path`` the saved run ids are then
-    appended there.  Returns the saved summaries read back: with ``run_id``
+    files are written.  Returns the saved summaries read back: with ``run_id``
     that run's rows (rank and the eight summary columns), else every saved
     run's rows with run_id first.
     """
@@ -134,8 +133,6 @@ def save_run(results: DataFrame, out_dir: str, run_id: str | None = None, comple
         write_results_json(results, out_dir, run_id)
         ranked = with_rank(summary_table(results, keys=("run_id",)), keys=("run_id",))
         write_summary_csv(ranked, out_dir, run_id)
-        if completed_path is not None:
-            results.select("run_id").distinct().write.mode("append").parquet(completed_path)
     finally:
         results.unpersist()
     summary = read_summary_csv(spark, out_dir, run_id)

@@ -1,8 +1,8 @@
 """Requests to the external news service and the fetch itself.
 
 The fetch runs inside ``mapInPandas`` so requests are spread over tasks; the
-HTTP transport is injected (a callable taking one request and returning
-``(http_status, body, error)``), which keeps credentials on the executors and
+HTTP transport is injected (a callable taking one request and a time limit in
+seconds and returning ``(http_status, body, error)``), which keeps credentials on the executors and
 out of columns, plans and error text.
 """
 
@@ -20,7 +20,7 @@ from tickertone.params import RunParams
 FETCH_TIMEOUT_SECONDS = 30  # one try per request, no retry
 PAGE_SCHEMA = "ticker string, gte string, lte string, req_limit int, fetched_ts timestamp, http_status int, body string, error string"
 
-Transport = Callable[[dict], tuple[int | None, str | None, str | None]]
+Transport = Callable[[dict, float], tuple[int | None, str | None, str | None]]
 
 
 def news_requests(tickers: DataFrame, params: RunParams) -> DataFrame:
@@ -47,7 +47,7 @@ def _fetch_partition(transport: Transport) -> Callable[[Iterator[pd.DataFrame]],
             for req in batch.to_dict("records"):
                 fetched = pd.Timestamp.now(tz="UTC")
                 try:
-                    status, body, error = transport(req)
+                    status, body, error = transport(req, FETCH_TIMEOUT_SECONDS)
                 except Exception as exc:  # a failed fetch stays in its row
                     status, body, error = None, None, type(exc).__name__
                 rows.append(

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.schemas import FEED_ARTICLES, MODEL_REPLIES, NEWS_PAGES
 from tickertone.session import job_dir
+from tickertone.sinks import snapshot
 from tickertone.sources.tables import table_path
 from tickertone.streaming import queries
 from tickertone.streaming.tables import stream_source
@@ -38,6 +39,16 @@ def stream_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return queries.read_current_articles(spark, os.path.join(folder, "table"))
 
 
+def compact_streamed_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the feed, then merge what was streamed into the batch job's snapshot, so
+    streamed news is also read by publication day."""
+    stream_feed_ingest(spark, base_dir)
+    streamed = queries.read_streamed_deliveries(spark, os.path.join(_folder(spark, "feed_ingest", base_dir), "table"))
+    path = job_dir(spark, "current_articles", base_dir)
+    snapshot.merge_into_snapshot(streamed, path)
+    return snapshot.read_snapshot(spark, path)
+
+
 def stream_reply_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse stored replies as a stream, keeping each pair's current verdict."""
     folder = _folder(spark, "reply_parse", base_dir)

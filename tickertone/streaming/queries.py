@@ -18,20 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertone.functions.text import clean_symbol_array
 from tickertone.functions.timeparse import utc_hour_start
 from tickertone.operators.aggregate import joined_sum, label, weighted_mean, weighted_parts
-from tickertone.operators.feed import FEED_COLUMNS
+from tickertone.operators.feed import merge_feed_articles
 from tickertone.operators.replies import VERDICT_FIELDS, with_verdict
 from tickertone.functions.numbers import round2
-from tickertone.schemas import FEED_ARTICLES
+from tickertone.schemas import CURRENT_ARTICLES, FEED_ARTICLES
 from tickertone.sources.news_pages import ingest_news_pages, page_quarantine, with_body
 from tickertone.streaming.tables import BATCH, read_append_table, read_upsert_table, write_batch
 
-CURRENT_ARTICLES = T.StructType(
-    [
-        *[f for f in FEED_ARTICLES.fields],
-        T.StructField("first_received_ts", T.TimestampType()),
-        T.StructField("delivery_count", T.LongType()),
-    ]
-)
 CURRENT_VERDICTS = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
@@ -90,32 +83,26 @@ def _start(df: DataFrame, name: str, checkpoint: str, on_batch, mode: str, avail
 # ----------------------------------------------------------------- feed upsert
 
 
-def current_articles_stream(feed: DataFrame) -> DataFrame:
-    """Running current-articles rows: latest delivery, first arrival, distinct deliveries."""
-    deliveries = feed.dropDuplicates(["article_id", "received_ts"])
-    carried = [c for c in FEED_COLUMNS if c != "received_ts"]
-    merged = deliveries.groupBy("article_id").agg(
-        F.max_by(F.struct(*carried, "received_ts"), "received_ts").alias("_latest"),
-        F.min("received_ts").alias("first_received_ts"),
-        F.count(F.lit(1)).alias("delivery_count"),
-    )
-    return merged.select(
-        "article_id",
-        *[F.col(f"_latest.{c}").alias(c) for c in carried],
-        F.col("_latest.received_ts").alias("received_ts"),
-        "first_received_ts",
-        "delivery_count",
-    )
+def start_feed_ingest(feed: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Add arriving deliveries to the table at ``table_dir``, a partition per micro-batch.
 
+    No state is kept: which delivery of an article counts is settled on reading.
+    """
 
-def start_feed_ingest(feed: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Upsert arriving deliveries into the current-articles table at ``table_dir``."""
-    rows = current_articles_stream(feed)
-    return _start(rows, "feed_ingest", checkpoint, lambda b, i: write_batch(b, i, table_dir), "update", available_now)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.dropDuplicates(["article_id", "received_ts"]), batch_id, table_dir)
+
+    return _start(feed, "feed_ingest", checkpoint, on_batch, "append", available_now)
+
+
+def read_streamed_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every delivery streamed so far."""
+    return read_append_table(spark, table_dir, FEED_ARTICLES)
 
 
 def read_current_articles(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_upsert_table(spark, table_dir, ["article_id"], CURRENT_ARTICLES)
+    """The latest streamed delivery of every article, its first arrival and number of deliveries."""
+    return merge_feed_articles(read_streamed_deliveries(spark, table_dir)).select(*CURRENT_ARTICLES.names)
 
 
 # --------------------------------------------------------------- reply parse
