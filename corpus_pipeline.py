@@ -21,8 +21,9 @@ SURE_LANGUAGE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that is known for sure."""
     vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    found = language.identify_language(docs, docs, vocabulary)
-    return without(docs, "doc_id", found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < SURE_LANGUAGE)))
+    digest = F.sha2("text", 256)  # ids may repeat or be null, and only the text decides
+    found = language.identify_language(docs.select(digest.alias("doc_id"), "text"), docs, vocabulary)
+    return without(docs, digest, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < SURE_LANGUAGE)))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

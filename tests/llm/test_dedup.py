@@ -95,6 +95,15 @@ def test_near_duplicates_with_odd_texts(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_are_dropped_row_by_row(make_docs):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(str(rng.randrange(10**6)) for _ in range(80)) for _ in range(4))
+    spaced = lambda text: text.replace(" ", "  ")  # equal words, so an equal fingerprint
+    docs = make_docs([(i, text, None, None) for i, text in [(3, a), (6, spaced(a)), (6, b), (None, spaced(b)), (None, c), (None, d), (None, spaced(d))]])
+    kept = [(row.doc_id, " ".join(row.text.split())) for row in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, a), (6, b), (None, c), (None, d)], key=str)
+
+
 def test_vector_groups_match_brute_force(spark):
     import numpy as np
 

@@ -45,6 +45,15 @@ def test_language_on_held_out_texts(make_docs, odd_docs, no_docs, pieces):
     assert language.identify_language(no_docs, docs, pieces).count() == 0
 
 
+def test_rejected_texts_take_no_others_along(spark, make_docs, vocabulary):
+    from corpus_pipeline import keep_known_languages
+
+    rng = random.Random(4)
+    clean = [(i if i % 3 else None, sentence(rng, "aa"), "aa", None) for i in range(60)]
+    docs = make_docs([*clean, (None, "123 456", "aa", None), (None, None, "aa", None), (1, "...", "aa", None)])
+    assert sorted(row.text for row in keep_known_languages(spark, docs, "").collect()) == sorted(row[1] for row in clean)
+
+
 def test_toxic_sentences_are_found(make_docs, odd_docs, no_docs):
     rng = random.Random(2)
     rows = []

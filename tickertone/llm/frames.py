@@ -52,10 +52,14 @@ def same(left: DataFrame, right: DataFrame, pairs: dict[str, str]) -> Column:
     return reduce(lambda a, b: a & b, [left[a].eqNullSafe(right[b]) for a, b in pairs.items()])
 
 
-def without(docs: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose id is in the column ``id`` of ``dropped``; texts stay where they are."""
+def without(docs: DataFrame, key: Column, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in the column ``id`` of ``dropped``; texts stay where they are.
+
+    Nulls match nulls.  Ids may repeat or be null, so a key made of the id alone
+    can drop more rows than were meant.
+    """
     dropped = small(stored(dropped.select(F.col("id").alias("dropped_id")).distinct()))
-    rows = packed(docs, id=F.col(id_col))
+    rows = packed(docs, id=key)
     return unpacked(rows.join(dropped, same(rows, dropped, {"id": "dropped_id"}), "left_anti"), docs.columns)
 
 

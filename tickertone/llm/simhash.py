@@ -131,10 +131,24 @@ def near_duplicates(
     return prints.join(linked, "fingerprint").select("id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
-    """The documents without those that have a near-duplicate with a smaller id.
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """One document of each group of near-duplicates: that with the smallest id.
 
-    Rows that repeat the smallest id of their group all stay.
+    Ids must be long.  Null ids come after all others, and of different texts
+    under the smallest id one stays.  A repeated or null id neither links its
+    texts nor makes them share their fate; only rows with equal id and text do.
     """
-    found = near_duplicates(docs, id_col, text_col, **options)
-    return without(docs, id_col, found.where("id <> component_id"))
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256)
+    key = F.concat(digest, F.coalesce(F.col(id_col).cast("string"), F.lit("")))
+    prints = stored(fingerprints(docs.select(key.alias("id"), F.col(text_col).alias("text")), "id", "text", shingle_words))
+    number = F.substring("id", 65, 20).try_cast("long")
+    heads = stored(
+        prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min(F.struct(number.isNull().alias("last"), number.alias("number"), "id")).alias("head"))
+    )
+    components = connected_components(near_links(heads.select("node", F.col("node").alias("fingerprint")), max_distance))
+    grouped = stored(heads.join(components, "node", "left").select("node", "head", F.coalesce("component", "node").alias("component")))
+    first = grouped.groupBy("component").agg(F.min("head").alias("first"))
+    kept = grouped.join(first, "component").select(F.col("node").alias("fingerprint"), F.col("first.id").alias("kept_id"))
+    return without(docs, key, prints.join(kept, "fingerprint").where("id <> kept_id"))
