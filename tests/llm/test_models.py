@@ -3,7 +3,7 @@
 import math
 import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -74,28 +74,50 @@ def test_toxic_sentences_are_found(make_docs, odd_docs, no_docs):
     assert toxicity.score_toxicity(no_docs, labelled).count() == 0
 
 
-@pytest.mark.parametrize("hot_share", [1, 20])
-def test_successors_sum_to_one(monkeypatch, hot_share):
-    monkeypatch.setattr(backoff_lm, "HOT_SHARE", hot_share)
-    rng = np.random.default_rng(3)
-    vocabulary = np.sort(rng.integers(10, 2**62, 300))
-    chance = 1 / np.arange(1, 301)
-    tokens = rng.choice(vocabulary, 20_000, p=chance / chance.sum())
-    words, counts = np.unique(tokens, return_counts=True)
-    top = np.sort(words[np.argsort(-counts)[:50]])
-    top_counts = counts[np.searchsorted(words, top)]
-    chances = 0.99 * top_counts / len(tokens)
-    other = (1 - chances.sum()) / (len(words) - 50 + backoff_lm.BLOCKS)
-    in_block = lambda w, v=None: np.bincount(backoff_lm.block_of(w), v, backoff_lm.BLOCKS)
-    blocks = in_block(top, chances) + other * (in_block(words) - in_block(top) + 1)
-    known = backoff_lm.Unigrams(len(tokens), len(words), 1, top, top_counts, chances, other, blocks)
-    outcomes = np.concatenate([words, 2**62 + np.arange(backoff_lm.BLOCKS)])  # one unknown word per block
-    for context in (words[counts.argmax()], words[counts.argmin()], 5):
-        logs, _ = backoff_lm.score_successors(
-            np.concatenate([np.roll(tokens, 1), np.full(len(outcomes), context)]), np.concatenate([tokens, outcomes]),
-            np.concatenate([np.ones(len(tokens)), np.zeros(len(outcomes))]), known,
-        )
-        assert (10 ** logs[len(tokens) :]).sum() == pytest.approx(1)
+class PlainKatz:
+    """The word model stated with dictionaries."""
+
+    def __init__(self, texts):
+        self.counts = [Counter() for _ in range(3)]
+        for tokens in texts:
+            padded = ["<", "<", *tokens]
+            for i in range(2, len(padded)):
+                for n in range(3):
+                    self.counts[n][tuple(padded[i - n : i + 1])] += 1
+        self.factors = [backoff_lm.discounts(np.array([sum(c == r for c in counts.values()) for r in range(8)])) for counts in self.counts]
+        self.after = defaultdict(Counter)
+        for counts in self.counts:
+            for gram, count in counts.items():
+                self.after[len(gram), gram[:-1]][gram[-1]] = count
+        self.weights = {}
+
+    def chance(self, *gram):
+        n, after = len(gram), self.after.get((len(gram), gram[:-1]), {})
+        share = lambda count: self.factors[n - 1][min(count, 6)] * count / (sum(after.values()) + 1)
+        if gram[-1] in after:
+            return share(after[gram[-1]])
+        if gram[:-1] not in self.weights:
+            shorter = sum(self.chance(*gram[1:-1], word) for word in after) if n > 1 else 0
+            self.weights[gram[:-1]] = (1 - sum(map(share, after.values()))) / (1 - shorter)
+        return self.weights[gram[:-1]] * (self.chance(*gram[1:]) if n > 1 else 1)
+
+
+@pytest.mark.parametrize("part_tokens", [10**6, 500])
+def test_scores_match_a_plain_model(monkeypatch, make_docs, part_tokens):
+    monkeypatch.setattr(backoff_lm, "PART_TOKENS", part_tokens)
+    rng = random.Random(7)
+    docs = make_docs([(i, sentence(rng, "aa", rng.randrange(40)), None, None) for i in range(150)]).repartition(5)
+    texts = {row.doc_id: [*row.text.split(), ">"] for row in docs.collect()}
+    model = PlainKatz([tokens for i, tokens in texts.items() if i % 4])
+    words = [gram[0] for gram in model.counts[0]] + ["unknown"]
+    for context in [(), ("<",), ("<", "<"), ("ka",), ("ka", "ka"), ("ka", "unknown"), ("unknown", "ka"), next(iter(model.counts[2]))[:2]]:
+        assert sum(model.chance(*context, word) for word in words) == pytest.approx(1)
+    found = {row["id"]: row.score for row in backoff_lm.score_texts(docs, F.col("doc_id") % 4 != 0).collect()}
+    want = {}
+    for i, tokens in texts.items():
+        padded = ["<", "<", *tokens]
+        want[i] = sum(math.log10(model.chance(*padded[k : k + 3])) for k in range(len(tokens)))
+    assert found == pytest.approx(want)
 
 
 def test_text_scores(make_docs, odd_docs, no_docs):
@@ -118,3 +140,5 @@ def test_text_scores(make_docs, odd_docs, no_docs):
     assert all(r.score < 0 and math.isfinite(r.score) for r in rows)
     assert backoff_lm.score_texts(no_docs, F.lit(True)).count() == 0
     assert backoff_lm.score_texts(odd_docs, F.lit(False)).count() == odd_docs.count()
+    some_ids = backoff_lm.score_texts(make_docs([(2**62 + 1, "a", None, None), (None, "b", None, None)]), F.lit(True))
+    assert {row["id"] for row in some_ids.collect()} == {2**62 + 1, None}

@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from tickertone.llm.frames import stored
 from tickertone.llm.words import slices, word_codes
 
-START, END = 1, 2  # stand beside the words' 64-bit hashes
-TOP_WORDS = 200_000  # most frequent words, whose own counts every task knows
-HOT_SHARE = 1_000  # a word with over one in so many tokens is a hot context, split into blocks of successors
-BLOCKS = 64
-PART_TOKENS = 2_000_000  # tokens whose contexts are handled together
+START, END = np.uint64(1), np.uint64(2)  # stand beside the words' 64-bit hashes
+ORDER = 3  # words in the longest n-grams
+PART_TOKENS = 2_000_000  # tokens whose n-grams are counted together
 LARGEST_DISCOUNTED = 5
 LM_SLICE = 12 << 20
 
@@ -41,124 +39,154 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0.0], factors, [1.0]])
 
 
-@dataclass
-class Unigrams:
-    """What every task knows of single words.
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct words with A-Z in lower case, and the texts as codes into them."""
+    from xxhash import xxh64_intdigest
 
-    ``words`` (sorted hashes), ``counts`` and ``chances`` cover the most
-    frequent words; every other word, known or not, has the chance ``other``.
-    ``blocks`` sums the chances of all words per block of hashes.
-    """
+    words, codes, starts = word_codes(pc.ascii_lower(texts))
+    return np.array([xxh64_intdigest(w) for w in words.to_pylist()], np.uint64), codes, starts
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, all first bytes before all second ones and so on."""
+    from zstandard import compress
+
+    return compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    from zstandard import decompress
+
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(np.frombuffer(decompress(data), np.uint8).reshape(size, -1).T.tobytes(), kind)
+
+
+def before(values: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
+    """Value of the token before each one, and ``start`` for the first of a text."""
+    shifted = np.roll(values, 1)
+    shifted[first] = start
+    return shifted
+
+
+def ngrams(tokens: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """64-bit keys of the n-grams that end at each token, and of their contexts, for n from 1 to ``ORDER``."""
+    key = tokens
+    yield key, np.zeros_like(tokens)
+    for _ in range(1, ORDER):
+        context = before(key, first, START)
+        key = context * np.uint64(0x9E3779B97F4A7C15) + tokens
+        key = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        key ^= key >> np.uint64(32)
+        yield key, context
+
+
+def by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
+    """Ranges of sorted keys that belong to the same part."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    bounds = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
+    for a, b in zip(bounds, bounds[1:]):
+        yield int(part[a]), slice(a, b)
+
+
+def ngram_counts(tokens: np.ndarray, lengths: np.ndarray, train: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each n the distinct n-grams of some texts, and twice their count in training plus 1 if other texts have them."""
+    for keys, _ in ngrams(tokens, np.cumsum(lengths) - lengths):
+        distinct, at = np.unique(keys, return_inverse=True)
+        training = np.repeat(train, lengths)
+        counts = np.bincount(at, training, len(distinct)).astype(np.int64)
+        yield distinct, 2 * counts + (np.bincount(at, ~training, len(distinct)) > 0)
+
+
+@dataclass
+class Model:
+    """What every task knows: sizes of the training texts, discounts for each n, and the chance of an unknown word."""
 
     tokens: int
     types: int
     texts: int
-    words: np.ndarray
-    counts: np.ndarray
-    chances: np.ndarray
-    other: float
-    blocks: np.ndarray
+    factors: list[np.ndarray]
+    unknown: float
+
 
-    def place(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place of each word among the frequent ones, and whether it is there."""
-        place = np.minimum(np.searchsorted(self.words, words), max(0, len(self.words) - 1))
-        return place, self.words[place] == words if len(self.words) else np.zeros(len(words), bool)
+@dataclass
+class Level:
+    """n-grams of one length that end at each token of some texts.
 
-    def chance(self, words: np.ndarray) -> np.ndarray:
-        place, known = self.place(words)
-        return np.where(known, self.chances[place] if len(self.words) else 0.0, self.other)
+    ``mass`` is the discounted count, ``total`` the context's.  ``own`` are the
+    tokens whose n-gram these texts have to add to the sums of its context.
+    ``open`` marks n-grams not seen after a context that was.
+    """
 
-    def hot(self, words: np.ndarray) -> np.ndarray:
-        place, known = self.place(words)
-        return known & (self.counts[place] * HOT_SHARE > self.tokens) if len(self.words) else known
+    context: np.ndarray
+    count: np.ndarray
+    mass: np.ndarray
+    total: np.ndarray
+    own: np.ndarray
+    open: np.ndarray
 
+    def share(self) -> np.ndarray:
+        return self.mass / (self.total + 1)
 
-def block_of(words: np.ndarray) -> np.ndarray:
-    return words & (BLOCKS - 1)
 
+def levels(tokens: np.ndarray, lengths: np.ndarray, replies: Iterator[np.ndarray], model: Model) -> Iterator[Level]:
+    """Levels 1 to ``ORDER`` from what ``total_counts`` replied for the distinct n-grams, one at a time to save memory."""
+    first = np.cumsum(lengths) - lengths
+    total, asked = np.full(len(tokens), model.tokens), np.ones(len(tokens), bool)
+    for (keys, context), reply, factors in zip(ngrams(tokens, first), replies, model.factors):
+        _, place, at = np.unique(keys, return_index=True, return_inverse=True)
+        count, own = (reply >> 2)[at], place[reply & 2 > 0]
+        mass = factors[np.minimum(count, LARGEST_DISCOUNTED + 1)] * count
+        yield Level(context, count, mass, total, own[asked[own]], (count == 0) & (total > 0))
+        total, asked = before(count, first, model.texts), before((reply & 1 > 0)[at], first, True)
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct words with A-Z in lower case, and the texts as codes into them."""
-    from xxhash import xxh64_intdigest
 
-    words, codes, starts = word_codes(pc.ascii_lower(texts))
-    return np.array([xxh64_intdigest(w) for w in words.to_pylist()], np.uint64).view(np.int64), codes, starts
-
-
-def count_words(training: DataFrame) -> Unigrams:
-    """Count all words of ``text`` in a table partitioned by word, and derive what tasks need of it."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, size=LM_SLICE):
-            words, codes, _ = hashed_words(part["text"])
-            counts = np.bincount(codes, minlength=len(words))
-            found = [np.append(words[counts > 0], END), np.append(counts[counts > 0], len(part))]
-            yield pa.record_batch([pa.array(column) for column in found], ["word", "n"])
-
-    table = stored(training.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    levels = table.groupBy("n").agg(F.count("*").alias("types")).orderBy(F.desc("n")).toPandas()
-    tokens, types = int((levels["n"] * levels["types"]).sum()), int(levels["types"].sum())
-    frequent = levels["n"][levels["types"].cumsum() <= TOP_WORDS]
-    top = table.where(F.col("n") >= int(frequent.min())).toPandas().sort_values("word") if len(frequent) else table.limit(0).toPandas()
-    by_count = dict(zip(levels["n"], levels["types"]))
-    factors = discounts(np.array([by_count.get(r, 0) for r in range(LARGEST_DISCOUNTED + 2)]))
-    words, counts = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-    chances = factors[np.minimum(counts, LARGEST_DISCOUNTED + 1)] * counts / (tokens + 1)
-    # The rest is shared evenly by the other known words and one unknown word per block.
-    other = (1 - chances.sum()) / (types - len(words) + BLOCKS)
-    sizes = {row["block"]: row["types"] for row in table.groupBy(F.col("word").bitwiseAND(F.lit(BLOCKS - 1)).alias("block")).agg(F.count("*").alias("types")).collect()}
-    own = np.bincount(block_of(words), minlength=BLOCKS)
-    blocks = np.bincount(block_of(words), chances, BLOCKS).astype(float)  # integers when nothing was counted
-    blocks += other * (np.array([sizes.get(b, 0) for b in range(BLOCKS)]) - own + 1)
-    texts = int(top["n"][top["word"] == END].sum()) if len(top) else 0
-    return Unigrams(tokens, types, texts, words, counts, chances, other, blocks)
-
-
-def score_successors(context: np.ndarray, word: np.ndarray, times: np.ndarray, known: Unigrams) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability of each successor of its context, and how often the context's word was seen.
-
-    The rows are all occurrences of the contexts given; ``times`` is 1 where one
-    belongs to the training texts and 0 elsewhere.  A successor seen in training
-    gets its discounted share of the context's count.  Any other gets its
-    probability as a single word, times the weight that makes all successors of
-    the context sum to one.  A hot context is split by blocks of successors:
-    first the block is given a probability, then the word within it.
+def total_counts(group: pd.DataFrame) -> pd.DataFrame:
+    """Add up the counts of n-grams and reply to every slice that sent some.
+
+    A reply is four times the count in all training texts, plus 2 for the first
+    slice that has the n-gram in training, plus 1 if other texts have it.
     """
-    hot = known.hot(context)
-    block = np.where(hot, block_of(word), -1)
-    order = np.lexsort((word, block, context))
-    new_context = np.append(True, (np.diff(context[order]) != 0) | (np.diff(block[order]) != 0))
-    new_pair = new_context | np.append(True, np.diff(word[order]) != 0)
-    pair = np.cumsum(new_pair) - 1
-    count = np.bincount(pair, times[order]).astype(np.int64)
-    of_pair = (np.cumsum(new_context) - 1)[new_pair]
-    first, opening = order[new_pair], order[new_context]
-
-    factors = discounts(np.bincount(np.minimum(count, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3))
-    total = np.bincount(of_pair, count)
-    seen = factors[np.minimum(count, LARGEST_DISCOUNTED + 1)] * count / (total[of_pair] + 1)
-    whole = np.where(hot[opening], known.blocks[block[opening]], 1.0)
-    single = known.chance(word[first]) / whole[of_pair]
-    weight = (1 - np.bincount(of_pair, seen)) / (1 - np.bincount(of_pair, np.where(count > 0, single, 0.0)))
-    chance = np.where(count > 0, seen, weight[of_pair] * single)
-    place, _ = known.place(context[opening])
-    context_count = np.where(hot[opening], known.counts[place], total) if len(known.words) else total
-    chance *= np.where(hot[opening], (total + 1) / (context_count + BLOCKS), 1.0)[of_pair]
-
-    logs, counts = np.empty(len(context)), np.empty(len(context), np.int64)
-    logs[order], counts[order] = np.log10(chance)[pair], context_count[of_pair][pair]
-    return logs, counts
+    group = group.sort_values("slice")
+    keys = [np.cumsum(unpack(data, np.uint64), dtype=np.uint64) for data in group["keys"]]
+    sent = np.concatenate([unpack(data, np.int64) for data in group["data"]])
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(at, sent >> 1, len(distinct)).astype(np.int64)
+    asked = np.bincount(at, sent & 1, len(distinct)) > 0
+    reply = 4 * total[at] + asked[at]
+    counted = np.flatnonzero(sent >> 1)
+    reply[counted[np.unique(at[counted], return_index=True)[1]]] += 2
+    ends = np.cumsum([len(k) for k in keys])
+    having = np.bincount(np.minimum(total, LARGEST_DISCOUNTED + 2), minlength=LARGEST_DISCOUNTED + 3).tolist()
+    return pd.DataFrame({
+        "slice": group["slice"], "step": 0, "n": group["n"], "part": group["part"],
+        "data": [pack(part) for part in np.split(reply, ends[:-1])], "having": [having] + [None] * (len(group) - 1),
+    })
+
+
+def context_sums(group: pd.DataFrame) -> pd.DataFrame:
+    """Add up the two sums of every context and reply with those that a slice asked for."""
+    group = group.sort_values("slice")
+    keys = [np.cumsum(unpack(data, np.uint64), dtype=np.uint64) for data in group["keys"]]
+    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = [np.bincount(at, np.concatenate([unpack(data, np.float64) for data in group[name]]), len(distinct)) for name in ("data", "shorter")]
+    parts = np.split(np.stack(sums, axis=1)[at], np.cumsum([len(k) for k in keys])[:-1])
+    data = [pack(part[unpack(wanted, np.bool_)].ravel()) for part, wanted in zip(parts, group["wanted"])]
+    return pd.DataFrame({"slice": group["slice"], "step": 1, "n": group["n"], "part": group["part"], "data": data})
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text under a model of the texts for which ``training`` holds.
 
     Tokens are the words of a text (runs without ASCII white space, A-Z in lower
-    case) and one end.  All pairs of neighbouring tokens, counted or to be
-    scored, are dealt by their first word into parts, so that a part holds all
-    that follows a word; there they are counted, Good-Turing discounted, given
-    exactly normalised backoff weights, and scored.  Texts add up their parts, a
-    slice of many texts at a time.
+    case) and one end.  An n-gram seen in training gets its Good-Turing
+    discounted share of its context's count; any other gets the probability
+    after the context without its first word, times the weight that makes all
+    successors sum to one.  All words not seen in training count as one.
+
+    Texts stay together in slices.  A slice sends each of its distinct n-grams
+    once, to the part that counts it, and gets the total back; then it does the
+    same with the sums behind the weights.  So neither a frequent n-gram nor a
+    frequent context makes a part large, and every n-gram keeps its own count.
 
     Returns ``id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (add-one smoothed single tokens) and
@@ -167,72 +195,100 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     no rows.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("train"))
-    known = count_words(rows.where("train").select("text"))
-    parts = max(1, -(-known.tokens // PART_TOKENS))
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(known).values()))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        from zstandard import compress
 
-        known = Unigrams(*shared.value)
-        row = TaskContext.get().partitionId() << 33
+        number = TaskContext.get().partitionId() << 33
         for texts in slices(batches, size=LM_SLICE):
             words, codes, starts = hashed_words(texts["text"])
-            ends = starts[1:] + np.arange(1, len(starts))
-            token = np.insert(words[codes], starts[1:], END)
-            context = np.append(START, token[:-1])
-            context[np.append(0, ends[:-1])] = START
-            doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(starts) + 1)
-            spread = context.view(np.uint64) + np.where(known.hot(context), block_of(token) + 1, 0).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            part = ((spread ^ (spread >> np.uint64(29))) % np.uint64(parts)).astype(np.int32)
-            order = np.lexsort((context, part))
-            bounds = np.searchsorted(part[order], np.arange(parts + 1))
-            train = compress(texts["train"].to_numpy(zero_copy_only=False).astype(np.int8).tobytes())
-            found = []
-            for p in np.flatnonzero(np.diff(bounds)).tolist():
-                mine = order[bounds[p] : bounds[p + 1]]
-                ids = b"" if found else texts["id"].fill_null(0).to_numpy().tobytes()  # once per slice
-                found.append((p, row, compress(ids), train, *(compress(column[mine].tobytes()) for column in (doc, context, token))))
-            row += len(texts)
-            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 5]
-            yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*found), kinds)], ["part", "row", "ids", "train", "doc", "context", "token"])
-
-    def score(group: pd.DataFrame) -> pd.DataFrame:
-        from zstandard import compress, decompress
-
-        def column(name: str, kind: type) -> list[np.ndarray]:
-            return [np.frombuffer(decompress(data), kind) for data in group[name]]
-
-        docs, train = column("doc", np.int32), column("train", np.int8)
-        first = np.cumsum([0, *map(len, train)])
-        doc = np.concatenate([d + at for d, at in zip(docs, first)])
-        context, token = np.concatenate(column("context", np.int64)), np.concatenate(column("token", np.int64))
-        logs, counts = score_successors(context, token, np.concatenate(train)[doc], Unigrams(*shared.value))
-        word = context != START
-        values = np.ones(len(doc)), word & (counts > 0), np.where(word, np.log10(counts + 1.0), 0.0), logs
-        sums = np.stack([np.bincount(doc, x, first[-1]) for x in values], axis=1)
-        packed = []
-        for a, b in zip(first, first[1:]):
-            present = np.flatnonzero(sums[a:b, 0]).astype(np.int32)
-            packed.append((compress(present.tobytes()), compress(sums[a:b][present].tobytes())))
-        return pd.DataFrame({"row": group["row"], "ids": group["ids"], "doc": [p[0] for p in packed], "sums": [p[1] for p in packed]})
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        from zstandard import decompress
-
-        ids = np.frombuffer(b"".join(map(decompress, group["ids"])), np.int64)
-        total = np.zeros((len(ids), 4))
-        for doc, sums in zip(group["doc"], group["sums"]):
-            total[np.frombuffer(decompress(doc), np.int32)] += np.frombuffer(decompress(sums)).reshape(-1, 4)
-        return pd.DataFrame({"id": ids, **dict(zip(("n", "known", "base", "score"), total.T))})
-
-    dealt = rows.mapInArrow(deal, "part int, row long, ids binary, train binary, doc binary, context binary, token binary")
-    scored = dealt.groupBy("part").applyInPandas(score, "row long, ids binary, doc binary, sums binary")
-    sums = scored.groupBy("row").applyInPandas(add, "id long, n double, known double, base double, score double")
-    end_known, end_base = int(known.texts > 0), float(np.log10(known.texts + 1))
-    return sums.select(
-        "id", F.col("n").cast("long").alias("n_tokens"), (F.col("known") + end_known).cast("long").alias("n_known"),
-        F.lit(known.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + end_base - F.col("n") * float(np.log10(known.tokens + known.types + 1))).alias("base_score"), "score",
+            codes = np.insert(codes, starts[1:], len(words)).astype(np.int32)
+            lengths, train = np.diff(starts) + 1, texts["train"].to_numpy(zero_copy_only=False)
+            ids, no_id = texts["id"].fill_null(0).to_numpy(), texts["id"].is_null().to_numpy(zero_copy_only=False)
+            packed = [pack(c) for c in (ids, no_id, train, lengths, codes, np.append(words, END))]
+            sizes = [int(lengths.sum()), int(lengths[train].sum()), int(train.sum())]
+            yield pa.record_batch(
+                [pa.array([value]) for value in (number, *packed, *sizes)],
+                ["slice", "ids", "no_id", "train", "lengths", "codes", "words", "tokens", "train_tokens", "train_texts"],
+            )
+            number += 1
+
+    texts = stored(rows.mapInArrow(
+        tokenise, "slice long, ids binary, no_id binary, train binary, lengths binary, codes binary, words binary, "
+        "tokens long, train_tokens long, train_texts long"
+    ))
+    sizes = texts.agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in ("tokens", "train_tokens", "train_texts")]).first()
+    parts = max(1, -(-sizes[0] // PART_TOKENS))
+    columns = ["ids", "no_id", "train", "lengths", "codes", "words"]
+
+    def read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return unpack(row["words"], np.uint64)[unpack(row["codes"], np.int32)], unpack(row["lengths"], np.int64), unpack(row["train"], np.bool_)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                for n, (keys, counts) in enumerate(ngram_counts(*read(row))):
+                    found = [(row["slice"], n, p, pack(np.diff(keys[at], prepend=np.uint64(0))), pack(counts[at])) for p, at in by_part(keys, parts)]
+                    kinds = pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()
+                    yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*found), kinds)], ["slice", "n", "part", "keys", "data"])
+
+    sent = texts.select("slice", "train", "lengths", "codes", "words").mapInArrow(send, "slice long, n int, part int, keys binary, data binary")
+    reply = "slice long, step int, n int, part int, data binary"
+    counts = stored(sent.groupBy("n", "part").applyInPandas(total_counts, f"{reply}, having array<long>"))
+    having = np.zeros((ORDER, LARGEST_DISCOUNTED + 3))
+    for row in counts.where("having is not null").groupBy("n").agg(*[F.sum(F.col("having")[r]) for r in range(LARGEST_DISCOUNTED + 3)]).collect():
+        having[row["n"]] = row[1:]
+    factors, few = [discounts(h) for h in having], np.arange(1, LARGEST_DISCOUNTED + 1)
+    taken = float((having[0][few] * few * (1 - factors[0][few])).sum())
+    model = Model(sizes[1], int(having[0][1:].sum()), sizes[2], factors, (1 + taken) / (sizes[1] + 1))
+    # Two steps group these rows alike, so that they are shuffled once.
+    content = texts.select("slice", F.lit(-1).alias("step"), F.posexplode(F.array(*columns)).alias("n", "data"))
+    held = content.select("slice", "step", "n", F.lit(0).alias("part"), "data").union(counts.drop("having")).groupBy("slice")
+
+    def content_of(rows: pd.DataFrame) -> dict:
+        mine = rows[rows["step"] == -1]
+        return {columns[n]: data for n, data in zip(mine["n"], mine["data"])}
+
+    def replied(replies: pd.DataFrame, step: int, n: int, kind: type) -> np.ndarray:
+        mine = replies[(replies["step"] == step) & (replies["n"] == n)].sort_values("part")
+        return np.concatenate([np.empty(0, kind), *(unpack(data, kind) for data in mine["data"])])
+
+    def sum_contexts(rows: pd.DataFrame) -> pd.DataFrame:
+        number, found = int(rows["slice"].iloc[0]), []
+        tokens, lengths, _ = read(content_of(rows))
+        grams = levels(tokens, lengths, (replied(rows, 0, n, np.int64) for n in range(ORDER)), model)
+        shorter_level = next(grams)
+        for n, level in enumerate(grams, 1):
+            own = level.own
+            asked = np.unique(level.context[level.open])
+            keys, at = np.unique(np.concatenate([level.context[own], asked]), return_inverse=True)
+            seen, shorter = (np.bincount(at[: len(own)], g.mass[own], len(keys)).astype(float) for g in (level, shorter_level))
+            wanted = np.zeros(len(keys), bool)
+            wanted[at[len(own) :]] = True
+            for p, part in by_part(keys, parts):
+                found.append((number, n, p, pack(np.diff(keys[part], prepend=np.uint64(0))), *(pack(c[part]) for c in (seen, shorter, wanted))))
+            shorter_level = level
+        return pd.DataFrame(found, columns=["slice", "n", "part", "keys", "data", "shorter", "wanted"])
+
+    def score(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+        row = content_of(rows)
+        tokens, lengths, _ = read(row)
+        grams = levels(tokens, lengths, (replied(rows, 0, n, np.int64) for n in range(ORDER)), model)
+        level, first = next(grams), np.cumsum(lengths) - lengths
+        known, base = np.add.reduceat((level.count > 0).astype(np.int64), first), np.add.reduceat(np.log10(level.count + 1.0), first)
+        chance, total = np.where(level.count > 0, level.share(), model.unknown), level.total
+        for n, level in enumerate(grams, 1):
+            weight = np.ones(len(tokens))
+            seen, shorter = replied(sums, 1, n, np.float64).reshape(-1, 2)[np.unique(level.context[level.open], return_inverse=True)[1]].T
+            weight[level.open] = (1 - seen / (level.total[level.open] + 1)) / (1 - shorter / (total[level.open] + 1))
+            chance, total = np.where(level.count > 0, level.share(), weight * chance), level.total
+        logs = np.add.reduceat(np.log10(chance), first)
+        return pd.DataFrame({"id": pd.arrays.IntegerArray(unpack(row["ids"], np.int64), unpack(row["no_id"], np.bool_)), "n_tokens": lengths, "n_known": known, "base": base, "score": logs})
+
+    contexts = held.applyInPandas(sum_contexts, "slice long, n int, part int, keys binary, data binary, shorter binary, wanted binary")
+    sums = contexts.groupBy("n", "part").applyInPandas(context_sums, reply)
+    scored = held.cogroup(sums.groupBy("slice")).applyInPandas(score, "id long, n_tokens long, n_known long, base double, score double")
+    return scored.select(
+        "id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(model.tokens + model.types + 1))).alias("base_score"), "score",
     )
