@@ -120,6 +120,13 @@ def test_scores_match_a_plain_model(monkeypatch, make_docs, part_tokens):
     assert found == pytest.approx(want)
 
 
+def test_common_ngrams_are_sent_once():
+    """However many texts start alike, a slice sends each of their n-grams once."""
+    tokens = np.tile(np.array([10, 11, backoff_lm.END], np.uint64), 1000)
+    sent = list(backoff_lm.ngram_counts(tokens, np.full(1000, 3), np.arange(1000) % 2 == 0))
+    assert [(len(keys), counts.tolist()) for keys, counts in sent] == [(3, [1001] * 3)] * 3
+
+
 def test_text_scores(make_docs, odd_docs, no_docs):
     rng = random.Random(3)
     docs = make_docs([(100 + i, sentence(rng, "aa", 40), None, None) for i in range(200)]).union(odd_docs)
