@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.llm import backoff_lm, exact_dedup, language, mixing, packing, sharding, simhash, toxicity, vector_dedup
+from tickertone.llm import (
+    backoff_lm, centroids, exact_dedup, importance, language, licenses, mixing, packing, sharding, simhash, toxicity, vector_dedup,
+)
+from tickertone.llm.frames import stored
 from tickertone.sources.tables import table_path
 
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
@@ -97,3 +100,36 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability of every document under a language model; a seventh of the documents is held out."""
     scored = backoff_lm.score_texts(read(spark, base_dir, "documents"), fold("doc_id", 7) != 2)
     return scored.select(F.col("id").alias("doc_id"), (fold("id", 7) == 2).alias("held_out"), *scored.columns[1:])
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Likeness of every document to the benchmark texts, and the rank of those drawn by it."""
+    found = importance.resample(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+    return found.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licences named in every document, with the places of the common phrases."""
+    found = licenses.scan_licenses(read(spark, base_dir, "documents").select("doc_id", "text"))
+    places, common = F.col("phrases_found.start"), F.col("phrases_found.label")
+    labels = lambda column: F.array_join(F.array_sort(F.array_distinct(column)), ",")
+    certainty = F.concat(F.col("detections.certainty"), F.transform("phrases_found", lambda place: F.lit(0.7).cast("double")))
+    return found.select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"),
+        F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
+        labels(common).alias("base_labels"), labels(F.concat(common, F.col("detections.label"))).alias("labels"),
+        F.coalesce(F.array_max(certainty), F.lit(0.0)).alias("score"), "detections",
+    )
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every usable embedding, with its distance, the inertia and a digest of the centroid."""
+    found = centroids.cluster_vectors(read(spark, base_dir, "embeddings"))
+    vectors = stored(found.vectors)
+    texts = F.array(*[F.lit(",".join(map(str, centroid))) for centroid in found.centroids.tolist()] or [F.lit("")])
+    sums = vectors.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # one row per cluster
+    sums = sums.select("*", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(0))).alias("inertia"))
+    return vectors.join(F.broadcast(sums), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.get(texts, F.col("cluster")), 256).alias("centroid_sha256"),
+    )
