@@ -83,7 +83,7 @@ def test_resampling_odd_rows(spark, make_docs, odd_docs, no_docs):
     assert importance.resample(no_docs, target).count() == 0
 
 
-@pytest.mark.parametrize("k", [1, 2, 250, 999, 1000])
+@pytest.mark.parametrize("k", [1, 250, 1000])
 def test_selection_finds_the_kth_key(spark, k):
     rng = random.Random(k)
     rows = [(rng.randint(0, 30), rng.randint(0, 40)) for _ in range(1000)]

@@ -114,7 +114,8 @@ def cluster_vectors(
             to_pivots = np.sqrt(distances_to(matrix(batch["v"], dimensions), pivots))
             yield batch.append_column("to_pivots", pa.array(list(to_pivots), pa.list_(pa.float64())))
 
-    table = stored(points.mapInArrow(measure, points.schema.add("to_pivots", T.ArrayType(T.DoubleType()))))
+    schema = T.StructType([*points.schema.fields, T.StructField("to_pivots", T.ArrayType(T.DoubleType()))])
+    table = stored(points.mapInArrow(measure, schema))
     centroids = pivots
     for _ in range(rounds):
         centroids = _moved(table, centroids, pivots)
