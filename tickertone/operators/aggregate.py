@@ -10,7 +10,9 @@ beside them, and no digit of any number is cut.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,10 @@ NO_NEWS_MESSAGE = "No news found"
 BULLISH_AT = 60.0  # an unrounded score at or above this is bullish
 BEARISH_AT = 40.0  # an unrounded score at or below this is bearish
 
+SCORE_CUTS = (30, 40, 60, 70)  # where labels and reading bands begin or end
+
 _DECIMAL = "decimal(14,8)"
+_WEIGHTS = "decimal(27,8)"  # times a cut, this still compares with sums of score*w digit by digit
 DETAIL_FIELDS = ("sentiment", "score", "confidence", "reason", "title", "source", "published_utc")
 
 
@@ -54,10 +59,28 @@ def joined_sum(exact: Column, rest: Column) -> Column:
     return F.coalesce(exact.cast("double"), F.lit(0.0)) + F.coalesce(rest, F.lit(0.0))
 
 
+def mean_of_sums(sum_sw: Column, sum_w: Column, sum_sw_rest: Column, sum_w_rest: Column) -> Column:
+    """Mean score from the sums of ``weighted_parts``.
+
+    A quotient of doubles can land on the wrong side of a cut, such as
+    59.99999999999999 for articles that all score 60.  Where the sums are exact,
+    comparing them says on which side of each cut, or on which cut, it belongs.
+    """
+    quotient = joined_sum(sum_sw, sum_sw_rest) / joined_sum(sum_w, sum_w_rest)
+    placed = quotient
+    for cut in SCORE_CUTS:
+        at_cut = sum_w.cast(_WEIGHTS) * F.lit(Decimal(cut))
+        placed = (
+            F.when(sum_sw == at_cut, F.lit(float(cut)))
+            .when(sum_sw > at_cut, F.greatest(placed, F.lit(math.nextafter(cut, math.inf))))
+            .otherwise(F.least(placed, F.lit(math.nextafter(cut, -math.inf))))
+        )
+    return F.when(sum_sw.isNotNull() & sum_w_rest.isNull(), placed).otherwise(quotient)
+
+
 def weighted_mean(score: Column, confidence: Column) -> Column:
     """Aggregate: confidence-weighted mean score."""
-    sums = {name: F.sum(part) for name, part in weighted_parts(score, confidence).items()}
-    return joined_sum(sums["sum_sw"], sums["sum_sw_rest"]) / joined_sum(sums["sum_w"], sums["sum_w_rest"])
+    return mean_of_sums(**{name: F.sum(part) for name, part in weighted_parts(score, confidence).items()})
 
 
 def exact_mean(value: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.functions.text import clean_symbol_array
 from tickertone.functions.timeparse import utc_hour_start
-from tickertone.operators.aggregate import joined_sum, label, weighted_mean, weighted_parts
+from tickertone.operators.aggregate import label, mean_of_sums, weighted_mean, weighted_parts
 from tickertone.operators.feed import merge_feed_articles
 from tickertone.operators.replies import VERDICT_FIELDS, with_verdict
 from tickertone.functions.numbers import round2
@@ -195,9 +195,7 @@ def read_ticker_sentiment(spark: SparkSession, sums_dir: str) -> DataFrame:
     sums = read_upsert_table(spark, sums_dir, ["ticker"], _SUMS).where(F.col("articles") > 0)
     # Doubles that were added and taken back can leave a trace, so they count only while any are in the sum.
     some = F.col("rest") > 0
-    raw = joined_sum(F.col("sum_sw"), F.when(some, F.col("sum_sw_rest"))) / joined_sum(
-        F.col("sum_w"), F.when(some, F.col("sum_w_rest"))
-    )
+    raw = mean_of_sums(F.col("sum_sw"), F.col("sum_w"), F.when(some, F.col("sum_sw_rest")), F.when(some, F.col("sum_w_rest")))
     return sums.select(
         "ticker", round2(raw).alias("score"), label(raw).alias("sentiment"), "articles", "failed"
     )

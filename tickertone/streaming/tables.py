@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,11 +48,14 @@ def write_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
 
 
 def table_exists(spark: SparkSession, table_dir: str) -> bool:
+    """Whether anything was written yet; a damaged or unreachable table raises an error instead."""
     try:
         spark.read.parquet(table_dir).schema
         return True
-    except Exception:
-        return False
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def read_upsert_table(
