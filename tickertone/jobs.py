@@ -11,15 +11,17 @@ parameters default to the standard daily report.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators import aggregate, articles, feed as feed_ops, monitoring, replies as reply_ops
-from tickertone.operators import history, reports, scoring, sketches, verdict_audit
+from tickertone.operators import history, reports, score_model, scoring, sketches, verdict_audit
 from tickertone.params import DEFAULT_LIST, DEFAULT_LOOKBACK_DAYS, DEFAULT_NEWS_LIMIT, RunParams
-from tickertone.plans import requested_runs
+from tickertone.plans import requested_runs, restatements
 from tickertone.plans.watchlist_run import analyze_ticker as analyze_one, run_named_watchlist
 from tickertone.schemas import CURRENT_ARTICLES
 from tickertone.session import job_dir
@@ -161,6 +163,14 @@ def compare_runs(spark: SparkSession, base_dir: str, run_a: int | None = None, r
     return requested_runs.compare_runs(requested_runs.ranked_summaries(results), run_a, run_b)
 
 
+def score_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every requested run's scores as known at its time, beside today's."""
+    return restatements.score_restatements(
+        tables.feed_articles(spark, base_dir), tables.model_replies(spark, base_dir),
+        tables.analysis_runs(spark, base_dir), tables.watch_entries(spark, base_dir),
+    )
+
+
 def scoring_cost_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prompts and characters each requested run needs, and how many replies are stored."""
     return requested_runs.scoring_cost_estimate(
@@ -203,8 +213,6 @@ def merge_feed_articles(spark: SparkSession, base_dir: str, out_dir: str | None
 def validate_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Defect report per delivery; unusable deliveries go to a quarantine table with their
     problems, usable ones (with their fields) to the table read onward."""
-    import os
-
     from pyspark import StorageLevel
 
     out_dir = out_dir or job_dir(spark, "feed_validation", base_dir)
@@ -371,6 +379,17 @@ def publisher_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     return monitoring.publisher_sentiment(tables.feed_articles(spark, base_dir), _chosen(spark, base_dir))
 
 
+def estimate_unscored_news(spark: SparkSession, base_dir: str, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Estimated score of news without a usable verdict, from a model fitted to the stored verdicts.
+
+    Every fit is kept with its error in a folder of its own; ``model_dir`` names an earlier model to use instead.
+    """
+    out_dir = out_dir or os.path.join(job_dir(spark, "score_models", base_dir), uuid.uuid4().hex)
+    return score_model.estimate_unscored_news(
+        tables.feed_articles(spark, base_dir), tables.model_replies(spark, base_dir), out_dir, model_dir
+    )
+
+
 def label_score_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readable verdicts whose label contradicts their score."""
     return monitoring.label_score_conflicts(reply_ops.parse_replies(tables.model_replies(spark, base_dir)))
