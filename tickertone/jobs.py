@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
-from urllib.parse import quote
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from tickertone.operators import aggregate, articles, feed as feed_ops, monitori
 from tickertone.operators import history, reports, score_model, scoring, sketches, verdict_audit
 from tickertone.params import DEFAULT_LIST, DEFAULT_LOOKBACK_DAYS, DEFAULT_NEWS_LIMIT, RunParams
 from tickertone.plans import requested_runs, restatements
-from tickertone.plans.watchlist_run import analyze_ticker as analyze_one, run_named_watchlist
+from tickertone.plans.watchlist_run import analyze_ticker as analyze_one, run_watchlist
 from tickertone.schemas import CURRENT_ARTICLES
 from tickertone.session import job_dir
 from tickertone.sinks import results as sinks, snapshot
@@ -46,16 +46,16 @@ def _params(as_of, lookback_days, news_limit, list_name=DEFAULT_LIST) -> RunPara
     return RunParams(as_of=as_of, lookback_days=lookback_days, news_limit=news_limit, list_name=list_name)
 
 
-def _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir=None):
+def _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir=None, tickers=None):
     p = _params(as_of, lookback_days, news_limit, list_name)
     current = None
     if current_dir is not None:
         start, end = p.window
         current = snapshot.read_current_window(spark, current_dir, start.date(), (end - dt.timedelta(days=1)).date())
-    run = run_named_watchlist(
+    run = run_watchlist(
         tables.feed_articles(spark, base_dir),
         tables.model_replies(spark, base_dir),
-        tables.watch_entries(spark, base_dir),
+        watchlists.run_tickers(tables.watch_entries(spark, base_dir), list_name, tickers),
         p,
         current,
     )
@@ -70,9 +70,9 @@ def _chosen(spark, base_dir) -> DataFrame:
     return reply_ops.chosen_verdicts(tables.model_replies(spark, base_dir))
 
 
-def _list_dir(spark, name, list_name, base_dir) -> str:
+def _list_dir(spark, name, list_name, base_dir, tickers=None) -> str:
     """A folder for one watchlist's saved runs, so lists analyzed at the same time stay apart."""
-    return job_dir(spark, f"{name}/{quote(str(list_name), safe='')}", base_dir)
+    return job_dir(spark, f"{name}/{watchlists.watchlist_folder(list_name, tickers)}", base_dir)
 
 
 # ---------------------------------------------------------------- whole runs
@@ -87,15 +87,18 @@ def analyze_watchlist(
     news_limit: int | None = DEFAULT_NEWS_LIMIT,
     out_dir: str | None = None,
     current_dir: str | None = None,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rank a watchlist by news tone; save results (JSON) and summary (CSV) under the run id.
 
+    ``tickers``, when given, are analyzed instead of the named list.
+
     ``current_dir``, when given, is a current-articles table written by
     ``merge_feed_articles``; only its partitions for the lookback window are
     read, instead of deduplicating every raw delivery.
     """
-    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)
-    out_dir = out_dir or _list_dir(spark, "watchlist_runs", list_name, base_dir)
+    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir, tickers)
+    out_dir = out_dir or _list_dir(spark, "watchlist_runs", list_name, base_dir, tickers)
     return sinks.save_run(run.results, out_dir, p.run_id)
 
 

@@ -4,7 +4,7 @@ model, aggregate, rank and save.
 Fetched pages and model replies are written to the store before anything
 reads them, so later steps, task retries and re-runs never call the paid
 services again for the same run.  A restart fetches only pages that are not
-stored, and calls the model only for articles without a usable reply.
+stored or whose fetch failed, and calls the model only for articles without a usable reply.
 """
 
 from __future__ import annotations
@@ -21,28 +21,14 @@ from tickertone.operators.replies import attach_article, chosen_verdicts
 from tickertone.operators.reports import summary_table, with_rank
 from tickertone.operators.scoring import DEFAULT_CONCURRENCY, Scorer, render_prompts, resume_scoring, score_articles, store_replies
 from tickertone.params import RunParams
-from tickertone.schemas import MODEL_REPLIES, NEWS_PAGES
+from tickertone.schemas import MODEL_REPLIES
 from tickertone.sources.news_pages import ingest_news_pages, page_outcomes
-from tickertone.sources.news_service import Transport, news_requests, news_scan
+from tickertone.sources.news_service import Transport, fetch_missing_pages, news_requests
 
 CALLS_PER_ROUND = 1_000
 SUMMARY_COLUMNS = ("ticker", "score", "sentiment", "news_count", "avg_confidence", "bullish", "bearish", "neutral")
 
 
-def fetch_and_store_pages(tickers: DataFrame, params: RunParams, transport: Transport, path: str, concurrency: int) -> DataFrame:
-    """Fetch one page per ticker unless ``path`` holds it, and add it there; returns the stored pages."""
-    spark = tickers.sparkSession
-    spark.createDataFrame([], NEWS_PAGES).write.mode("ignore").parquet(path)
-    stored = spark.read.schema(NEWS_PAGES).parquet(path).select("ticker")
-    missing = tickers.join(stored, "ticker", "left_anti")
-    pages = news_scan(news_requests(missing, params), transport, parallelism=concurrency)
-    page_id = F.xxhash64("ticker", "gte", "lte", "req_limit", "fetched_ts")
-    pages.select(page_id.alias("page_id"), *[f.name for f in NEWS_PAGES.fields if f.name != "page_id"]).write.mode(
-        "append"
-    ).parquet(path)
-    return spark.read.schema(NEWS_PAGES).parquet(path).join(tickers.select("ticker"), "ticker", "left_semi").select(*NEWS_PAGES.names)
-
-
 def score_missing(
     articles: DataFrame, prompts: DataFrame, path: str, scorer: Scorer, model: str, concurrency: int, calls_per_task: int
 ) -> DataFrame:
@@ -78,12 +64,14 @@ def analyze_watchlist_live(
     so a failed one is not taken for a ticker without news.
 
     Returns the ranked summary (rank and the eight summary columns); results
-    and summary are also saved under the run id in ``store_dir``.
+    and summary are also saved under the run id in ``store_dir``, which should
+    be the watchlist's own (``watchlist_folder``): runs of other lists at the same
+    time have the same run id.
     """
     from tickertone.sinks.results import write_results_json, write_summary_csv
 
     run_dir = os.path.join(store_dir, f"run_id={params.run_id}")
-    pages = fetch_and_store_pages(tickers, params, transport, os.path.join(run_dir, "pages"), concurrency)
+    pages = fetch_missing_pages(news_requests(tickers, params), transport, os.path.join(run_dir, "pages"), concurrency)
     articles = drop_incomplete(ingest_news_pages(pages))
     page_outcomes(pages).write.mode("overwrite").parquet(os.path.join(run_dir, "page_outcomes"))
     prompts = prompts_of(articles.dropDuplicates(["ticker", "article_id"]))
