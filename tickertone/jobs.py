@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators import aggregate, articles, feed as feed_ops, monitoring, replies as reply_ops
-from tickertone.operators import history, reports, score_model, scoring, sketches, verdict_audit
+from tickertone.operators import consensus, day_sums, history, reports, score_model, scoring, sketches, verdict_audit
 from tickertone.params import DEFAULT_LIST, DEFAULT_LOOKBACK_DAYS, DEFAULT_NEWS_LIMIT, RunParams
 from tickertone.plans import requested_runs, restatements
 from tickertone.plans.watchlist_run import analyze_ticker as analyze_one, run_watchlist
@@ -393,6 +393,24 @@ def estimate_unscored_news(spark: SparkSession, base_dir: str, out_dir: str | No
     )
 
 
+def ticker_span_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every ticker's score over the spans of days that the requested runs cover, from all its news."""
+    spans = requested_runs.run_spans(requested_runs.accepted_runs(tables.analysis_runs(spark, base_dir)))
+    sums = day_sums.daily_sums(tables.feed_articles(spark, base_dir), _chosen(spark, base_dir))
+    return day_sums.span_scores(day_sums.day_blocks(sums), spans)
+
+
+def tone_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a ticker's tone shifted for good."""
+    return day_sums.tone_shifts(day_sums.daily_sums(tables.feed_articles(spark, base_dir), _chosen(spark, base_dir)))
+
+
+def consensus_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One label per ticker and article from the verdicts of the scoring model and of those on trial."""
+    replies = tables.model_replies(spark, base_dir).unionByName(tables.read_table(spark, base_dir, "trial_replies"))
+    return consensus.consensus_labels(consensus.model_votes(replies)).labels
+
+
 def label_score_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readable verdicts whose label contradicts their score."""
     return monitoring.label_score_conflicts(reply_ops.parse_replies(tables.model_replies(spark, base_dir)))

@@ -118,6 +118,12 @@ def max_news_limit(accepted: DataFrame) -> int:
     return int(row[0]) if row and row[0] is not None else DEFAULT_NEWS_LIMIT
 
 
+def run_spans(accepted: DataFrame) -> DataFrame:
+    """First and last publication day of every run.  Columns: first_day, last_day."""
+    run_day = utc_date(F.col("as_of"))
+    return accepted.select(F.date_sub(run_day, F.col("lookback")).alias("first_day"), run_day.alias("last_day"))
+
+
 def run_day_span(accepted: DataFrame):
     """First and last publication day any accepted run reads (two values from the runs table)."""
     run_day = utc_date(F.col("as_of"))
