@@ -43,6 +43,9 @@ def test_an_article_leaves_its_old_day_and_a_stopped_merge_is_finished(spark):
     snapshot.merge_into_snapshot(_delivery(spark, "a", "2026-03-01", "2026-03-01 10:00:00"), path)
     later = _delivery(spark, "a", "2026-03-05", "2026-03-06 10:00:00", "moved")
     assert snapshot.stage_merge(later, path) is not None  # stops before anything is published
+    row, = snapshot.read_snapshot(spark, path).collect()  # reading during a merge changes nothing
+    assert (row.title, str(row.published_day), row.delivery_count) == ("t", "2026-03-01", 1)
+    snapshot.merge_into_snapshot(later, path)
     row, = snapshot.read_snapshot(spark, path).collect()
     assert (row.title, str(row.published_day), row.delivery_count) == ("moved", "2026-03-05", 2)
     # An older delivery that comes late counts, but replaces nothing.

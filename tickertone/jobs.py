@@ -46,22 +46,34 @@ def _params(as_of, lookback_days, news_limit, list_name=DEFAULT_LIST) -> RunPara
     return RunParams(as_of=as_of, lookback_days=lookback_days, news_limit=news_limit, list_name=list_name)
 
 
+def _window(spark, current_dir, p: RunParams) -> DataFrame | None:
+    """The snapshot's articles of a run's days; None without a snapshot."""
+    if current_dir is None:
+        return None
+    start, end = p.window
+    return snapshot.read_current_window(spark, current_dir, start.date(), (end - dt.timedelta(days=1)).date())
+
+
 def _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir=None, tickers=None):
     p = _params(as_of, lookback_days, news_limit, list_name)
-    current = None
-    if current_dir is not None:
-        start, end = p.window
-        current = snapshot.read_current_window(spark, current_dir, start.date(), (end - dt.timedelta(days=1)).date())
     run = run_watchlist(
         tables.feed_articles(spark, base_dir),
         tables.model_replies(spark, base_dir),
         watchlists.run_tickers(tables.watch_entries(spark, base_dir), list_name, tickers),
         p,
-        current,
+        _window(spark, current_dir, p),
     )
     return run, p
 
 
+def _runs_window(spark, current_dir, runs) -> DataFrame | None:
+    """The snapshot's articles of the publication days that accepted runs cover; None without a snapshot or runs."""
+    if current_dir is None:
+        return None
+    first, last = requested_runs.run_day_span(requested_runs.accepted_runs(runs))
+    return None if first is None else snapshot.read_current_window(spark, current_dir, first, last)
+
+
 def _current(spark, base_dir, columns=feed_ops.FEED_COLUMNS) -> DataFrame:
     return feed_ops.current_articles(tables.feed_articles(spark, base_dir), columns)
 
@@ -114,17 +126,13 @@ def analyze_ticker(
 ) -> DataFrame:
     """One ticker's result row with article details; saved as JSON under ticker and run id."""
     p = _params(as_of, lookback_days, news_limit)
-    current = None
-    if current_dir is not None:
-        start, end = p.window
-        current = snapshot.read_current_window(spark, current_dir, start.date(), (end - dt.timedelta(days=1)).date())
     return analyze_one(
         tables.feed_articles(spark, base_dir),
         tables.model_replies(spark, base_dir),
         ticker,
         p,
         out_dir=out_dir or job_dir(spark, "single_ticker_runs", base_dir),
-        current=current,
+        current=_window(spark, current_dir, p),
     )
 
 
@@ -137,31 +145,29 @@ def run_requested_analyses(
     publication days some run covers are read.
     """
     runs = tables.analysis_runs(spark, base_dir)
-    current = None
-    if current_dir is not None:
-        first, last = requested_runs.run_day_span(requested_runs.accepted_runs(runs))
-        if first is not None:
-            current = snapshot.read_current_window(spark, current_dir, first, last)
     return requested_runs.run_requested_analyses(
         tables.feed_articles(spark, base_dir),
         tables.model_replies(spark, base_dir),
         runs,
         tables.watch_entries(spark, base_dir),
         out_dir=out_dir or job_dir(spark, "requested_runs", base_dir),
-        current=current,
+        current=_runs_window(spark, current_dir, runs),
     )
 
 
-def compare_runs(spark: SparkSession, base_dir: str, run_a: int | None = None, run_b: int | None = None) -> DataFrame:
+def compare_runs(
+    spark: SparkSession, base_dir: str, run_a: int | None = None, run_b: int | None = None, current_dir: str | None = None
+) -> DataFrame:
     """Two requested runs side by side (by default the two smallest accepted run ids)."""
     runs = tables.analysis_runs(spark, base_dir)
     if run_a is None or run_b is None:
         first, second = requested_runs.first_two_accepted(runs)
         run_a = first if run_a is None else run_a
         run_b = second if run_b is None else run_b
+    runs = runs.where(F.col("run_id").isin(run_a, run_b))
     results = requested_runs.run_results(
         tables.feed_articles(spark, base_dir), tables.model_replies(spark, base_dir),
-        runs.where(F.col("run_id").isin(run_a, run_b)), tables.watch_entries(spark, base_dir),
+        runs, tables.watch_entries(spark, base_dir), _runs_window(spark, current_dir, runs),
     )
     return requested_runs.compare_runs(requested_runs.ranked_summaries(results), run_a, run_b)
 
@@ -174,13 +180,12 @@ def score_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def scoring_cost_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+def scoring_cost_estimate(spark: SparkSession, base_dir: str, current_dir: str | None = None) -> DataFrame:
     """Prompts and characters each requested run needs, and how many replies are stored."""
+    runs = tables.analysis_runs(spark, base_dir)
     return requested_runs.scoring_cost_estimate(
-        tables.feed_articles(spark, base_dir),
-        tables.model_replies(spark, base_dir),
-        tables.analysis_runs(spark, base_dir),
-        tables.watch_entries(spark, base_dir),
+        tables.feed_articles(spark, base_dir), tables.model_replies(spark, base_dir),
+        runs, tables.watch_entries(spark, base_dir), _runs_window(spark, current_dir, runs),
     )
 
 
@@ -273,10 +278,13 @@ def ticker_filter(spark: SparkSession, base_dir: str, list_name: str = DEFAULT_L
 
 
 def lookback_filter(
-    spark: SparkSession, base_dir: str, as_of: dt.datetime | str = REPORT_AS_OF, lookback_days: int = DEFAULT_LOOKBACK_DAYS
+    spark: SparkSession, base_dir: str, as_of: dt.datetime | str = REPORT_AS_OF, lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+    current_dir: str | None = None,
 ) -> DataFrame:
     """Articles published within the lookback window of the run date."""
-    return articles.lookback_filter(_current(spark, base_dir, ("published_utc",)), _params(as_of, lookback_days, None))
+    p = _params(as_of, lookback_days, None)
+    current = _window(spark, current_dir, p)
+    return articles.lookback_filter(_current(spark, base_dir, ("published_utc",)) if current is None else current, p)
 
 
 def normalize_articles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -301,30 +309,31 @@ def select_news(
     as_of: dt.datetime | str = REPORT_AS_OF,
     lookback_days: int | None = DEFAULT_LOOKBACK_DAYS,
     news_limit: int | None = DEFAULT_NEWS_LIMIT,
+    current_dir: str | None = None,
 ) -> DataFrame:
     """Each watchlist ticker's newest complete articles in the lookback window."""
-    return _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)[0].selected
+    return _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)[0].selected
 
 
 def news_by_ticker(spark: SparkSession, base_dir: str, list_name: str = DEFAULT_LIST, as_of=REPORT_AS_OF,
-                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Selected articles nested per watchlist ticker (empty list without news)."""
-    run, _ = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
+    run, _ = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)
     return articles.news_by_ticker(run.selected, run.tickers)
 
 
 def render_prompts(spark: SparkSession, base_dir: str, list_name: str = DEFAULT_LIST, as_of=REPORT_AS_OF,
                    lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT,
-                   template: str = scoring.DEFAULT_TEMPLATE) -> DataFrame:
+                   template: str = scoring.DEFAULT_TEMPLATE, current_dir=None) -> DataFrame:
     """Scoring prompt of every selected article."""
-    run, _ = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
+    run, _ = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)
     return scoring.render_prompts(run.selected, template)
 
 
 def resume_scoring(spark: SparkSession, base_dir: str, list_name: str = DEFAULT_LIST, as_of=REPORT_AS_OF,
-                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Selected articles still needing a model call."""
-    run, _ = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
+    run, _ = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)
     return scoring.resume_scoring(run.selected, tables.model_replies(spark, base_dir))
 
 
@@ -434,9 +443,9 @@ def stale_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_drivers(spark: SparkSession, base_dir: str, list_name: str = DEFAULT_LIST, as_of=REPORT_AS_OF,
-                  lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                  lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """How far each selected article moves its ticker's score."""
-    return verdict_audit.score_drivers(attach_article(spark, base_dir, list_name, as_of, lookback_days, news_limit))
+    return verdict_audit.score_drivers(attach_article(spark, base_dir, list_name, as_of, lookback_days, news_limit, current_dir=current_dir))
 
 
 def score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -453,94 +462,94 @@ def reply_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attach_article(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Each selected article with its one verdict."""
-    return _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)[0].attached
+    return _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)[0].attached
 
 
 def fill_no_news(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                 lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                 lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Every watchlist ticker with its article count and the no-news result where it has none."""
-    run, _ = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
+    run, _ = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)
     return aggregate.fill_no_news(run.tickers, run.selected)
 
 
 def label_counts(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                 lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                 lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Article and label counts per ticker."""
-    return aggregate.label_counts(attach_article(spark, base_dir, list_name, as_of, lookback_days, news_limit))
+    return aggregate.label_counts(attach_article(spark, base_dir, list_name, as_of, lookback_days, news_limit, current_dir=current_dir))
 
 
 def weighted_score(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Confidence-weighted score per ticker, raw and rounded."""
-    return aggregate.weighted_score(attach_article(spark, base_dir, list_name, as_of, lookback_days, news_limit))
+    return aggregate.weighted_score(attach_article(spark, base_dir, list_name, as_of, lookback_days, news_limit, current_dir=current_dir))
 
 
 def avg_confidence(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Mean confidence per ticker."""
-    return aggregate.avg_confidence(attach_article(spark, base_dir, list_name, as_of, lookback_days, news_limit))
+    return aggregate.avg_confidence(attach_article(spark, base_dir, list_name, as_of, lookback_days, news_limit, current_dir=current_dir))
 
 
 def collect_details(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                    lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                    lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Scored articles nested per ticker, newest first."""
-    return aggregate.collect_details(attach_article(spark, base_dir, list_name, as_of, lookback_days, news_limit))
+    return aggregate.collect_details(attach_article(spark, base_dir, list_name, as_of, lookback_days, news_limit, current_dir=current_dir))
 
 
 def ticker_results(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Full result row of every watchlist ticker."""
-    return _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)[0].results
+    return _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)[0].results
 
 
 def summary_table(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                  lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                  lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Eight-column summary of the watchlist's results."""
-    return _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)[0].summary
+    return _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)[0].summary
 
 
 def rank_tickers(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                 lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                 lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Rank, ticker and score."""
-    return reports.rank_tickers(summary_table(spark, base_dir, list_name, as_of, lookback_days, news_limit))
+    return reports.rank_tickers(summary_table(spark, base_dir, list_name, as_of, lookback_days, news_limit, current_dir=current_dir))
 
 
 def label_lists(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Bullish and bearish tickers in rank order."""
-    return reports.label_lists(_run(spark, base_dir, as_of, lookback_days, news_limit, list_name)[0].ranked)
+    return reports.label_lists(_run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)[0].ranked)
 
 
 def market_average(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                   lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Ticker count and average rounded score."""
-    return reports.market_average(summary_table(spark, base_dir, list_name, as_of, lookback_days, news_limit))
+    return reports.market_average(summary_table(spark, base_dir, list_name, as_of, lookback_days, news_limit, current_dir=current_dir))
 
 
 def ticker_cards(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                 lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                 lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Display card fields per ticker."""
-    return reports.ticker_cards(ticker_results(spark, base_dir, list_name, as_of, lookback_days, news_limit))
+    return reports.ticker_cards(ticker_results(spark, base_dir, list_name, as_of, lookback_days, news_limit, current_dir=current_dir))
 
 
 def article_lines(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                  lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                  lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Display line fields per article of each ticker result."""
-    return reports.article_lines(ticker_results(spark, base_dir, list_name, as_of, lookback_days, news_limit))
+    return reports.article_lines(ticker_results(spark, base_dir, list_name, as_of, lookback_days, news_limit, current_dir=current_dir))
 
 
 def leaderboard_lines(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                      lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                      lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Fixed-width leaderboard line per ranked ticker."""
-    return reports.leaderboard_lines(_run(spark, base_dir, as_of, lookback_days, news_limit, list_name)[0].ranked)
+    return reports.leaderboard_lines(_run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)[0].ranked)
 
 
 def score_bands(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Reading band of each watchlist ticker's unrounded score."""
-    run, _ = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
+    run, _ = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)
     raw = F.coalesce(F.col("raw_score"), F.lit(aggregate.NO_NEWS_SCORE))
     return run.tickers.join(run.aggregates, "ticker", "left").select("ticker", reports.score_band(raw).alias("band"))
 
@@ -549,37 +558,37 @@ def score_bands(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
 
 
 def write_results_json(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                       lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None) -> DataFrame:
+                       lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None, current_dir=None) -> DataFrame:
     """Save every ticker result as JSON under the run id; returns the records read back."""
-    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
+    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)
     out_dir = out_dir or _list_dir(spark, "watchlist_runs", list_name, base_dir)
     sinks.write_results_json(run.results, out_dir, p.run_id)
     return sinks.read_results_json(spark, out_dir, p.run_id)
 
 
 def write_summary_csv(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                      lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None) -> DataFrame:
+                      lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None, current_dir=None) -> DataFrame:
     """Save the ranked summary as CSV under the run id; returns the file read back."""
-    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
+    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)
     out_dir = out_dir or _list_dir(spark, "watchlist_runs", list_name, base_dir)
     sinks.write_summary_csv(run.ranked, out_dir, p.run_id)
     return sinks.read_summary_csv(spark, out_dir, p.run_id)
 
 
 def write_ticker_json(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                      lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None) -> DataFrame:
+                      lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None, current_dir=None) -> DataFrame:
     """Save each ticker's result as its own JSON record; returns the records read back."""
-    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
+    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)
     out_dir = out_dir or _list_dir(spark, "ticker_runs", list_name, base_dir)
     sinks.write_ticker_json(run.results, out_dir, p.run_id)
     return sinks.read_ticker_json(spark, out_dir, p.run_id)
 
 
 def saved_result_articles(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                          lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None) -> DataFrame:
+                          lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, out_dir=None, current_dir=None) -> DataFrame:
     """Saved ticker results read back with the declared schema, one row per scored article."""
     out_dir = out_dir or _list_dir(spark, "watchlist_runs", list_name, base_dir)
-    saved = write_results_json(spark, base_dir, list_name, as_of, lookback_days, news_limit, out_dir)
+    saved = write_results_json(spark, base_dir, list_name, as_of, lookback_days, news_limit, out_dir, current_dir=current_dir)
     return sinks.saved_result_articles(saved)
 
 
@@ -641,27 +650,28 @@ def daily_ticker_scores(spark: SparkSession, base_dir: str, first_day=HISTORY_FI
     )
 
 
-def label_transitions(spark: SparkSession, base_dir: str, first_day=HISTORY_FIRST_DAY, last_day=HISTORY_LAST_DAY) -> DataFrame:
+def label_transitions(spark: SparkSession, base_dir: str, first_day=HISTORY_FIRST_DAY, last_day=HISTORY_LAST_DAY,
+                      current_dir: str | None = None) -> DataFrame:
     """Days on which a ticker's daily label changed."""
-    return history.label_transitions(daily_ticker_scores(spark, base_dir, first_day, last_day))
+    return history.label_transitions(daily_ticker_scores(spark, base_dir, first_day, last_day, current_dir=current_dir))
 
 
 # ------------------------------------------------------------ trends
 
 
 def ticker_news_freshness(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                          lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                          lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Age of each watchlist ticker's newest selected article at the run time, so scores
     resting on stale news stand out."""
-    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)
+    run, p = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)
     return reports.news_freshness(run.tickers, run.selected, p.as_of)
 
 
 def sentiment_momentum(spark, base_dir, list_name=DEFAULT_LIST, as_of=REPORT_AS_OF,
-                       lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT) -> DataFrame:
+                       lookback_days=DEFAULT_LOOKBACK_DAYS, news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
     """Each watchlist ticker's score now against the run one lookback period earlier."""
-    now = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name)[0]
+    now = _run(spark, base_dir, as_of, lookback_days, news_limit, list_name, current_dir)[0]
     p = _params(as_of, lookback_days, news_limit, list_name)
     earlier = p.as_of - dt.timedelta(days=p.lookback_days)
-    before = _run(spark, base_dir, earlier, lookback_days, news_limit, list_name)[0]
+    before = _run(spark, base_dir, earlier, lookback_days, news_limit, list_name, current_dir)[0]
     return reports.momentum(now.summary, before.summary)

@@ -220,7 +220,9 @@ def first_two_accepted(runs: DataFrame) -> tuple[int, int]:
     return first, second
 
 
-def scoring_cost_estimate(feed: DataFrame, replies: DataFrame, runs: DataFrame, entries: DataFrame) -> DataFrame:
+def scoring_cost_estimate(
+    feed: DataFrame, replies: DataFrame, runs: DataFrame, entries: DataFrame, current: DataFrame | None = None
+) -> DataFrame:
     """Prompts and characters each accepted run needs, and how many are already stored.
 
     stored counts selected articles whose chosen reply is usable (any status
@@ -230,7 +232,7 @@ def scoring_cost_estimate(feed: DataFrame, replies: DataFrame, runs: DataFrame,
 
     accepted = accepted_runs(runs)
     watch = run_watchlists(accepted, entries)
-    selected = select_run_news(feed, watch, max_news_limit(accepted))
+    selected = materialize(select_run_news(feed, watch, max_news_limit(accepted), current))  # read by two branches below
     keyed = render_prompts(selected, keys=("run_id",)).select(
         "run_id", "ticker", "article_id", F.length("prompt").alias("_chars")
     )

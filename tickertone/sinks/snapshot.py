@@ -8,8 +8,8 @@ under its folder:
     staged/, steps/                the merge under way, and which steps are done
 
 A merge rewrites only the days its articles leave or enter.  It is first staged
-whole; if it stops later, the next merge or read of the table finishes it.  One
-merge runs at a time.
+whole; if it stops later, the next merge finishes it.  One merge runs at a time,
+and reading the table never writes it.
 """
 
 from __future__ import annotations
@@ -126,8 +126,7 @@ def merge_into_snapshot(feed: DataFrame, path: str) -> None:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Every current article with its ``published_day`` (null where the time is unreadable)."""
-    finish_merge(spark, path)
+    """Every current article as last published, with its ``published_day`` (null where the time is unreadable)."""
     return _read(spark, path, "articles").where(F.col("delivery_count") > 0)
 
 
