@@ -17,9 +17,11 @@ from tickertone.llm.words import slices, word_codes
 
 START, END = np.uint64(1), np.uint64(2)  # stand beside the words' 64-bit hashes
 ORDER = 3  # words in the longest n-grams
-PART_TOKENS = 2_000_000  # tokens whose n-grams are counted together
+PART_TOKENS = 1_000_000  # tokens whose n-grams are counted together
 LARGEST_DISCOUNTED = 5
-LM_SLICE = 12 << 20
+
+# Text bytes whose n-grams a task looks up together; its memory is about 60 times as large.
+LM_SLICE = 4 << 20
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
