@@ -20,7 +20,10 @@ ORDER = 3  # words in the longest n-grams
 PART_TOKENS = 1_000_000  # tokens whose n-grams are counted together
 LARGEST_DISCOUNTED = 5
 
-# Text bytes whose n-grams a task looks up together; its memory is about 60 times as large.
+# Keys of n-grams keep their upper 52 bits.  Among a billion n-grams about two in ten million are taken for another.
+KEY_BITS = ~np.uint64(0xFFF)
+
+# Text bytes whose n-grams a task looks up together, which bounds its memory.
 LM_SLICE = 4 << 20
 
 
@@ -71,14 +74,14 @@ def before(values: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
 
 
 def ngrams(tokens: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """64-bit keys of the n-grams that end at each token, and of their contexts, for n from 1 to ``ORDER``."""
+    """Hashed keys of the n-grams that end at each token, and of their contexts, for n from 1 to ``ORDER``."""
     key = tokens
     yield key, np.zeros_like(tokens)
     for _ in range(1, ORDER):
         context = before(key, first, START)
         key = context * np.uint64(0x9E3779B97F4A7C15) + tokens
         key = (key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        key ^= key >> np.uint64(32)
+        key = (key ^ (key >> np.uint64(32))) & KEY_BITS
         yield key, context
 
 
