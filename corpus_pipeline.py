@@ -2,7 +2,9 @@
 
 Each stage takes the documents its predecessor kept, as stored Parquet, and
 returns those it keeps with the same columns; the last returns the packed
-pieces with their tokens.
+pieces with their tokens.  Columns beyond those of documents pass through
+unchanged, whatever their names.  Null and empty texts have no language and are
+dropped by the first stage; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,6 +20,21 @@ from tickertone.llm.queries import longer_first, read, tokenizer_file
 SURE_LANGUAGE = 0.5
 
 
+# What the operators read; they add results under names of their own.
+READ = ("doc_id", "text", "source")
+
+
+def wrapped(docs: DataFrame) -> DataFrame:
+    """The documents with all columns that no operator reads in one, so that results cannot replace them."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in READ]
+    return docs.select(*READ, F.struct(F.lit(0).alias("_"), *others).alias("other_columns"))
+
+
+def unwrapped(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Wrapped rows with the columns of ``docs``."""
+    return rows.select(*[F.col(name) if name in READ else F.col("other_columns")[name].alias(name) for name in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in no language that is known for sure."""
     vocabulary = tokenizer_file("byte_bpe_multi_50k.tiktoken")
@@ -28,7 +45,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return exact_dedup.exact_groups(docs).where("kept").select(*docs.columns)
+    return unwrapped(exact_dedup.exact_groups(wrapped(docs)).where("kept"), docs)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +55,9 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source gets its share of words."""
-    mixed = mixing.mix_sources(docs, mixing.cyclic_shares(docs), favour=longer_first)
-    return mixing.repeat_copies(mixed, docs.columns)
+    rows = wrapped(docs)
+    mixed = mixing.mix_sources(rows, mixing.cyclic_shares(docs), favour=longer_first)
+    return unwrapped(mixing.repeat_copies(mixed, rows.columns), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
