@@ -54,6 +54,18 @@ def test_rejected_texts_take_no_others_along(spark, make_docs, vocabulary):
     assert sorted(row.text for row in keep_known_languages(spark, docs, "").collect()) == sorted(row[1] for row in clean)
 
 
+def test_stages_leave_other_columns_alone(spark, make_docs, no_docs):
+    from corpus_pipeline import STAGES
+
+    rng = random.Random(9)
+    docs = make_docs([(i, sentence(rng, "aa", 30), "aa", "ab"[i % 2]) for i in range(40)]).withColumn("copies", F.lit("mine"))
+    for name, stage in STAGES[:-1]:
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns and found.count() > 0
+        assert [tuple(r) for r in found.select("kept", "size", "row", "score", "copies").distinct().collect()] == [("k", "s", "r", "x", "mine")], name
+        assert stage(spark, no_docs, "").count() == 0
+
+
 def test_toxic_sentences_are_found(make_docs, odd_docs, no_docs):
     rng = random.Random(2)
     rows = []
