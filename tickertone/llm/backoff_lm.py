@@ -24,7 +24,7 @@ LARGEST_DISCOUNTED = 5
 KEY_BITS = ~np.uint64(0xFFF)
 
 # Text bytes whose n-grams a task looks up together, which bounds its memory.
-LM_SLICE = 7 << 20
+LM_SLICE = 4 << 20
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
