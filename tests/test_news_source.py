@@ -100,3 +100,18 @@ def test_given_tickers_replace_the_list(spark):
     symbols = lambda tickers: sorted(r.ticker for r in run_tickers(entries, "default", tickers).collect())
     assert symbols(None) == symbols([]) == ["AB"] and symbols([" cd", "CD", ""]) == ["CD"]
     assert watchlist_folder("default", ["cd", "X"]) == watchlist_folder("other", ["X", "CD"]) != watchlist_folder("default")
+
+
+def test_task_functions_need_no_package_on_workers(tmp_path):
+    import subprocess
+    import sys
+
+    from pyspark import cloudpickle
+
+    from tickertone.operators.day_sums import segment_starts
+    from tickertone.operators.untagged import stands_alone
+    from tickertone.sources.news_service import fetch_page
+
+    (tmp_path / "functions").write_bytes(cloudpickle.dumps([fetch_page, stands_alone, segment_starts]))
+    code = "import pickle; print(pickle.load(open('functions', 'rb'))[1]('(QV)', 1, 3))"
+    assert subprocess.run([sys.executable, "-c", code], cwd=tmp_path, capture_output=True, text=True, check=True).stdout == "True\n"
