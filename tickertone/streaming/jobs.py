@@ -12,11 +12,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickertone.params import DEFAULT_NEWS_LIMIT
 from tickertone.schemas import FEED_ARTICLES, MODEL_REPLIES, NEWS_PAGES
 from tickertone.session import job_dir
 from tickertone.sinks import snapshot
 from tickertone.sources.tables import table_path
-from tickertone.streaming import queries
+from tickertone.streaming import board, queries
 from tickertone.streaming.tables import stream_source
 
 
@@ -83,3 +84,11 @@ def stream_news_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     feed = stream_source(spark, table_path(base_dir, "feed_articles"), FEED_ARTICLES)
     _await(queries.start_news_volume(feed, os.path.join(folder, "out"), os.path.join(folder, "checkpoint")))
     return queries.read_news_volume(spark, os.path.join(folder, "out"))
+
+
+def stream_latest_n(spark: SparkSession, base_dir: str, news_limit: int = DEFAULT_NEWS_LIMIT) -> DataFrame:
+    """Each ticker's newest articles, kept current while deliveries and corrections arrive."""
+    folder = _folder(spark, f"latest_{news_limit}", base_dir)
+    feed = stream_source(spark, table_path(base_dir, "feed_articles"), FEED_ARTICLES)
+    _await(board.start_latest_n(feed, os.path.join(folder, "tables"), os.path.join(folder, "checkpoint"), news_limit))
+    return board.read_latest_n(spark, os.path.join(folder, "tables"), news_limit)

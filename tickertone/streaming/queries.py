@@ -73,7 +73,8 @@ NEWS_VOLUME = T.StructType(
 )
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, on_batch, mode: str, available_now: bool) -> StreamingQuery:
+def start_batches(df: DataFrame, name: str, checkpoint: str, on_batch, mode: str, available_now: bool) -> StreamingQuery:
+    """Start a query that hands every micro-batch to ``on_batch`` and keeps its progress in ``checkpoint``."""
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(on_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -92,7 +93,7 @@ def start_feed_ingest(feed: DataFrame, table_dir: str, checkpoint: str, availabl
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.dropDuplicates(["article_id", "received_ts"]), batch_id, table_dir)
 
-    return _start(feed, "feed_ingest", checkpoint, on_batch, "append", available_now)
+    return start_batches(feed, "feed_ingest", checkpoint, on_batch, "append", available_now)
 
 
 def read_streamed_deliveries(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def current_verdicts_stream(replies: DataFrame) -> DataFrame:
 def start_reply_parse(replies: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep each (ticker, article_id)'s current verdict at ``table_dir``."""
     rows = current_verdicts_stream(replies)
-    return _start(rows, "reply_parse", checkpoint, lambda b, i: write_batch(b, i, table_dir), "update", available_now)
+    return start_batches(rows, "reply_parse", checkpoint, lambda b, i: write_batch(b, i, table_dir), "update", available_now)
 
 
 def read_current_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -187,7 +188,7 @@ def start_ticker_sentiment(
         summed = both.groupBy("ticker").agg(*[F.sum(c).alias(c) for c in values])
         write_batch(summed.select(*[F.col(f.name).cast(f.dataType) for f in _SUMS.fields]), batch_id, sums_dir)
 
-    return _start(current_verdicts_stream(replies), "ticker_sentiment", checkpoint, on_batch, "update", available_now)
+    return start_batches(current_verdicts_stream(replies), "ticker_sentiment", checkpoint, on_batch, "update", available_now)
 
 
 def read_ticker_sentiment(spark: SparkSession, sums_dir: str) -> DataFrame:
@@ -226,7 +227,7 @@ def start_page_ingest(pages: DataFrame, out_dir: str, checkpoint: str, available
         finally:
             parsed.unpersist()
 
-    return _start(pages, "page_ingest", checkpoint, on_batch, "append", available_now)
+    return start_batches(pages, "page_ingest", checkpoint, on_batch, "append", available_now)
 
 
 def read_page_articles(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -264,9 +265,9 @@ def start_news_volume(feed: DataFrame, out_dir: str, checkpoint: str, available_
     )
     d_dir, a_dir = os.path.join(out_dir, "deliveries"), os.path.join(out_dir, "articles")
     return [
-        _start(deliveries, "volume_deliveries", os.path.join(checkpoint, "deliveries"),
+        start_batches(deliveries, "volume_deliveries", os.path.join(checkpoint, "deliveries"),
                lambda b, i: write_batch(b, i, d_dir), "update", available_now),
-        _start(articles, "volume_articles", os.path.join(checkpoint, "articles"),
+        start_batches(articles, "volume_articles", os.path.join(checkpoint, "articles"),
                lambda b, i: write_batch(b, i, a_dir), "update", available_now),
     ]
 
