@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators import aggregate, articles, feed as feed_ops, monitoring, replies as reply_ops
-from tickertone.operators import consensus, day_sums, history, reports, score_model, scoring, sketches, verdict_audit
+from tickertone.operators import certainty, consensus, day_sums, history, quiet_days, reports, score_model, scoring, sketches, verdict_audit
 from tickertone.params import DEFAULT_LIST, DEFAULT_LOOKBACK_DAYS, DEFAULT_NEWS_LIMIT, RunParams
 from tickertone.plans import requested_runs, restatements
 from tickertone.plans.watchlist_run import analyze_ticker as analyze_one, run_watchlist
 from tickertone.schemas import CURRENT_ARTICLES
 from tickertone.session import job_dir
 from tickertone.sinks import results as sinks, snapshot
-from tickertone.sources import news_pages as pages_ops, news_service, tables, watchlists
+from tickertone.sources import news_gaps, news_pages as pages_ops, news_service, tables, watchlists
 
 # Reporting time of the standard daily report (UTC).
 REPORT_AS_OF = "2026-03-29T12:00:00Z"
@@ -35,6 +35,11 @@ REPORT_TICKER = "QZAX"
 # Span of the daily history backfill.
 HISTORY_FIRST_DAY = "2026-01-12"
 HISTORY_LAST_DAY = "2026-03-29"
+# Largest article limit whose cost is compared.
+LARGEST_LIMIT = 50
+# Span whose news should be stored completely.
+FETCH_FIRST_DAY = "2026-01-05"
+FETCH_LAST_DAY = "2026-03-28"
 # The model whose verdicts count, and the one on trial.
 SCORING_MODEL = "acme-llm/large-v3"
 TRIAL_MODEL = "fenwick-lm/compact-2"
@@ -448,6 +453,27 @@ def score_drivers(spark: SparkSession, base_dir: str, list_name: str = DEFAULT_L
     return verdict_audit.score_drivers(attach_article(spark, base_dir, list_name, as_of, lookback_days, news_limit, current_dir=current_dir))
 
 
+def score_certainty(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF, lookback_days=DEFAULT_LOOKBACK_DAYS,
+                    news_limit=DEFAULT_NEWS_LIMIT, current_dir=None) -> DataFrame:
+    """Chance of each label, and range of scores, of every watchlist symbol if its articles were drawn again."""
+    p = _params(as_of, lookback_days, news_limit)
+    symbols = normalize_watchlists(spark, base_dir).select("ticker").distinct()
+    run = run_watchlist(
+        tables.feed_articles(spark, base_dir), tables.model_replies(spark, base_dir), symbols, p, _window(spark, current_dir, p)
+    )
+    return certainty.score_certainty(run.attached)
+
+
+def news_limit_tradeoff(spark: SparkSession, base_dir: str, as_of=REPORT_AS_OF, lookback_days=DEFAULT_LOOKBACK_DAYS,
+                        max_limit: int = LARGEST_LIMIT, current_dir=None) -> DataFrame:
+    """Model calls and distortion of scores under every article limit, over all watchlist symbols."""
+    p = _params(as_of, lookback_days, max_limit)
+    return certainty.news_limit_tradeoff(
+        tables.feed_articles(spark, base_dir), _chosen(spark, base_dir), normalize_watchlists(spark, base_dir), p, max_limit,
+        _window(spark, current_dir, p),
+    )
+
+
 def score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of readable scores per ticker."""
     return sketches.score_quantiles(reply_ops.apply_fallback(tables.model_replies(spark, base_dir)))
@@ -630,6 +656,11 @@ def resolve_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages_ops.resolve_pages(tables.news_pages(spark, base_dir))
 
 
+def plan_news_backfill(spark: SparkSession, base_dir: str, first_day=FETCH_FIRST_DAY, last_day=FETCH_LAST_DAY) -> DataFrame:
+    """Requests for the days on which some watchlist ticker's news was never completely fetched."""
+    return news_gaps.plan_news_backfill(normalize_watchlists(spark, base_dir), tables.news_pages(spark, base_dir), first_day, last_day)
+
+
 # ------------------------------------------------------------ history
 
 
@@ -656,6 +687,15 @@ def label_transitions(spark: SparkSession, base_dir: str, first_day=HISTORY_FIRS
     return history.label_transitions(daily_ticker_scores(spark, base_dir, first_day, last_day, current_dir=current_dir))
 
 
+def estimate_quiet_days(spark: SparkSession, base_dir: str, first_day=HISTORY_FIRST_DAY, last_day=HISTORY_LAST_DAY,
+                        current_dir: str | None = None) -> DataFrame:
+    """Estimated scores for each ticker's days without news, from the tickers named with it."""
+    feed = tables.feed_articles(spark, base_dir)
+    daily = daily_ticker_scores(spark, base_dir, first_day, last_day, current_dir=current_dir)
+    symbols = articles.mentions(feed.select("tickers")).distinct()
+    return quiet_days.estimate_quiet_days(symbols, daily, monitoring.co_mentions(feed), first_day, last_day)
+
+
 # ------------------------------------------------------------ trends
 
 
