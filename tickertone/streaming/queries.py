@@ -109,13 +109,13 @@ def read_current_articles(spark: SparkSession, table_dir: str) -> DataFrame:
 # --------------------------------------------------------------- reply parse
 
 
-def current_verdicts_stream(replies: DataFrame) -> DataFrame:
-    """Running chosen reply per (ticker, article_id) with its verdict."""
+def current_verdicts_stream(replies: DataFrame, carried: tuple[str, ...] = ("reply_id",)) -> DataFrame:
+    """Running chosen reply per (ticker, article_id) with its verdict and the reply's ``carried`` columns."""
     parsed = with_verdict(replies.select("reply_id", "ticker", "article_id", "requested_ts", "response", "error"))
     chosen = parsed.groupBy("ticker", "article_id").agg(
-        F.max_by(F.struct("reply_id", *VERDICT_FIELDS), F.struct("requested_ts", "reply_id")).alias("_v")
+        F.max_by(F.struct(*carried, *VERDICT_FIELDS), F.struct("requested_ts", "reply_id")).alias("_v")
     )
-    return chosen.select("ticker", "article_id", "_v.reply_id", *[f"_v.{k}" for k in VERDICT_FIELDS])
+    return chosen.select("ticker", "article_id", *[f"_v.{k}" for k in (*carried, *VERDICT_FIELDS)])
 
 
 def start_reply_parse(replies: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
