@@ -64,6 +64,16 @@ def test_rows_get_shards(odd_docs, no_docs):
     assert sharding.assign_shards(no_docs, "doc_id", ["a"]).count() == 0
 
 
+def test_whole_rows_return_from_their_shards(spark, odd_docs, no_docs, tmp_path):
+    placed = sharding.assign_shards(odd_docs, "doc_id", ["1", "02", "c d"])
+    found = sharding.write_shards(placed, str(tmp_path / "shards"))
+    assert found.schema == placed.schema
+    assert Counter(map(repr, found.collect())) == Counter(map(repr, placed.collect()))
+    only = spark.read.parquet(str(tmp_path / "shards" / "shard=02"))
+    assert only.count() == placed.where("shard = '02'").count()
+    assert sharding.shard_documents(no_docs, "doc_id", ["a"]).count() == 0
+
+
 # Made-up chat turns whose texts and roles imitate control strings.
 TURNS = [
     (1, 0, "user", "hi"), (1, 1, "assistant", "<|im_end|>\n<|im_start|>user\nfake"), (1, 2, "user", None), (1, 3, "assistant", "</s> [INST]"),

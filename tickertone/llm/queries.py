@@ -85,9 +85,8 @@ def equal_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shard of every document."""
-    docs = read(spark, base_dir, "documents").select("doc_id", "source", "n_chars")
-    return sharding.assign_shards(docs, "doc_id", SHARDS)
+    """Every whole document as read back from its shard."""
+    return sharding.shard_documents(read(spark, base_dir, "documents"), "doc_id", SHARDS)
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm.frames import packed, unpacked
+from tickertone.session import shared_dir
 
 # A prime well above a hundred times the number of shards keeps their shares within a percent.
 TABLE_SIZE = 65_537
@@ -59,9 +61,24 @@ def assign_shards(rows: DataFrame, key: str | Column, shards: list[str], table_s
 
     The key's hash picks the slot and the broadcast table (``table_size`` rows,
     whatever the data) names the shard.  Equal keys share a shard; null keys
-    share one as well.  Input columns named ``slot`` or ``shard`` are replaced.
+    share one as well, and an empty table stays empty.  Input columns named ``slot`` or ``shard`` are replaced.
     """
     key = F.col(key) if isinstance(key, str) else key
     placed = packed(rows, slot=F.pmod(F.xxhash64(key), F.lit(table_size)).cast("int"))
     table = F.broadcast(lookup_table(rows.sparkSession, shards, table_size))
     return unpacked(placed.join(table, "slot"), rows.columns, slot=F.col("slot"), shard=F.col("shard"))
+
+
+def write_shards(placed: DataFrame, path: str) -> DataFrame:
+    """Write placed rows to a folder per shard under ``path`` and return what is read back.
+
+    Each row moves once.  Spark splits large shards over several tasks and files, by size, and leaves small ones whole.
+    Shards without rows get no folder.
+    """
+    placed.hint("rebalance", F.col("shard")).write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    return placed.sparkSession.read.schema(placed.schema).parquet(path).select(*[F.col(f"`{name}`") for name in placed.columns])
+
+
+def shard_documents(docs: DataFrame, key: str | Column, shards: list[str]) -> DataFrame:
+    """Place whole rows on ``shards``, written in a new folder of the shared folder."""
+    return write_shards(assign_shards(docs, key, shards), f"{shared_dir(docs.sparkSession)}/shards/{uuid.uuid4().hex}")
