@@ -112,6 +112,12 @@ def latest_n(current: DataFrame, news_limit: int) -> DataFrame:
     return ranked.where(F.col("position") <= news_limit).select("ticker", "position", "article_id", "published_ts")
 
 
+def flag_complete(articles: DataFrame) -> DataFrame:
+    """Replace title and description by ``_complete``, which says that both are there, so no text has to be shuffled."""
+    complete = is_present(F.col("title")) & is_present(F.col("description"))
+    return articles.withColumn("_complete", complete).drop("title", "description")
+
+
 def with_text(chosen: DataFrame, texts: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
     """Fetch the text of chosen articles and drop incomplete ones.
 

@@ -9,10 +9,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.text import is_present
 from tickertone.functions.timeparse import parse_published
 from tickertone.operators.aggregate import BEARISH_AT, BULLISH_AT, NO_NEWS_SCORE, label, scaled_weight, weighted_mean
-from tickertone.operators.articles import in_window, mentions, newest_first
+from tickertone.operators.articles import flag_complete, in_window, mentions, newest_first
 from tickertone.operators.feed import current_articles
 from tickertone.operators.replies import attach_article
 from tickertone.params import RunParams
@@ -68,18 +67,13 @@ def news_limit_tradeoff(
     Only tickers with a complete article in the lookback window count.  Just the newest ``max_limit`` articles per
     ticker are ranked; the scores of all news are plain sums.  Columns: news_limit, calls, label_changes, mean_change.
     """
-    if current is None:
-        # Only whether the text is there goes through the shuffle, not the text.
-        flagged = feed.withColumn("_complete", is_present(F.col("title")) & is_present(F.col("description")))
-        current = current_articles(flagged, ("published_utc", "_complete", "tickers"))
-    else:
-        current = current.withColumn("_complete", is_present(F.col("title")) & is_present(F.col("description")))
+    fields = ("published_utc", "_complete", "tickers")
+    current = current_articles(flag_complete(feed), fields) if current is None else flag_complete(current)
     timed = current.select("article_id", "tickers", "_complete", parse_published(F.col("published_utc")).alias("published_ts"))
     named = materialize(mentions(in_window(timed, params)).join(tickers.select("ticker").distinct(), "ticker", "left_semi"))
 
     def scored(articles: DataFrame) -> DataFrame:
-        unused = {name: F.lit(None).cast("string") for name in ("title", "source", "published_utc")}
-        return attach_article(articles.where("_complete").withColumns(unused), verdicts)
+        return attach_article(articles.where("_complete"), verdicts, carried=())
 
     raw = weighted_mean(F.col("score"), F.col("confidence"))
     full = scored(named.withColumn("position", F.lit(0))).groupBy("ticker").agg(raw.alias("full_score"))

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import round2
-from tickertone.functions.text import is_present
 from tickertone.functions.timeparse import as_utc, parse_published, utc_date
 from tickertone.operators.aggregate import label, sentiment_aggregates
-from tickertone.operators.articles import mentions, newest_first
+from tickertone.operators.articles import flag_complete, mentions, newest_first
 from tickertone.operators.feed import current_articles
 from tickertone.operators.replies import attach_article
 from tickertone.params import DEFAULT_LOOKBACK_DAYS, DEFAULT_NEWS_LIMIT
@@ -48,26 +47,17 @@ def daily_ticker_scores(
     Columns: ticker, day, score, sentiment, news_count, avg_confidence.
     """
     first, last = _as_date(first_day), _as_date(last_day)
-    if current is None:
-        current = current_articles(feed, ("published_utc", "title", "description", "author", "publisher", "tickers"))
-    timed = current.select(
-        "article_id",
-        "tickers",
-        "published_utc",
-        "title",
-        F.col("publisher.name").alias("source"),
-        (is_present(F.col("title")) & is_present(F.col("description"))).alias("_complete"),
-        parse_published(F.col("published_utc")).alias("published_ts"),
-    ).where(F.col("published_ts").isNotNull())
+    fields = ("published_utc", "_complete", "tickers")
+    current = current_articles(flag_complete(feed), fields) if current is None else flag_complete(current)
+    timed = current.select("article_id", "tickers", "_complete", parse_published(F.col("published_utc")).alias("published_ts"))
+    timed = timed.where(F.col("published_ts").isNotNull())
     pub_day = utc_date(F.col("published_ts"))
     lo = F.greatest(pub_day, F.lit(first))
     hi = F.least(F.date_add(pub_day, lookback_days), F.lit(last))
     spread = timed.where(lo <= hi).withColumn("day", F.explode(F.sequence(lo, hi)))
     ranked = mentions(spread).withColumn("position", F.row_number().over(newest_first("ticker", "day")))
     selected = ranked.where(F.col("position") <= news_limit).where("_complete")
-    attached = attach_article(
-        selected.withColumn("source", F.coalesce("source", F.lit("Unknown"))), verdicts, keys=("ticker", "day")
-    )
+    attached = attach_article(selected, verdicts, keys=("ticker", "day"), carried=())
     aggs = sentiment_aggregates(attached, keys=("ticker", "day"), with_details=False)
     return aggs.select(
         "ticker",

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.text import clean_symbol_array, is_present
+from tickertone.functions.text import clean_symbol_array
 from tickertone.functions.timeparse import parse_published, utc_date
 from tickertone.operators.aggregate import label, weighted_mean
-from tickertone.operators.articles import mentions
+from tickertone.operators.articles import flag_complete, mentions
 from tickertone.operators.feed import current_articles
 from tickertone.operators.replies import with_verdict
 from tickertone.operators.sizing import spread_for_cpu
@@ -55,9 +55,7 @@ def news_volume(feed: DataFrame) -> DataFrame:
     complete counts those with a title and a description.  Columns: ticker,
     day, articles, complete.
     """
-    # Only whether the text is there goes through the shuffle, not the text.
-    flagged = feed.withColumn("_complete", is_present(F.col("title")) & is_present(F.col("description")))
-    current = current_articles(flagged, ("published_utc", "_complete", "tickers"))
+    current = current_articles(flag_complete(feed), ("published_utc", "_complete", "tickers"))
     dated = current.select(
         "article_id",
         "tickers",

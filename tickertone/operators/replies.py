@@ -237,14 +237,17 @@ def article_weights(replies: DataFrame) -> DataFrame:
     )
 
 
-def attach_article(selected: DataFrame, verdicts: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
+def attach_article(
+    selected: DataFrame, verdicts: DataFrame, keys: tuple[str, ...] = ("ticker",),
+    carried: tuple[str, ...] = ("title", "source", "published_utc"),
+) -> DataFrame:
     """Pair each selected article with its one verdict.
 
     Articles without a stored reply get the call_failed fallback.  The
     article's own title, source and publication time are kept.  ``keys`` are
     the per-article scope columns besides article_id (the ticker, and a run id
     for batches of runs).  Columns: *keys, article_id, position, status,
-    sentiment, score, confidence, reason, title, source, published_utc.
+    sentiment, score, confidence, reason, *carried (the article's own).
     """
     joined = selected.join(
         verdicts.select("ticker", "article_id", *VERDICT_FIELDS), ["ticker", "article_id"], "left"
@@ -259,7 +262,5 @@ def attach_article(selected: DataFrame, verdicts: DataFrame, keys: tuple[str, ..
         F.when(missing, F.lit(FALLBACK_SCORE)).otherwise(F.col("score")).alias("score"),
         F.when(missing, F.lit(FALLBACK_CONFIDENCE)).otherwise(F.col("confidence")).alias("confidence"),
         F.when(missing, F.lit(FALLBACK_REASON)).otherwise(F.col("reason")).alias("reason"),
-        "title",
-        "source",
-        "published_utc",
+        *carried,
     )
