@@ -226,22 +226,14 @@ def merge_feed_articles(spark: SparkSession, base_dir: str, out_dir: str | None
 def validate_feed(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Defect report per delivery; unusable deliveries go to a quarantine table with their
     problems, usable ones (with their fields) to the table read onward."""
-    from pyspark import StorageLevel
-
     out_dir = out_dir or job_dir(spark, "feed_validation", base_dir)
     feed = tables.feed_articles(spark, base_dir)
-    report = feed_ops.validate_feed(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        report.where(~F.col("usable")).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
-        usable = report.where("usable").select("article_id", "received_ts")
-        deliveries = feed.dropDuplicates(["article_id", "received_ts"])
-        deliveries.join(usable, ["article_id", "received_ts"], "left_semi").write.mode("overwrite").parquet(
-            os.path.join(out_dir, "usable")
-        )
-        report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
-    finally:
-        report.unpersist()
-    return spark.read.parquet(os.path.join(out_dir, "report"))
+    quarantine, usable, report_dir = (os.path.join(out_dir, name) for name in ("quarantine", "usable", "report"))
+    feed_ops.validate_feed(feed).write.mode("overwrite").parquet(report_dir)
+    report = spark.read.parquet(report_dir)
+    report.where(~F.col("usable")).write.mode("overwrite").parquet(quarantine)
+    feed_ops.usable_deliveries(feed).write.mode("overwrite").parquet(usable)
+    return report
 
 
 def redelivery_changes(spark: SparkSession, base_dir: str) -> DataFrame:

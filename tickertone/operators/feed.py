@@ -67,36 +67,39 @@ def merge_feed_articles(feed: DataFrame) -> DataFrame:
     )
 
 
-def validate_feed(feed: DataFrame) -> DataFrame:
-    """Check each distinct delivery for defects.
+def with_problems(feed: DataFrame) -> DataFrame:
+    """Add each delivery's defects and whether it can be used all the same.
 
     problems lists, in order: bad_time, no_title, no_description, no_tickers,
     no_publisher.  usable is false when the time or the tickers are unusable.
-    Columns: article_id, received_ts, repeats, problems, usable.
     """
-    deliveries = feed.groupBy("article_id", "received_ts").agg(
-        F.count(F.lit(1)).alias("repeats"),
-        F.any_value(F.struct("published_utc", "title", "description", "tickers", "publisher")).alias("_d"),
-    )
-    bad_time = parse_published(F.col("_d.published_utc")).isNull()
-    no_tickers = F.size(clean_symbol_array(F.col("_d.tickers"))) == 0
+    bad_time = parse_published(F.col("published_utc")).isNull()
+    no_tickers = F.size(clean_symbol_array(F.col("tickers"))) == 0
     checks = [
         ("bad_time", bad_time),
-        ("no_title", ~is_present(F.col("_d.title"))),
-        ("no_description", ~is_present(F.col("_d.description"))),
+        ("no_title", ~is_present(F.col("title"))),
+        ("no_description", ~is_present(F.col("description"))),
         ("no_tickers", no_tickers),
-        ("no_publisher", F.col("_d.publisher.name").isNull()),
+        ("no_publisher", F.col("publisher.name").isNull()),
     ]
-    problems = F.filter(
-        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull()
-    )
-    return deliveries.select(
-        "article_id",
-        "received_ts",
-        "repeats",
-        problems.alias("problems"),
-        (~bad_time & ~no_tickers).alias("usable"),
+    found = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
+    return feed.withColumns({"problems": F.filter(found, lambda x: x.isNotNull()), "usable": ~bad_time & ~no_tickers})
+
+
+def validate_feed(feed: DataFrame) -> DataFrame:
+    """Check each distinct delivery for defects; its text stays out of the shuffle.
+
+    Columns: article_id, received_ts, repeats, problems, usable (see ``with_problems``).
+    """
+    checked = with_problems(feed).groupBy("article_id", "received_ts").agg(
+        F.count(F.lit(1)).alias("repeats"), F.any_value(F.struct("problems", "usable")).alias("_d")
     )
+    return checked.select("article_id", "received_ts", "repeats", "_d.problems", "_d.usable")
+
+
+def usable_deliveries(feed: DataFrame) -> DataFrame:
+    """The deliveries that can be used, each once, with their fields."""
+    return with_problems(feed).where("usable").drop("problems", "usable").dropDuplicates(["article_id", "received_ts"])
 
 
 def redelivery_changes(feed: DataFrame) -> DataFrame:
