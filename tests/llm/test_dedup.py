@@ -123,3 +123,32 @@ def test_vector_groups_match_brute_force(spark):
     assert sum(found[i].component_id == want[i] for i in want) >= 0.99 * len(rows)
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(vectors), len(rows)))
     assert vector_dedup.vector_groups(spark.createDataFrame([], "vec_id long, embedding array<double>")).count() == 0
+
+
+def test_vector_search_holds_only_a_batch_of_queries():
+    """A shard's answers leave batch by batch, and large groups of near copies take bounded memory."""
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=64) + rng.normal(size=(2_000, 64)) * 0.05  # all close to each other
+    read = []
+
+    def batches():
+        for turn in [6] + [7] * 6:
+            read.append(turn)
+            values = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), 64).cast(pa.list_(pa.float64()))
+            yield pa.record_batch([pa.array(np.full(2_000, turn)), pa.array(np.arange(2_000)), values], ["turn", "node", "vector"])
+
+    tracemalloc.start()
+    links, first_answer = 0, None
+    for batch in vector_dedup.shard_links(batches(), 0.9):
+        first_answer = first_answer or len(read)
+        links += batch.num_rows
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert first_answer == 2
+    assert links == 6 * 2_000 * 1_999
+    assert peak < 250e6

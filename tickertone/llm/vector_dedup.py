@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import pickle
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,13 +14,15 @@ from tickertone.llm.components import connected_components
 from tickertone.llm.frames import stored
 
 MIN_COSINE = 0.9
-SHARD_VECTORS = 40_000  # vectors of a shard at most, which bounds a task's memory
-MIN_SHARDS = 6
+SHARD_VECTORS = 20_000  # vectors of a shard, about, which bounds a task's memory
+MIN_SHARDS = 11
 NEIGHBOURS = 12  # links a vector gets on each upper level; twice as many on the ground level
 FIRST_BEAM = 32
-AUDITED = 200  # queries per shard whose answers are compared with brute force
+WIDEST_BEAM = 256  # queries that need more are compared with the whole shard
+AUDITED = 200  # queries of a batch whose answers are compared with brute force
 MIN_RECALL = 0.99
 QUERY_BLOCK = 1_000  # queries searched together
+PAIR_BLOCK = 50_000  # pairs whose cosines are checked together
 
 
 class SmallWorld:
@@ -32,13 +35,6 @@ class SmallWorld:
         self.order = np.argsort(-levels, kind="stable")  # vectors of high levels come first
         self.levels = [self._build(self.order[: int((levels >= level).sum())], level) for level in range(levels.max(initial=0) + 1)]
 
-    @classmethod
-    def restored(cls, vectors: np.ndarray, order: np.ndarray, levels: list[np.ndarray]) -> SmallWorld:
-        """A graph from the parts of one built before."""
-        graph = cls.__new__(cls)
-        graph.vectors, graph.order, graph.levels = vectors, order, levels
-        return graph
-
     def _build(self, members: np.ndarray, level: int) -> np.ndarray:
         """Links of one level: members join in growing batches, each linked to the nearest found so far."""
         width = NEIGHBOURS * (2 if level == 0 else 1)
@@ -140,48 +136,87 @@ class SmallWorld:
         return self._walk(self.levels[0], queries, entries, min(beam, len(self.vectors)))
 
 
-def close_pairs(graph: SmallWorld, queries: np.ndarray, min_cosine: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Query and vector places of all pairs found at ``min_cosine`` or more.
+def close_pairs(graph: SmallWorld, queries: np.ndarray, min_cosine: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Query and vector places of all pairs found at ``min_cosine`` or more, some at a time.
 
     The beam doubles for queries all of whose answers are that close, since
-    there may be more.
+    there may be more.  Those that outgrow ``WIDEST_BEAM``, as in large groups
+    of near copies, are compared with every vector of the shard.
     """
-    pairs = [(np.zeros(0, int), np.zeros(0, int))]
     for start in range(0, len(queries), QUERY_BLOCK):
         places, width = np.arange(start, min(start + QUERY_BLOCK, len(queries))), beam
-        while len(places):
+        while len(places) and width <= WIDEST_BEAM:
             found, near = graph.search(queries[places], width)
             close = near >= min_cosine - 1e-4
             more = close.all(axis=1) & (width < len(graph.vectors))
             q, c = np.nonzero(close & ~more[:, None])
-            pairs.append((places[q], found[q, c]))
+            yield places[q], found[q, c]
             places, width = places[more], width * 2
-    return np.concatenate([p[0] for p in pairs]), np.concatenate([p[1] for p in pairs])
+        for some in np.array_split(places, -(-len(places) // AUDITED) or 1):
+            q, c = np.nonzero(queries[some] @ graph.vectors.T >= min_cosine - 1e-4)
+            yield some[q], c
+
+
+def close_enough(a: np.ndarray, b: np.ndarray, pairs: tuple[np.ndarray, np.ndarray], min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Those pairs of rows of ``a`` and ``b`` whose cosine is at least ``min_cosine``, a block at a time."""
+    for start in range(0, len(pairs[0]), PAIR_BLOCK):
+        q, c = (side[start : start + PAIR_BLOCK] for side in pairs)
+        sure = np.einsum("nd,nd->n", a[q], b[c]) >= min_cosine
+        yield q[sure], c[sure]
 
 
 def audited_beam(graph: SmallWorld, queries: np.ndarray, min_cosine: float) -> int:
     """The smallest beam that finds ``MIN_RECALL`` of the pairs brute force finds for some of the queries."""
     some = queries[:: max(1, len(queries) // AUDITED)]
     truth, beam = int((some @ graph.vectors.T >= min_cosine).sum()), FIRST_BEAM
-    while beam < len(graph.vectors):
-        q, c = close_pairs(graph, some, min_cosine, beam)
-        if (np.einsum("nd,nd->n", some[q], graph.vectors[c]) >= min_cosine).sum() >= MIN_RECALL * truth:
+    while beam <= WIDEST_BEAM:
+        pairs = (found for pairs in close_pairs(graph, some, min_cosine, beam) for found in close_enough(some, graph.vectors, pairs, min_cosine))
+        if sum(len(q) for q, _ in pairs) >= MIN_RECALL * truth:
             break
         beam *= 2
     return beam
 
 
-def _unit(column: pd.Series) -> np.ndarray:
-    vectors = np.stack(column.to_numpy()).astype(np.float64)
-    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+def _unit(column: pa.ListArray) -> np.ndarray:
+    vectors = column.flatten().to_numpy().reshape(len(column), -1)
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def shard_links(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+    """Links between the vectors of a shard and those that ask for it.
+
+    ``turn`` is twice the shard's number for its own vectors, which come first
+    and make up its graph, and one more for the vectors to look up, which are
+    only held a batch at a time.
+    """
+    shard, held, graph = None, [], None
+    for batch in batches:
+        turn, node = batch["turn"].to_numpy(), batch["node"].to_numpy()
+        for start, end in pairwise(np.flatnonzero(np.diff(turn, prepend=-1, append=-1))):
+            number, asking = divmod(int(turn[start]), 2)
+            rows = node[start:end], _unit(batch["vector"].slice(start, end - start))
+            if not asking:
+                if number != shard:
+                    shard, held, graph = number, [], None
+                held.append(rows)
+            elif number == shard:  # else that shard has no vectors
+                if graph is None:
+                    nodes, exact = map(np.concatenate, zip(*held))
+                    held, graph = [], SmallWorld(exact.astype(np.float32))
+                queries = rows[1].astype(np.float32)
+                for pairs in close_pairs(graph, queries, min_cosine, audited_beam(graph, queries, min_cosine)):
+                    for q, c in close_enough(rows[1], exact, pairs, min_cosine):
+                        a, b = rows[0][q], nodes[c]
+                        yield pa.record_batch([a[a != b], b[a != b]], ["a", "b"])
+
+
 def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = MIN_COSINE) -> DataFrame:
     """Link vectors with a cosine of at least ``min_cosine`` and group them.
 
     Equal vectors are searched once.  The distinct ones are dealt over shards,
-    each shard builds a graph, and every vector is looked up in every shard with
+    each of which builds a graph.  Every vector is looked up in its own shard and
+    in the following half of the others, so that each two shards meet once, with
     a beam that an audit against brute force has proved wide enough; the cosine
     of every pair found is then checked in double precision.
 
@@ -196,34 +231,13 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     usable = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     sound = stored(rows.withColumn("vector", F.when(usable, F.col("vector"))))
     distinct = stored(sound.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    shards = max(MIN_SHARDS, -(-distinct.count() // SHARD_VECTORS))
+    shards = max(MIN_SHARDS, -(-distinct.count() // SHARD_VECTORS)) | 1  # an odd number
     # Vectors of one length make up their own run of shards.
-    first = F.size("vector") * F.lit(shards).cast("long")
-    dealt = distinct.select("node", "vector", (first + F.pmod(F.xxhash64("node"), F.lit(shards))).alias("shard"))
-
-
-    def build(shard: pd.DataFrame) -> pd.DataFrame:
-        exact = _unit(shard["vector"])
-        graph = SmallWorld(exact.astype(np.float32))
-        packed = pickle.dumps((shard["node"].to_numpy(), exact, graph.order, graph.levels))
-        return pd.DataFrame({"shard": [shard["shard"].iloc[0]], "graph": [packed]})
-
-    def search(pair: pd.DataFrame) -> pd.DataFrame:
-        nodes, exact, order, levels = pickle.loads(pair["graph"].iloc[0])
-        asking, exact_queries, _, _ = pickle.loads(pair["asking"].iloc[0])
-        graph, queries = SmallWorld.restored(exact.astype(np.float32), order, levels), exact_queries.astype(np.float32)
-        q, c = close_pairs(graph, queries, min_cosine, audited_beam(graph, queries, min_cosine))
-        sure = np.einsum("nd,nd->n", exact_queries[q], exact[c]) >= min_cosine
-        a, b = asking[q[sure]], nodes[c[sure]]
-        return pd.DataFrame({"a": a[a != b], "b": b[a != b]})
-
-    graphs = stored(dealt.groupBy("shard").applyInPandas(build, "shard long, graph binary"))
-    own_first = F.col("shard") - F.col("shard") % shards
-    asking = graphs.select(
-        F.col("graph").alias("asking"), F.col("shard").alias("from"), F.explode(F.sequence(own_first, own_first + shards - 1)).alias("shard")
-    )
-    found = graphs.join(asking, "shard").groupBy("shard", "from").applyInPandas(search, "a long, b long")
-    links = stored(found)
+    own, first = F.pmod(F.xxhash64("node"), F.lit(shards)), F.size("vector") * F.lit(shards).cast("long")
+    asked = F.transform(F.sequence(F.lit(0), F.lit(shards // 2)), lambda step: 2 * (first + (own + step) % shards) + 1)
+    dealt = distinct.select("node", "vector", F.explode(F.concat(F.array(2 * (first + own)), asked)).alias("turn"))
+    by_shard = dealt.repartitionById(shards, (F.floor(F.col("turn") / 2) % shards).cast("int")).sortWithinPartitions("turn")
+    links = stored(by_shard.mapInArrow(lambda batches: shard_links(batches, min_cosine), "a long, b long"))
     links = links.union(links.select("b", "a")).distinct()
 
     copies = distinct.select(F.col("node").alias("b"), "copies")
