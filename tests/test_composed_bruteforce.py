@@ -4,9 +4,11 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from tickertone import jobs
+from tickertone.plans import requested_runs
 
 
 def _pd(spark, folder, name):
@@ -229,3 +231,18 @@ def test_reply_side_reports(spark, folder):
     got = {(r.ticker, r.article_id): (r.ok_replies, list(r.labels), r.min_score, r.max_score)
            for r in jobs.reply_disagreement(spark, folder).collect()}
     assert got == want
+
+
+def test_runs_alike_share_their_news(spark):
+    """Made-up news: of a busy day only the newest articles meet the runs, and runs that ask alike choose them once."""
+    when = dt.datetime(2026, 2, 1, 12, tzinfo=dt.timezone.utc)
+    dated = spark.range(500).select(
+        F.lit("AAA").alias("ticker"), F.format_string("a%04d", "id").alias("article_id"), F.lit(when.date()).alias("day"),
+        F.timestamp_seconds(F.lit(int(when.timestamp())) + F.col("id")).alias("published_ts"),
+    )
+    watch = spark.range(40).select(
+        F.col("id").alias("run_id"), F.lit("AAA").alias("ticker"), F.lit(when).alias("as_of"), F.lit(when.date()).alias("run_day"),
+        F.lit(7).alias("lookback"), (3 + F.col("id") % 2).cast("int").alias("news_limit"),
+    )
+    found = requested_runs.newest_in_windows(dated, watch, 4).select("news_limit", "position", "article_id").collect()
+    assert sorted(map(tuple, found)) == [(limit, n, f"a{500 - n:04}") for limit in (3, 4) for n in range(1, limit + 1)]

@@ -191,19 +191,21 @@ def ticker_results(
     analysis_time: Column,
     lookback_days: Column,
     keys: Sequence[str] = ("ticker",),
+    scope: Sequence[str] | None = None,
 ) -> DataFrame:
     """Full result row of every watchlist ticker, no-news tickers included.
 
     ``tickers`` holds the watchlist (with any scope keys, e.g. a run id, and
     with any columns that ``analysis_time``/``lookback_days`` refer to);
-    ``aggregates`` comes from ``sentiment_aggregates``.  Columns: *scope,
+    ``aggregates`` comes from ``sentiment_aggregates`` and is joined on ``keys``.
+    ``scope`` defaults to the keys besides the ticker.  Columns: *scope,
     ticker, analysis_time, lookback_days, final_score, sentiment, news_count,
     avg_confidence, bullish_count, bearish_count, neutral_count,
     failed_count, details, message.
     """
     joined = tickers.join(aggregates, list(keys), "left")
     has = F.col("news_count").isNotNull()
-    scope = [k for k in keys if k != "ticker"]
+    scope = [k for k in keys if k != "ticker"] if scope is None else scope
     return joined.select(
         *scope,
         "ticker",

@@ -1,9 +1,10 @@
 """Execute every requested analysis run with its own parameters and watchlist.
 
-All runs are processed in one set of Spark jobs: each run's watchlist tickers
-are joined to the articles of their window on (ticker, publication day) -- a
-run covers lookback_days + 1 days, so the range condition becomes a
-selective equi-join -- and every later step is grouped by (run_id, ticker).
+All runs are processed in one set of Spark jobs.  Runs that ask for a ticker on
+the same day with the same lookback and limit share one window, whose news is
+chosen and scored once.  Windows are joined to articles on (ticker, publication
+day), of which only a day's newest can count, so a popular ticker adds no more
+to the join than its limit for each day.
 """
 
 from __future__ import annotations
@@ -16,15 +17,16 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import clean_symbol, clean_symbol_array
 from tickertone.functions.timeparse import parse_published, utc_date
 from tickertone.operators.aggregate import sentiment_aggregates, ticker_results
-from tickertone.operators.articles import CHOICE_FIELDS, mentions, newest_first, with_text
+from tickertone.operators.articles import CHOICE_FIELDS, UNKNOWN, drop_incomplete, mentions, newest_first, with_text
 from tickertone.operators.feed import current_articles
 from tickertone.operators.replies import attach_article, chosen_verdicts
 from tickertone.operators.reports import summary_table, with_rank
-from tickertone.session import materialize
+from tickertone.session import materialize, store_groups
 from tickertone.params import DEFAULT_LIST, DEFAULT_LOOKBACK_DAYS, DEFAULT_NEWS_LIMIT
 
 COMPLETED = "completed_runs"
-RUNS_PER_GROUP = 1_000  # every group reads the feed once
+RUNS_PER_GROUP = 1_000  # runs saved, and recorded, together
+WINDOW = ("ticker", "run_day", "lookback", "news_limit")
 SUMMARY_COLUMNS = ("ticker", "score", "sentiment", "news_count", "avg_confidence", "bullish", "bearish", "neutral")
 
 
@@ -62,7 +64,7 @@ def run_watchlists(accepted: DataFrame, entries: DataFrame) -> DataFrame:
     """Each accepted run's cleaned watchlist with its parameters.
 
     Explicit tickers win; otherwise the named list, or the default list when
-    no name is given.  Columns: run_id, ticker, as_of, lookback, news_limit.
+    no name is given.  Columns: run_id, ticker, as_of, run_day, lookback, news_limit.
     """
     explicit_given = F.col("tickers").isNotNull() & (F.size("tickers") > 0)
     explicit = accepted.where(explicit_given).select(
@@ -77,10 +79,58 @@ def run_watchlists(accepted: DataFrame, entries: DataFrame) -> DataFrame:
         .distinct()
     )
     from_lists = named.join(lists, "list_name").select("run_id", "ticker")
-    params = accepted.select("run_id", "as_of", "lookback", "news_limit")
+    params = accepted.select("run_id", "as_of", utc_date(F.col("as_of")).alias("run_day"), "lookback", "news_limit")
     return explicit.unionByName(from_lists).join(params, "run_id")
 
 
+def newest_in_windows(dated: DataFrame, watch: DataFrame, max_limit: int) -> DataFrame:
+    """The newest articles of every window in ``watch``, up to its news_limit, incomplete ones included.
+
+    ``dated`` has one row per ticker and article with published_ts and its
+    ``day``.  ``max_limit`` is the largest news_limit.  Columns: *WINDOW,
+    position, and those of ``dated``.
+    """
+    of_day = dated.withColumn("position", F.row_number().over(newest_first("ticker", "day")))
+    able = of_day.where(F.col("position") <= F.lit(max_limit)).drop("position")
+    days = F.sequence(F.date_sub(F.col("run_day"), F.col("lookback")), F.col("run_day"))
+    joined = able.join(watch.select(*WINDOW).distinct().withColumn("day", F.explode(days)), ["ticker", "day"])
+    ranked = joined.withColumn("position", F.row_number().over(newest_first(*WINDOW)))
+    return ranked.where(F.col("position") <= F.lit(max_limit)).where(F.col("position") <= F.col("news_limit"))
+
+
+def select_window_news(feed: DataFrame, watch: DataFrame, max_limit: int, current: DataFrame | None = None) -> DataFrame:
+    """The articles chosen for every window, without their text.
+
+    ``current`` may hold the current-articles table; otherwise it is derived
+    from raw ``feed`` deliveries.  Columns: *WINDOW, article_id, received_ts,
+    position.
+    """
+    if current is None:
+        current = current_articles(feed, CHOICE_FIELDS)
+    flat = current.select(
+        "article_id", "received_ts", "tickers", parse_published(F.col("published_utc")).alias("published_ts")
+    ).where(F.col("published_ts").isNotNull())
+    dated = mentions(flat).withColumn("day", utc_date(F.col("published_ts")))
+    return newest_in_windows(dated, watch, max_limit).select(*WINDOW, "article_id", "received_ts", "position")
+
+
+def chosen_texts(chosen: DataFrame, texts: DataFrame, *columns: str | F.Column) -> DataFrame:
+    """``columns`` of each chosen ticker and article, once; incomplete articles are left out.
+
+    ``texts`` is the feed, which can hold exact copies of a delivery, or a
+    current-articles table.  Columns: ticker, article_id, *columns.
+    """
+    pairs = chosen.select("ticker", "article_id", "received_ts").distinct()
+    found = drop_incomplete(texts).select("article_id", "received_ts", *columns).join(pairs, ["article_id", "received_ts"])
+    return found.drop("received_ts").dropDuplicates(["ticker", "article_id"])
+
+
+def replies_to(replies: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen verdict of every chosen ticker and article."""
+    keys = chosen.select("ticker", "article_id").distinct()
+    return chosen_verdicts(replies.join(keys, ["ticker", "article_id"], "left_semi"))
+
+
 def select_run_news(feed: DataFrame, watch: DataFrame, max_limit: int, current: DataFrame | None = None) -> DataFrame:
     """select_news for every run at once.
 
@@ -137,13 +187,13 @@ def run_results(
     """Ticker results of every accepted run (run_id plus the ticker-result columns)."""
     accepted = accepted_runs(runs)
     watch = run_watchlists(accepted, entries)
-    # Read by two branches below: written once to the shared folder.
-    selected = materialize(select_run_news(feed, watch, max_news_limit(accepted), current))
-    keys = selected.select("ticker", "article_id").distinct()
-    verdicts = chosen_verdicts(replies.join(keys, ["ticker", "article_id"], "left_semi"))
-    attached = attach_article(selected, verdicts, keys=("run_id", "ticker"))
-    aggs = sentiment_aggregates(attached, keys=("run_id", "ticker"))
-    return ticker_results(watch, aggs, F.col("as_of"), F.col("lookback"), keys=("run_id", "ticker"))
+    # Read by three branches below: written once to the shared folder.
+    chosen = materialize(select_window_news(feed, watch, max_news_limit(accepted), current))
+    source = F.coalesce("publisher.name", F.lit(UNKNOWN)).alias("source")
+    texts = chosen_texts(chosen, feed if current is None else current, "title", source, "published_utc")
+    selected = chosen.join(texts, ["ticker", "article_id"])
+    aggs = sentiment_aggregates(attach_article(selected, replies_to(replies, chosen), keys=WINDOW), keys=WINDOW)
+    return ticker_results(watch, aggs, F.col("as_of"), F.col("lookback"), keys=WINDOW, scope=("run_id",))
 
 
 def ranked_summaries(results: DataFrame) -> DataFrame:
@@ -163,9 +213,9 @@ def run_requested_analyses(
     """Ranked summary of every accepted run; rank restarts at 1 in each run.
 
     With ``out_dir``: rejected runs are written with their reason; each
-    run's results (JSON) and summary (CSV) are written under its run_id.  Runs
-    are worked off in groups, each recorded once it is written, and a restart
-    leaves recorded runs out before it selects any news.
+    run's results (JSON) and summary (CSV) are written under its run_id.  All
+    runs are computed together and saved in groups, each recorded once it is
+    written; a restart leaves recorded runs out before it selects any news.
     """
     if out_dir is None:
         return ranked_summaries(run_results(feed, replies, runs, entries, current))
@@ -178,11 +228,13 @@ def run_requested_analyses(
     done = spark.read.schema("run_id string").parquet(completed).select(F.col("run_id").cast("long").alias("run_id"))
     pending = runs.join(done, "run_id", "left_anti")
     groups = -(-accepted_runs(pending).count() // RUNS_PER_GROUP)
-    for group in range(groups):
-        part = pending.where(F.pmod(F.xxhash64("run_id"), F.lit(groups)) == group)
-        results = run_results(feed, replies, part, entries, current)
-        save_run(results.withColumn("run_id", F.col("run_id").cast("string")), out_dir)
-        written = accepted_runs(part).select(F.col("run_id").cast("string").alias("run_id"))
+    if groups:
+        group = F.pmod(F.xxhash64("run_id"), F.lit(groups)).cast("int")
+        results = store_groups(run_results(feed, replies, pending, entries, current).withColumn("run_group", group), "run_group", "run_id")
+    for number in range(groups):
+        part = results.where(F.col("run_group") == number).drop("run_group")
+        save_run(part.withColumn("run_id", F.col("run_id").cast("string")), out_dir)
+        written = accepted_runs(pending.where(group == number)).select(F.col("run_id").cast("string").alias("run_id"))
         written.write.mode("append").parquet(completed)
 
     saved = read_summary_csv(spark, out_dir)

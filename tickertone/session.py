@@ -69,3 +69,15 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_groups(df, group: str, within: str):
+    """Write ``df`` once to the shared folder, apart by ``group``, so that one group is read without the others.
+
+    Rows equal in ``within`` stay together in one file.
+    """
+    import uuid
+
+    path = f"{shared_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.repartition(within).write.partitionBy(group).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
