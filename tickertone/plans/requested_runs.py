@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import clean_symbol, clean_symbol_array
 from tickertone.functions.timeparse import parse_published, utc_date
 from tickertone.operators.aggregate import sentiment_aggregates, ticker_results
-from tickertone.operators.articles import CHOICE_FIELDS, UNKNOWN, drop_incomplete, mentions, newest_first, with_text
+from tickertone.operators.articles import CHOICE_FIELDS, UNKNOWN, drop_incomplete, mentions, newest_first
 from tickertone.operators.feed import current_articles
 from tickertone.operators.replies import attach_article, chosen_verdicts
 from tickertone.operators.reports import summary_table, with_rank
@@ -131,37 +131,6 @@ def replies_to(replies: DataFrame, chosen: DataFrame) -> DataFrame:
     return chosen_verdicts(replies.join(keys, ["ticker", "article_id"], "left_semi"))
 
 
-def select_run_news(feed: DataFrame, watch: DataFrame, max_limit: int, current: DataFrame | None = None) -> DataFrame:
-    """select_news for every run at once.
-
-    ``max_limit`` (the largest news_limit of the runs) gives Spark a literal
-    per-group limit to apply before the shuffle.  ``current`` may hold the
-    current-articles table; otherwise it is derived from raw ``feed``
-    deliveries.  Columns: run_id, ticker, article_id, position,
-    published_ts, published_utc, title, description, author, source,
-    article_url.
-    """
-    texts = feed if current is None else current
-    if current is None:
-        current = current_articles(feed, CHOICE_FIELDS)
-    flat = current.select(
-        "article_id", "received_ts", "tickers", parse_published(F.col("published_utc")).alias("published_ts")
-    ).where(F.col("published_ts").isNotNull())
-    dated = mentions(flat).withColumn("day", utc_date(F.col("published_ts")))
-    run_day = utc_date(F.col("as_of"))
-    run_days = watch.select(
-        "run_id",
-        "ticker",
-        "news_limit",
-        F.explode(F.sequence(F.date_sub(run_day, F.col("lookback")), run_day)).alias("day"),
-    )
-    joined = dated.join(run_days, ["ticker", "day"])
-    ranked = joined.withColumn("position", F.row_number().over(newest_first("run_id", "ticker")))
-    limited = ranked.where(F.col("position") <= F.lit(max_limit)).where(F.col("position") <= F.col("news_limit"))
-    chosen = limited.select("run_id", "ticker", "article_id", "received_ts", "position", "published_ts")
-    return with_text(chosen, texts, keys=("run_id", "ticker"))
-
-
 def max_news_limit(accepted: DataFrame) -> int:
     """Largest news_limit among the runs (a single value from the small runs table)."""
     row = accepted.agg(F.max("news_limit")).first()
@@ -284,21 +253,16 @@ def scoring_cost_estimate(
 
     accepted = accepted_runs(runs)
     watch = run_watchlists(accepted, entries)
-    selected = materialize(select_run_news(feed, watch, max_news_limit(accepted), current))  # read by two branches below
-    keyed = render_prompts(selected, keys=("run_id",)).select(
-        "run_id", "ticker", "article_id", F.length("prompt").alias("_chars")
+    chosen = materialize(select_window_news(feed, watch, max_news_limit(accepted), current))  # read by three branches below
+    texts = chosen_texts(chosen, feed if current is None else current, "title", "description", "published_utc")
+    lengths = render_prompts(texts).select("ticker", "article_id", F.length("prompt").alias("_chars"))
+    usable = replies_to(replies, chosen).where(F.col("status") != "call_failed").select("ticker", "article_id", F.lit(1).alias("_stored"))
+    pair = ["ticker", "article_id"]
+    per_window = chosen.join(lengths, pair).join(usable, pair, "left").groupBy(*WINDOW).agg(
+        F.count(F.lit(1)).alias("prompts"), F.sum("_chars").alias("prompt_chars"), F.count("_stored").alias("stored")
     )
-    keys = selected.select("ticker", "article_id").distinct()
-    verdicts = chosen_verdicts(replies.join(keys, ["ticker", "article_id"], "left_semi"))
-    usable = verdicts.where(F.col("status") != "call_failed").select("ticker", "article_id", F.lit(1).alias("_stored"))
-    per_run = (
-        keyed.join(usable, ["ticker", "article_id"], "left")
-        .groupBy("run_id")
-        .agg(
-            F.count(F.lit(1)).alias("prompts"),
-            F.sum("_chars").cast("long").alias("prompt_chars"),
-            F.count("_stored").alias("stored"),
-        )
+    per_run = watch.join(per_window, list(WINDOW)).groupBy("run_id").agg(
+        *[F.sum(name).alias(name) for name in ("prompts", "prompt_chars", "stored")]
     )
     return (
         accepted.select("run_id")
