@@ -17,7 +17,7 @@ from tickertone.functions.timeparse import parse_published, utc_date
 from tickertone.operators.aggregate import NO_NEWS_SCORE, label, weighted_mean
 from tickertone.operators.articles import newest_first
 from tickertone.operators.replies import FALLBACK_CONFIDENCE, FALLBACK_SCORE, with_verdict
-from tickertone.plans.requested_runs import accepted_runs, max_news_limit, run_watchlists
+from tickertone.plans.requested_runs import WINDOW, accepted_runs, max_news_limit, newest_in_windows, run_watchlists
 from tickertone.session import materialize
 
 KNOWN, CURRENT = "known", "current"
@@ -35,6 +35,48 @@ def views(stamp: str) -> Column:
     return F.filter(found, lambda view: view.isNotNull())
 
 
+def _hour(ts: str) -> Column:
+    """Number of the UTC hour holding an instant."""
+    return F.floor(F.unix_micros(ts) / 3_600_000_000)
+
+
+def _slot(kind: str | Column, number: Column, **more: Column) -> Column:
+    kind = F.lit(kind) if isinstance(kind, str) else kind
+    return F.struct(kind.alias("kind"), number.cast("long").alias("number"), *[v.alias(k) for k, v in more.items()])
+
+
+def article_slots(mentioned: DataFrame, max_limit: int) -> DataFrame:
+    """Articles by when they were published, as runs at different times look for them.
+
+    A run takes whole days before its own (``day``), whole hours before its own
+    (``hour``), everything of its own hour (``now``), and of later hours what
+    had landed before that hour began (``early``).  Of a whole day or hour,
+    articles go that come after ``max_limit`` others which had landed by its end
+    and were never replaced, for those are known to every such run.
+    """
+    hour = _hour("published_ts")
+    day = F.floor(hour / 24)
+    lasting = lambda end: F.col("replaced_at").isNull() & (_hour("received_ts") < end)
+    slots = F.array(
+        _slot("day", day, lasts=lasting((day + 1) * 24)), _slot("hour", hour, lasts=lasting(hour + 1)), _slot("now", hour, lasts=F.lit(False)),
+        F.when(_hour("received_ts") < hour, _slot("early", hour, lasts=F.lit(False))),
+    )
+    placed = mentioned.withColumn("slot", F.explode(F.array_compact(slots))).select("*", "slot.*").drop("slot")
+    newer = newest_first("ticker", "kind", "number").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.coalesce(F.count_if(F.col("lasts")).over(newer), F.lit(0))
+    return placed.withColumn("ahead", ahead).where(F.col("ahead") < max_limit).drop("ahead", "lasts")
+
+
+def run_slots(watch: DataFrame) -> DataFrame:
+    """The slots of ``article_slots`` that each run's lookback window is made of."""
+    hour = _hour("as_of")
+    day = F.floor(hour / 24)
+    days = F.transform(F.sequence(F.lit(1), F.col("lookback").cast("int")), lambda back: _slot("day", day - back))
+    kind = lambda h: F.when(h < hour, "hour").when(h == hour, "now").otherwise("early")
+    hours = F.transform(F.sequence(day * 24, day * 24 + 23), lambda h: _slot(kind(h), h))
+    return watch.withColumn("slot", F.explode(F.concat(days, hours))).select("*", "slot.*").drop("slot")
+
+
 def select_views(feed: DataFrame, watch: DataFrame, max_limit: int) -> DataFrame:
     """Every run's selected articles in both views.  Columns: run_id, view, ticker, article_id, as_of."""
     deliveries = feed.select(
@@ -43,13 +85,17 @@ def select_views(feed: DataFrame, watch: DataFrame, max_limit: int) -> DataFrame
         (is_present(F.col("title")) & is_present(F.col("description"))).alias("complete"),
     ).dropDuplicates(["article_id", "received_ts"])
     dated = with_span(deliveries, ["article_id"], "received_ts").where("published_ts is not null")
-    mentioned = dated.withColumn("ticker", F.explode("tickers")).drop("tickers").withColumn("day", utc_date(F.col("published_ts")))
-    run_day = utc_date(F.col("as_of"))
-    run_days = watch.withColumn("day", F.explode(F.sequence(F.date_sub(run_day, F.col("lookback")), run_day)))
-    seen = mentioned.join(run_days, ["ticker", "day"]).withColumn("view", F.explode(views("received_ts")))
-    ranked = seen.withColumn("position", F.row_number().over(newest_first("run_id", "view", "ticker")))
-    limited = ranked.where(F.col("position") <= F.lit(max_limit)).where("position <= news_limit and complete")
-    return limited.select("run_id", "view", "ticker", "article_id", "as_of")
+    mentioned = dated.withColumn("ticker", F.explode("tickers")).drop("tickers")
+
+    lasting = mentioned.where("replaced_at is null").withColumn("day", utc_date(F.col("published_ts")))
+    current = watch.join(newest_in_windows(lasting, watch, max_limit).where("complete"), list(WINDOW))
+
+    seen = article_slots(mentioned, max_limit).join(run_slots(watch), ["ticker", "kind", "number"])
+    seen = seen.where(F.array_contains(views("received_ts"), KNOWN))
+    ranked = seen.withColumn("position", F.row_number().over(newest_first("run_id", "ticker")))
+    known = ranked.where(F.col("position") <= F.lit(max_limit)).where("position <= news_limit and complete")
+    columns = lambda view: ("run_id", F.lit(view).alias("view"), "ticker", "article_id", "as_of")
+    return known.select(*columns(KNOWN)).union(current.select(*columns(CURRENT)))
 
 
 def attach_views(selected: DataFrame, replies: DataFrame) -> DataFrame:
