@@ -3,13 +3,14 @@
 import math
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickertone.llm import backoff_lm, language, toxicity
+from tickertone.llm import backoff_lm, frames, language, toxicity
 from tickertone.llm.queries import fold
 
 # Made-up languages: each builds words from its own syllables.
@@ -139,6 +140,37 @@ def test_common_ngrams_are_sent_once():
     assert [(len(keys), counts.tolist()) for keys, counts in sent] == [(3, [1001] * 3)] * 3
 
 
+def test_sent_ngrams_leave_the_disk(monkeypatch, spark, make_docs):
+    """What is exchanged for one length of n-grams is gone before the next length is sent."""
+    folders = [str(folder) for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+    left = []
+
+    def exchanged():
+        return {name for folder in folders for *_, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
+
+    def watched(df, **options):
+        earlier = exchanged()
+        table = frames.stored(df, **options)
+        end = time.monotonic() + 10
+        while exchanged() - earlier and time.monotonic() < end:
+            time.sleep(0.1)
+        left.append(len(exchanged() - earlier))
+        return table
+
+    monkeypatch.setattr(backoff_lm, "stored", watched)
+    docs = make_docs([(i, f"one two {i % 3} four", None, None) for i in range(20)])
+    assert backoff_lm.score_texts(docs, F.col("doc_id") % 4 != 0).count() == 20
+    assert left == [0] * 6  # the texts, counts for three lengths, sums for two
+
+
+def test_equal_sums_are_packed_once():
+    rng = np.random.default_rng(5)
+    sums = rng.choice(rng.random(50), 2000)
+    packed = backoff_lm.pack_sums(sums)
+    assert backoff_lm.unpack_sums(packed).tolist() == sums.tolist()
+    assert 3 * len(packed) < len(backoff_lm.pack(sums))
+
+
 def test_text_scores(make_docs, odd_docs, no_docs):
     rng = random.Random(3)
     docs = make_docs([(100 + i, sentence(rng, "aa", 40), None, None) for i in range(200)]).union(odd_docs)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -59,13 +61,25 @@ def pack(values: np.ndarray) -> bytes:
     return compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes())
 
 
-def unpack(data: bytes, kind: type) -> np.ndarray:
+def unpack(data: bytes, kind: type = np.int64) -> np.ndarray:
     from zstandard import decompress
 
     size = np.dtype(kind).itemsize
     return np.frombuffer(np.frombuffer(decompress(data), np.uint8).reshape(size, -1).T.tobytes(), kind)
 
 
+def pack_sums(sums: np.ndarray) -> bytes:
+    """Compressed sums, of which many are equal: how many differ, those, and every sum's place among them."""
+    distinct, places = np.unique(sums, return_inverse=True)
+    return pack(np.concatenate([[len(distinct)], distinct.view(np.int64), places]))
+
+
+def unpack_sums(data: bytes) -> np.ndarray:
+    values = unpack(data)
+    distinct, places = np.split(values[1:], [values[0]])
+    return distinct.view(np.float64)[places]
+
+
 def before(values: np.ndarray, first: np.ndarray, start: int) -> np.ndarray:
     """Value of the token before each one, and ``start`` for the first of a text."""
     shifted = np.roll(values, 1)
@@ -93,9 +107,11 @@ def by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
         yield int(part[a]), slice(a, b)
 
 
-def ngram_counts(tokens: np.ndarray, lengths: np.ndarray, train: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def ngram_counts(
+    tokens: np.ndarray, lengths: np.ndarray, train: np.ndarray, which: slice = slice(None)
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n the distinct n-grams of some texts, and twice their count in training plus 1 if other texts have them."""
-    for keys, _ in ngrams(tokens, np.cumsum(lengths) - lengths):
+    for keys, _ in islice(ngrams(tokens, np.cumsum(lengths) - lengths), which.start, which.stop):
         distinct, at = np.unique(keys, return_inverse=True)
         training = np.repeat(train, lengths)
         counts = np.bincount(at, training, len(distinct)).astype(np.int64)
@@ -133,12 +149,17 @@ class Level:
         return self.mass / (self.total + 1)
 
 
-def levels(tokens: np.ndarray, lengths: np.ndarray, replies: Iterator[np.ndarray], model: Model) -> Iterator[Level]:
-    """Levels 1 to ``ORDER`` from what ``total_counts`` replied for the distinct n-grams, one at a time to save memory."""
+def levels(tokens: np.ndarray, lengths: np.ndarray, replies: Iterator[np.ndarray], model: Model, start: int = 0) -> Iterator[Level]:
+    """Levels 1 to ``ORDER`` from what ``total_counts`` replied for the distinct n-grams, one at a time to save memory.
+
+    With a later ``start`` the first level given knows its own counts but not its contexts'.
+    """
     first = np.cumsum(lengths) - lengths
     total, asked = np.full(len(tokens), model.tokens), np.ones(len(tokens), bool)
-    for (keys, context), reply, factors in zip(ngrams(tokens, first), replies, model.factors):
-        _, place, at = np.unique(keys, return_index=True, return_inverse=True)
+    for (keys, context), reply, factors in zip(islice(ngrams(tokens, first), start, None), replies, model.factors[start:]):
+        distinct, at = np.unique(keys, return_inverse=True)
+        place = np.empty(len(distinct), np.int64)
+        place[at] = np.arange(len(at))
         count, own = (reply >> 2)[at], place[reply & 2 > 0]
         mass = factors[np.minimum(count, LARGEST_DISCOUNTED + 1)] * count
         yield Level(context, count, mass, total, own[asked[own]], (count == 0) & (total > 0))
@@ -173,9 +194,9 @@ def context_sums(group: pd.DataFrame) -> pd.DataFrame:
     group = group.sort_values("slice")
     keys = [np.cumsum(unpack(data, np.uint64), dtype=np.uint64) for data in group["keys"]]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = [np.bincount(at, np.concatenate([unpack(data, np.float64) for data in group[name]]), len(distinct)) for name in ("data", "shorter")]
+    sums = [np.bincount(at, np.concatenate([unpack_sums(data) for data in group[name]]), len(distinct)) for name in ("data", "shorter")]
     parts = np.split(np.stack(sums, axis=1)[at], np.cumsum([len(k) for k in keys])[:-1])
-    data = [pack(part[unpack(wanted, np.bool_)].ravel()) for part, wanted in zip(parts, group["wanted"])]
+    data = [pack_sums(part[unpack(wanted, np.bool_)].ravel()) for part, wanted in zip(parts, group["wanted"])]
     return pd.DataFrame({"slice": group["slice"], "step": 1, "n": group["n"], "part": group["part"], "data": data})
 
 
@@ -192,6 +213,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     once, to the part that counts it, and gets the total back; then it does the
     same with the sums behind the weights.  So neither a frequent n-gram nor a
     frequent context makes a part large, and every n-gram keeps its own count.
+    One length of n-grams follows the other, so that the disks hold what is sent
+    for a single length.
 
     Returns ``id``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (add-one smoothed single tokens) and
@@ -229,41 +252,43 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return unpack(row["words"], np.uint64)[unpack(row["codes"], np.int32)], unpack(row["lengths"], np.int64), unpack(row["train"], np.bool_)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                for n, (keys, counts) in enumerate(ngram_counts(*read(row))):
-                    found = [(row["slice"], n, p, pack(np.diff(keys[at], prepend=np.uint64(0))), pack(counts[at])) for p, at in by_part(keys, parts)]
-                    kinds = pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()
-                    yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*found), kinds)], ["slice", "n", "part", "keys", "data"])
+    def send(n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def send_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    for keys, counts in ngram_counts(*read(row), slice(n, n + 1)):
+                        found = [(row["slice"], n, p, pack(np.diff(keys[at], prepend=np.uint64(0))), pack(counts[at])) for p, at in by_part(keys, parts)]
+                        kinds = pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()
+                        yield pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*found), kinds)], ["slice", "n", "part", "keys", "data"])
+
+        return send_ngrams
 
-    sent = texts.select("slice", "train", "lengths", "codes", "words").mapInArrow(send, "slice long, n int, part int, keys binary, data binary")
     reply = "slice long, step int, n int, part int, data binary"
-    counts = stored(sent.groupBy("n", "part").applyInPandas(total_counts, f"{reply}, having array<long>"))
-    having = np.zeros((ORDER, LARGEST_DISCOUNTED + 3))
-    for row in counts.where("having is not null").groupBy("n").agg(*[F.sum(F.col("having")[r]) for r in range(LARGEST_DISCOUNTED + 3)]).collect():
-        having[row["n"]] = row[1:]
+    counts, having = [], np.zeros((ORDER, LARGEST_DISCOUNTED + 3))
+    for n in range(ORDER):
+        sent = texts.select("slice", "train", "lengths", "codes", "words").mapInArrow(send(n), "slice long, n int, part int, keys binary, data binary")
+        counted = stored(sent.groupBy("n", "part").applyInPandas(total_counts, f"{reply}, having array<long>"), release=True)
+        having[n] = counted.agg(*[F.coalesce(F.sum(F.col("having")[r]), F.lit(0)) for r in range(LARGEST_DISCOUNTED + 3)]).first()
+        counts.append(counted.drop("having"))
     factors, few = [discounts(h) for h in having], np.arange(1, LARGEST_DISCOUNTED + 1)
     taken = float((having[0][few] * few * (1 - factors[0][few])).sum())
     model = Model(sizes[1], int(having[0][1:].sum()), sizes[2], factors, (1 + taken) / (sizes[1] + 1))
-    # Two steps group these rows alike, so that they are shuffled once.
     content = texts.select("slice", F.lit(-1).alias("step"), F.posexplode(F.array(*columns)).alias("n", "data"))
-    held = content.select("slice", "step", "n", F.lit(0).alias("part"), "data").union(counts.drop("having")).groupBy("slice")
+    content = content.select("slice", "step", "n", F.lit(0).alias("part"), "data")
 
     def content_of(rows: pd.DataFrame) -> dict:
         mine = rows[rows["step"] == -1]
         return {columns[n]: data for n, data in zip(mine["n"], mine["data"])}
 
-    def replied(replies: pd.DataFrame, step: int, n: int, kind: type) -> np.ndarray:
+    def replied(replies: pd.DataFrame, step: int, n: int, read_part: Callable[[bytes], np.ndarray] = unpack) -> np.ndarray:
         mine = replies[(replies["step"] == step) & (replies["n"] == n)].sort_values("part")
-        return np.concatenate([np.empty(0, kind), *(unpack(data, kind) for data in mine["data"])])
+        return np.concatenate([np.empty(0, np.int64), *map(read_part, mine["data"])])
 
-    def sum_contexts(rows: pd.DataFrame) -> pd.DataFrame:
-        number, found = int(rows["slice"].iloc[0]), []
-        tokens, lengths, _ = read(content_of(rows))
-        grams = levels(tokens, lengths, (replied(rows, 0, n, np.int64) for n in range(ORDER)), model)
-        shorter_level = next(grams)
-        for n, level in enumerate(grams, 1):
+    def sum_contexts(n: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def sum_slice(rows: pd.DataFrame) -> pd.DataFrame:
+            number, found = int(rows["slice"].iloc[0]), []
+            tokens, lengths, _ = read(content_of(rows))
+            shorter_level, level = levels(tokens, lengths, (replied(rows, 0, m) for m in (n - 1, n)), model, start=n - 1)
             own = level.own
             asked = np.unique(level.context[level.open])
             keys, at = np.unique(np.concatenate([level.context[own], asked]), return_inverse=True)
@@ -271,28 +296,34 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
             wanted = np.zeros(len(keys), bool)
             wanted[at[len(own) :]] = True
             for p, part in by_part(keys, parts):
-                found.append((number, n, p, pack(np.diff(keys[part], prepend=np.uint64(0))), *(pack(c[part]) for c in (seen, shorter, wanted))))
-            shorter_level = level
-        return pd.DataFrame(found, columns=["slice", "n", "part", "keys", "data", "shorter", "wanted"])
+                sent = pack(np.diff(keys[part], prepend=np.uint64(0))), pack_sums(seen[part]), pack_sums(shorter[part]), pack(wanted[part])
+                found.append((number, n, p, *sent))
+            return pd.DataFrame(found, columns=["slice", "n", "part", "keys", "data", "shorter", "wanted"])
+
+        return sum_slice
 
     def score(rows: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         row = content_of(rows)
         tokens, lengths, _ = read(row)
-        grams = levels(tokens, lengths, (replied(rows, 0, n, np.int64) for n in range(ORDER)), model)
+        grams = levels(tokens, lengths, (replied(rows, 0, n) for n in range(ORDER)), model)
         level, first = next(grams), np.cumsum(lengths) - lengths
         known, base = np.add.reduceat((level.count > 0).astype(np.int64), first), np.add.reduceat(np.log10(level.count + 1.0), first)
         chance, total = np.where(level.count > 0, level.share(), model.unknown), level.total
         for n, level in enumerate(grams, 1):
             weight = np.ones(len(tokens))
-            seen, shorter = replied(sums, 1, n, np.float64).reshape(-1, 2)[np.unique(level.context[level.open], return_inverse=True)[1]].T
+            seen, shorter = replied(sums, 1, n, unpack_sums).reshape(-1, 2)[np.unique(level.context[level.open], return_inverse=True)[1]].T
             weight[level.open] = (1 - seen / (level.total[level.open] + 1)) / (1 - shorter / (total[level.open] + 1))
             chance, total = np.where(level.count > 0, level.share(), weight * chance), level.total
         logs = np.add.reduceat(np.log10(chance), first)
         return pd.DataFrame({"id": pd.arrays.IntegerArray(unpack(row["ids"], np.int64), unpack(row["no_id"], np.bool_)), "n_tokens": lengths, "n_known": known, "base": base, "score": logs})
 
-    contexts = held.applyInPandas(sum_contexts, "slice long, n int, part int, keys binary, data binary, shorter binary, wanted binary")
-    sums = contexts.groupBy("n", "part").applyInPandas(context_sums, reply)
-    scored = held.cogroup(sums.groupBy("slice")).applyInPandas(score, "id long, n_tokens long, n_known long, base double, score double")
+    sums = []
+    for n in range(1, ORDER):
+        held = reduce(DataFrame.union, counts[n - 1 : n + 1], content).groupBy("slice")
+        contexts = held.applyInPandas(sum_contexts(n), "slice long, n int, part int, keys binary, data binary, shorter binary, wanted binary")
+        sums.append(stored(contexts.groupBy("n", "part").applyInPandas(context_sums, reply), release=True))
+    held, replies = reduce(DataFrame.union, counts, content).groupBy("slice"), reduce(DataFrame.union, sums).groupBy("slice")
+    scored = held.cogroup(replies).applyInPandas(score, "id long, n_tokens long, n_known long, base double, score double")
     return scored.select(
         "id", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * float(np.log10(model.tokens + model.types + 1))).alias("base_score"), "score",
